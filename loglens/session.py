@@ -22,7 +22,7 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "loglens") -> SparkSession:
     """A session with the recommended settings; for command-line use and tests."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
