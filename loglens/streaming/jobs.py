@@ -244,8 +244,34 @@ def stream_sliding_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame
     return _append_then_close(spark, tables_dir, "stream-sliding-error-rate", sliding_error_rate_plan, ["host", "window_start"])
 
 
+def sessions_of(lines: DataFrame, gap_seconds: int = 30) -> DataFrame:
+    """Sessions per host and thread over landed on-time lines, with the skew-safe bucketed scan."""
+    labelled = scans.gap_sessions(lines, ["host", "thread"], "event_ts", gap_seconds, "line_id", bucket_seconds=600)
+    out = labelled.groupBy("host", "thread", "session_start").agg(
+        F.max("event_ts").alias("_last"), F.count("*").alias("n_lines")
+    )
+    return out.select(
+        "host", "thread", "session_start",
+        F.timestamp_add("SECOND", F.lit(gap_seconds), F.col("_last")).alias("session_end"), "n_lines",
+    )
+
+
 def stream_thread_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _append_then_close(spark, tables_dir, "stream-thread-sessions", thread_sessions_plan, ["host", "thread", "session_start"])
+    """Land on-time, de-duplicated lines continuously; cut sessions over the landed table.
+
+    The stream keeps only the de-duplication state (bounded by the watermark);
+    sessions are cut by a bucketed scan, so a busy thread such as ``main`` on a
+    busy host is spread over many tasks.
+    """
+    root = fresh_path(spark, "stream-thread-sessions")
+    sink = f"{root}/lines"
+    plan = on_time_lines(line_stream(spark, tables_dir)).select("line_id", "host", "thread", "event_ts")
+    _run(plan.writeStream.outputMode("append").format("parquet").option("path", sink), f"{root}/checkpoint")
+    if not _exists(spark, sink):
+        landed = on_time_lines(tables.read_log_lines(spark, tables_dir)).select("line_id", "host", "thread", "event_ts")
+    else:
+        landed = spark.read.parquet(sink)
+    return sessions_of(landed)
 
 
 def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
