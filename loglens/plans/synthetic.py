@@ -112,7 +112,7 @@ def validate_ranges(ranges: DataFrame) -> DataFrame:
     )
     per_run = swept.groupBy("run_id").agg(
         F.count("*").cast("int").alias("n_ranges"),
-        F.max(F.col("hi").isNull().cast("int")).alias("_missing"),
+        F.max((F.col("hi").isNull() | F.col("lo").isNull()).cast("int")).alias("_missing"),
         F.max(F.coalesce(F.col("_overlap"), F.lit(False)).cast("int")).alias("_overlaps"),
         F.sum("_new").alias("_covered"),
     )

@@ -20,6 +20,13 @@ from loglens.sources import tables
 
 # Lines per bucket of a file's line-number sequence.
 LINE_BUCKET = 65_536
+# Lines without a line number sort after all numbered lines of their file.
+LAST = 9_223_372_036_854_775_807
+
+
+def _file_order(df: DataFrame) -> DataFrame:
+    """Add ``_seq``: the line number, unknown numbers last; order is (_seq, line_id)."""
+    return df.withColumn("_seq", F.coalesce(F.col("line_no"), F.lit(LAST)))
 GIB = 1024**3
 
 
@@ -35,8 +42,9 @@ def out_of_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = parse.once(
         recs.where(F.col("well_formed") & F.col("file_name").isNotNull()).select("line_id", "file_name", "line_no", "time_ns")
     )
-    bucket = F.floor(F.col("line_no") / LINE_BUCKET)
-    scanned = scans.running_max_before(recs, ["file_name"], bucket, ["line_no", "line_id"], "time_ns", "_prev_max")
+    recs = _file_order(recs)
+    bucket = F.floor(F.col("_seq") / LINE_BUCKET)
+    scanned = scans.running_max_before(recs, ["file_name"], bucket, ["_seq", "line_id"], "time_ns", "_prev_max")
     return scanned.where(F.col("_prev_max") > F.col("time_ns")).select(
         "line_id", "file_name", "line_no", (F.col("_prev_max") - F.col("time_ns")).alias("behind_ns")
     )
@@ -48,14 +56,14 @@ def assemble_multiline_records(spark: SparkSession, tables_dir: str) -> DataFram
     lines = parse.once(lines.select("line_id", "file_name", "line_no", "value"))
     text = strip_trailing_ws(F.col("value"))
     is_cont = F.col("value").isNotNull() & (text != "") & (F.col("value").rlike(r"^\s") | F.col("value").startswith("Caused by:"))
-    tagged = lines.withColumn("_cont", F.coalesce(is_cont, F.lit(False))).withColumn("_text", text)
-    bucket = F.floor(F.col("line_no") / LINE_BUCKET)
+    tagged = _file_order(lines.withColumn("_cont", F.coalesce(is_cont, F.lit(False))).withColumn("_text", text))
+    bucket = F.floor(F.col("_seq") / LINE_BUCKET)
     anchored = scans.last_value_through(
-        tagged, ["file_name"], bucket, ["line_no", "line_id"], F.when(~F.col("_cont"), F.col("line_id")), "_anchor"
+        tagged, ["file_name"], bucket, ["_seq", "line_id"], F.when(~F.col("_cont"), F.col("line_id")), "_anchor"
     )
     conts = anchored.where(F.col("_cont") & F.col("_anchor").isNotNull())
     grouped = conts.groupBy(F.col("_anchor").alias("head_line_id")).agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line_id", "_text"))).alias("_parts")
+        F.array_sort(F.collect_list(F.struct("_seq", "line_id", "_text"))).alias("_parts")
     )
     heads = parse.log_records(lines).where(F.col("well_formed")).select(
         F.col("line_id").alias("head_line_id"), "file_name", strip_trailing_ws(F.col("value")).alias("_head")

@@ -233,7 +233,10 @@ def _append_then_close(
     if not _exists(spark, sink):
         return final
     emitted = spark.read.schema(final.schema).parquet(sink)
-    return emitted.unionByName(final.join(emitted.select(*keys), keys, "left_anti"))
+    done = emitted.select(*[F.col(k).alias(f"_done_{k}") for k in keys])
+    # Null-safe: a window of an unknown host is a key like any other.
+    cond = [final[k].eqNullSafe(done[f"_done_{k}"]) for k in keys]
+    return emitted.unionByName(final.join(done, cond, "left_anti"))
 
 
 def stream_errors_per_second_window(spark: SparkSession, tables_dir: str) -> DataFrame:

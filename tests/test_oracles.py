@@ -5,9 +5,10 @@ import math
 import duckdb
 import pytest
 
-from loglens.plans import line_analyses, oracle_sql, report_sorting, reports, timelines
+from loglens.plans import line_analyses, oracle_sql, report_sorting, reports, requests, storage, synthetic, timelines
+from loglens.streaming import jobs as streams
 
-TABLES = ["log_lines", "log_files", "report_lines"]
+TABLES = ["log_lines", "log_files", "report_lines", "incident_marks", "interval_requests", "synth_runs", "level_ranges"]
 
 CASES = [
     ("level_count_report", reports.level_count_report, oracle_sql.LEVEL_COUNTS_SQL),
@@ -29,6 +30,42 @@ CASES = [
     ("scan_report", report_sorting.scan_report, oracle_sql.SCAN_REPORT_SQL),
     ("sort_report_by_count", report_sorting.sort_report_by_count, oracle_sql.SORT_REPORT_BY_COUNT_SQL),
     ("sort_report_by_key", report_sorting.sort_report_by_key, oracle_sql.SORT_REPORT_BY_KEY_SQL),
+    ("sort_report_by_count_text", report_sorting.sort_report_by_count_text, oracle_sql.SORT_REPORT_BY_COUNT_TEXT_SQL),
+    ("scan_log_lines", line_analyses.scan_log_lines, oracle_sql.SCAN_LOG_LINES_SQL),
+    ("parse_log_lines", line_analyses.parse_log_lines, oracle_sql.PARSE_LOG_LINES_SQL),
+    ("quarantine_malformed_lines", line_analyses.quarantine_malformed_lines, oracle_sql.QUARANTINE_MALFORMED_LINES_SQL),
+    ("render_log_lines", line_analyses.render_log_lines, oracle_sql.RENDER_LOG_LINES_SQL),
+    ("first_pattern_match", line_analyses.first_pattern_match, oracle_sql.FIRST_PATTERN_MATCH_SQL),
+    ("thread_activity_summary", line_analyses.thread_activity_summary, oracle_sql.THREAD_ACTIVITY_SUMMARY_SQL),
+    ("errors_per_minute", line_analyses.errors_per_minute, oracle_sql.ERRORS_PER_MINUTE_SQL),
+    ("top_error_seconds", line_analyses.top_error_seconds, oracle_sql.TOP_ERROR_SECONDS_SQL),
+    ("longest_message_per_logger", line_analyses.longest_message_per_logger, oracle_sql.LONGEST_MESSAGE_PER_LOGGER_SQL),
+    ("repeated_line_texts", line_analyses.repeated_line_texts, oracle_sql.REPEATED_LINE_TEXTS_SQL),
+    ("message_length_histogram", line_analyses.message_length_histogram, oracle_sql.MESSAGE_LENGTH_HISTOGRAM_SQL),
+    ("level_rollup_by_day_host", line_analyses.level_rollup_by_day_host, oracle_sql.LEVEL_ROLLUP_BY_DAY_HOST_SQL),
+    ("logger_hierarchy_counts", line_analyses.logger_hierarchy_counts, oracle_sql.LOGGER_HIERARCHY_COUNTS_SQL),
+    ("out_of_order_lines", timelines.out_of_order_lines, oracle_sql.OUT_OF_ORDER_LINES_SQL),
+    ("error_incidents", timelines.error_incidents, oracle_sql.ERROR_INCIDENTS_SQL),
+    ("error_spike_minutes", timelines.error_spike_minutes, oracle_sql.ERROR_SPIKE_MINUTES_SQL),
+    ("incident_minute_features", timelines.incident_minute_features, oracle_sql.INCIDENT_MINUTE_FEATURES_SQL),
+    ("archive_retention_candidates", timelines.archive_retention_candidates, oracle_sql.ARCHIVE_RETENTION_CANDIDATES_SQL),
+    ("multi_interval_level_distribution", requests.multi_interval_level_distribution, oracle_sql.MULTI_INTERVAL_LEVEL_DISTRIBUTION_SQL),
+    ("multi_interval_error_seconds", requests.multi_interval_error_seconds, oracle_sql.MULTI_INTERVAL_ERROR_SECONDS_SQL),
+    ("multi_pattern_longest_message", requests.multi_pattern_longest_message, oracle_sql.MULTI_PATTERN_LONGEST_MESSAGE_SQL),
+    ("stream_late_lines", streams.stream_late_lines, oracle_sql.LATE_LINES_SQL),
+    ("stream_errors_per_second_window", streams.stream_errors_per_second_window, oracle_sql.ON_TIME_ERRORS_PER_SECOND_SQL),
+    ("stream_sliding_error_rate", streams.stream_sliding_error_rate, oracle_sql.ON_TIME_SLIDING_ERROR_RATE_SQL),
+    ("stream_thread_sessions", streams.stream_thread_sessions, oracle_sql.ON_TIME_THREAD_SESSIONS_SQL),
+    ("stream_dedup_lines", streams.stream_dedup_lines, oracle_sql.DEDUP_LINES_SQL),
+    ("stream_level_counts", streams.stream_level_counts, oracle_sql.LEVEL_COUNTS_SQL),
+    ("ingest_log_lines", streams.ingest_log_lines, oracle_sql.PARSED_LOG_TABLE_SQL),
+    ("stream_ingest_log_lines", streams.stream_ingest_log_lines, oracle_sql.PARSED_LOG_TABLE_SQL),
+    ("upsert_parsed_logs", storage.upsert_parsed_logs, oracle_sql.UPSERTED_LOGS_SQL),
+    ("write_csv_report", reports.write_csv_report, oracle_sql.CSV_REPORT_LINES_SQL),
+    ("write_tsv_report", reports.write_tsv_report, oracle_sql.TSV_REPORT_LINES_SQL),
+    ("assemble_multiline_records", timelines.assemble_multiline_records, oracle_sql.MULTILINE_RECORDS_SQL),
+    ("validate_level_ranges", synthetic.validate_level_ranges, oracle_sql.VALIDATE_LEVEL_RANGES_SQL),
+    ("validate_generator_settings", synthetic.validate_generator_settings, oracle_sql.VALIDATE_GENERATOR_SETTINGS_SQL),
 ]
 
 
