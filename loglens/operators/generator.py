@@ -46,14 +46,19 @@ def expand_rows(runs: DataFrame, n_rows: str = "n_rows", partitions: int = 64) -
 
 
 def random_text(seed: Column, seq: Column, tag: str, n_chars: Column) -> Column:
-    """``n_chars`` independent characters, each uniform on ASCII 33-126."""
+    """``n_chars`` independent characters, each uniform on ASCII 33-126.
+
+    One 64-bit hash per character.  (Measured against drawing several
+    characters per hash and against rejection sampling from SHA-512 digests;
+    this is the fastest of the three with built-in expressions.)
+    """
     return F.array_join(
         F.transform(
-            F.sequence(F.lit(1), n_chars),
+            F.sequence(F.lit(1), F.greatest(n_chars, F.lit(1))),
             lambda i: F.char(F.lit(FIRST_SYMBOL) + F.floor(uniform(seed, seq, tag, i) * N_SYMBOLS).cast("int")),
         ),
         "",
-    )
+    ).substr(F.lit(1), n_chars)
 
 
 def message_halves(seed: Column, seq: Column, min_len: Column, len_span: Column) -> tuple[Column, Column]:

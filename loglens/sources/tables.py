@@ -117,7 +117,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "log_lines")
+    return spread(read_table(spark, tables_dir, "log_lines"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when the files give fewer input splits than that.
+
+    A Parquet row group is the smallest split, so a small table stored as one
+    row group is scanned by one task; tokenizing is the expensive step, so a
+    round-robin exchange of the raw rows pays for itself there.  Large tables
+    have many splits and are left alone (no extra shuffle).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
