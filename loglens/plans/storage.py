@@ -14,32 +14,38 @@ from loglens.sources import tables
 def archive_lines(spark: SparkSession, lines: DataFrame, path: str, max_file_bytes: int = 20 * sinks.MIB) -> DataFrame:
     """Write distinct dated lines as a text archive and check it by reading it back.
 
-    Returns one row per ``log_date``: lines and bytes written (UTF-8 plus one
-    line break each) and the number of files holding them.  Raises if the
-    archive read back does not hold the same number of lines per date.
+    Returns one row per ``log_date`` as found in the archive: lines and bytes
+    (UTF-8 plus one line break each) and the number of files holding them.
+    Raises if a date's line count differs from the distinct lines delivered
+    for it.  The archive is read back with ``\n`` as the only separator, so a
+    trailing carriage return stays part of its line.
     """
-    rows = parse.once(
-        lines.where(F.col("value").isNotNull() & F.col("file_name").isNotNull()).select(
-            "line_id", event_date_from_file(F.col("file_name")).alias("log_date"), "value"
-        )
-    ).where(F.col("log_date").isNotNull())
-    rows = rows.checkpoint(eager=True)
-    sinks.write_log_archive(rows, path, max_file_bytes)
-    written = rows.groupBy("log_date").agg(
-        F.count("*").alias("n_lines"), F.sum(sinks.line_bytes(F.col("value"))).cast("long").alias("n_bytes")
+    dated = lines.where(F.col("value").isNotNull() & F.col("file_name").isNotNull()).select(
+        "line_id", event_date_from_file(F.col("file_name")).alias("log_date"), "value"
     )
+    dated = dated.where(F.col("log_date").isNotNull())
+    sinks.write_log_archive(parse.once(dated), path, max_file_bytes)
     back = (
-        spark.read.text(path)
+        spark.read.option("lineSep", "\n").text(path)
         .withColumn("_file", F.input_file_name())
         .groupBy("log_date")
-        .agg(F.count("*").alias("_back"), F.count_distinct("_file").cast("int").alias("n_files"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.sum(sinks.line_bytes(F.col("value"))).cast("long").alias("n_bytes"),
+            F.count_distinct("_file").cast("int").alias("n_files"),
+        )
+    ).checkpoint(eager=True)
+    expected = dated.groupBy("log_date").agg(F.count_distinct("line_id").alias("_expected"))
+    # One row per date on each side: the comparison runs on small tables.
+    bad = (
+        expected.join(back, "log_date", "full_outer")
+        .where(~F.coalesce(F.col("_expected") == F.col("n_lines"), F.lit(False)))
+        .limit(1)
+        .collect()
     )
-    report = written.join(back, "log_date", "left").checkpoint(eager=True)
-    # One row per date: the comparison runs on a small table.
-    bad = report.where(F.coalesce(F.col("_back"), F.lit(0)) != F.col("n_lines")).limit(1).collect()
     if bad:
         raise RuntimeError(f"archive read back differs for {bad[0]['log_date']}")
-    return report.select("log_date", "n_lines", "n_bytes", "n_files")
+    return back.select("log_date", "n_lines", "n_bytes", "n_files")
 
 
 def archive_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
