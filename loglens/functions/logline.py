@@ -143,11 +143,12 @@ class LineFields:
         )
 
 
-def line_fields(value: Column) -> tuple[Column, LineFields]:
+def line_fields(value: Column, delimiter: str = TOKEN_SEP) -> tuple[Column, LineFields]:
     """The token column for ``value`` and the field accessors over it.
 
     Returns ``(tok_expr, fields)``: project ``tok_expr.alias('_tok')`` first,
     then use ``fields`` (which reads ``_tok``) in later projections.
+    ``delimiter`` is the (Java) regular expression between tokens.
     """
-    tok_expr = F.split(strip_trailing_ws(value), TOKEN_SEP, 6)
+    tok_expr = F.split(strip_trailing_ws(value), delimiter, 6)
     return tok_expr, LineFields(F.col("_tok"))

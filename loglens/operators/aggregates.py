@@ -30,8 +30,10 @@ def utf16_units(text: Column) -> Column:
     return (F.octet_length(F.encode(text, "UTF-16BE")) / 2).cast("long")
 
 
-def max_length_by(records: DataFrame, column: str, *keys: str, name: str = "max_length") -> DataFrame:
-    return records.groupBy(*keys).agg(F.max(code_points(F.col(column))).alias(name))
+def max_length_by(records: DataFrame, column: str, *keys: str, name: str = "max_length", unit: str = "char") -> DataFrame:
+    """Greatest length of ``column`` per group: in code points (``unit="char"``) or UTF-16 units."""
+    length = code_points if unit == "char" else utf16_units
+    return records.groupBy(*keys).agg(F.max(length(F.col(column))).alias(name))
 
 
 def truncate_ts(unit: str, ts: Column) -> Column:

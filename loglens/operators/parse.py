@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.logline import (
+    TOKEN_SEP,
     LineFields,
     event_date_from_file,
     event_ts,
@@ -37,7 +38,7 @@ PARSED_COLUMNS = [
 ]
 
 
-def log_records(lines: DataFrame, value: str = "value") -> DataFrame:
+def log_records(lines: DataFrame, value: str = "value", delimiter: str = TOKEN_SEP) -> DataFrame:
     """All positional fields of each non-null line, plus validity flags.
 
     Output adds: ``n_tokens`` (capped at 6), ``time_text``, ``time_ns``,
@@ -46,7 +47,7 @@ def log_records(lines: DataFrame, value: str = "value") -> DataFrame:
     input has ``file_name``, ``event_date`` and ``event_ts``.  Copies of a line
     are not removed here.
     """
-    tok_expr, f = line_fields(F.col(value))
+    tok_expr, f = line_fields(F.col(value), delimiter)
     # The generator is an optimizer barrier: predicates on the fields are not
     # inlined below it, so the split runs once per row instead of once per use.
     base = lines.where(F.col(value).isNotNull()).select("*", F.explode(F.array(tok_expr)).alias("_tok"))

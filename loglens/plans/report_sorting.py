@@ -7,7 +7,7 @@ counts are skipped (and counted per report).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.logline import strip_trailing_ws
@@ -56,6 +56,23 @@ def skipped_per_report(report_lines: DataFrame) -> DataFrame:
     return parsed.groupBy("report_id", "skip").agg(F.count("*").alias("n_skipped"))
 
 
+def read_report_files(spark: SparkSession, path: str) -> DataFrame:
+    """Stored report files (a file, folder or glob) as key-count rows, one report per file.
+
+    ``report_id`` is the file path; ``line_no`` the 1-based line number in it
+    (one report file is bounded, so numbering within a file is a small window).
+    """
+    lines = (
+        spark.read.option("lineSep", "\n").text(path)
+        .withColumn("report_id", F.input_file_name())
+        .withColumn("_i", F.monotonically_increasing_id())
+    )
+    numbered = lines.withColumn("line_no", F.row_number().over(Window.partitionBy("report_id").orderBy("_i")).cast("int"))
+    return parse_report_lines(numbered.select("report_id", "line_no", "value")).where(F.col("skip").isNull()).select(
+        *REPORT_COLUMNS
+    )
+
+
 def scan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_report_rows(tables.read_table(spark, tables_dir, "report_lines"))
 

@@ -131,6 +131,11 @@ def rank_by_count(df: DataFrame, key: str, count: str = "n_lines", order: str =
     return df.withColumn("position", F.row_number().over(w).cast("int"))
 
 
+def order_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Add ``position``: rank by key ascending in binary order (bounded report size)."""
+    return df.withColumn("position", F.row_number().over(Window.orderBy(F.col(key).asc())).cast("int"))
+
+
 # --- reading reports back --------------------------------------------------------
 
 _TSV = T.StructType([T.StructField("value", T.StringType())])

@@ -271,9 +271,14 @@ def check_generated_distribution(spark: SparkSession, tables_dir: str) -> DataFr
 
 def generated_run(spark: SparkSession, tables_dir: str, run_id: int = 1) -> DataFrame:
     """All rows of one run with message, level and rendered line; invalid settings stop the job."""
-    settings = validate_settings(_runs(spark, tables_dir).where(F.col("run_id") == run_id))
+    return _generated_run_from(spark, _runs(spark, tables_dir), _ranges(spark, tables_dir), run_id)
+
+
+def _generated_run_from(spark: SparkSession, runs: DataFrame, ranges: DataFrame, run_id: int) -> DataFrame:
+    settings = validate_settings(runs.where(F.col("run_id") == run_id))
+    run_ranges = ranges.where(F.col("run_id") == run_id)
     checks = settings.join(
-        validate_ranges(_ranges(spark, tables_dir).where(F.col("run_id") == run_id)).withColumnRenamed("valid", "ranges_valid").withColumnRenamed("reason", "ranges_reason"),
+        validate_ranges(run_ranges).withColumnRenamed("valid", "ranges_valid").withColumnRenamed("reason", "ranges_reason"),
         "run_id",
         "left",
     ).select("valid", "reason", "ranges_valid", "ranges_reason").collect()  # one row: the run's verdict
@@ -285,7 +290,7 @@ def generated_run(spark: SparkSession, tables_dir: str, run_id: int = 1) -> Data
     if verdict["ranges_valid"] is not True:
         raise ValueError(f"run {run_id} has invalid level ranges: {verdict['ranges_reason'] or 'no ranges'}")
     rows = with_messages(generated_skeleton(spark, settings))
-    rows = with_levels(spark, rows, _ranges(spark, tables_dir).where(F.col("run_id") == run_id))
+    rows = with_levels(spark, rows, run_ranges)
     return render_generated(rows)
 
 
@@ -313,3 +318,23 @@ def generated_level_reports(spark: SparkSession, tables_dir: str, run_id: int =
 
 def binomial_sd(p: float, n: int) -> float:
     return math.sqrt(p * (1 - p) / n)
+
+
+def generate_from_settings(spark: SparkSession, settings: dict, ranges: list[tuple[str, float, float]]) -> DataFrame:
+    """Generate one run from a settings dict (``synth_runs`` columns) and ``(level, lo, hi)`` ranges.
+
+    The settings become one-row tables and go through the same validation and
+    generation as stored runs; invalid settings or ranges raise.
+    """
+    run_id = int(settings.get("run_id", 1))
+    row = {f.name: settings.get(f.name) for f in tables.SYNTH_RUNS.fields}
+    row["run_id"] = run_id
+    row["label"] = row.get("label") or f"run-{run_id}"
+    row["min_symbol"] = row.get("min_symbol") if row.get("min_symbol") is not None else 32
+    row["max_symbol"] = row.get("max_symbol") if row.get("max_symbol") is not None else 126
+    runs = spark.createDataFrame([tuple(row[f.name] for f in tables.SYNTH_RUNS.fields)], tables.SYNTH_RUNS)
+    rng = spark.createDataFrame(
+        [(i + 1, run_id, lvl, float(lo), None if hi is None else float(hi)) for i, (lvl, lo, hi) in enumerate(ranges)],
+        tables.LEVEL_RANGES,
+    )
+    return _generated_run_from(spark, runs, rng, run_id)

@@ -86,3 +86,22 @@ def test_generated_rows_do_not_depend_on_partitioning(spark):
     assert len(chars) == 94
     expected = 250_001 * 12 / 94
     assert all(abs(r["count"] - expected) < 4 * (expected ** 0.5) * 1.5 for r in chars)
+
+
+def test_generate_from_settings_shares_and_lengths(spark):
+    from loglens.plans import synthetic
+
+    rows = synthetic.generate_from_settings(
+        spark,
+        {"run_id": 9, "min_string": 10, "max_string": 50, "max_count": 20000, "time_period_ms": 10,
+         "pattern": "([a-c][e-g][0-3]|[A-Z][5-9][f-w]){5,15}", "frequency": 0.07, "rand_init": 192837465,
+         "requested_at": dt.datetime(2026, 11, 23, 4, 42)},
+        [("ERROR", 0.0, 0.01), ("WARN", 0.01, 0.2), ("DEBUG", 0.2, 0.3), ("INFO", 0.3, 1.0)],
+    )
+    stats = {r.level: r["count"] for r in rows.groupBy("level").count().collect()}
+    assert sum(stats.values()) == 20000
+    for level, p in {"ERROR": 0.01, "WARN": 0.19, "DEBUG": 0.1, "INFO": 0.7}.items():
+        assert abs(stats[level] - 20000 * p) <= 4 * (20000 * p * (1 - p)) ** 0.5
+    lengths = rows.select(F.length("message").alias("n")).agg(F.min("n"), F.max("n")).first()
+    assert lengths[0] >= 12 and lengths[1] <= 60 + 45
+    assert rows.where(F.col("line").rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3} \[emit-0\] [A-Z ]{5} n\.l\.sim\.Emitter - \S+$")).count() == 20000
