@@ -39,15 +39,26 @@ def _carry(summary: DataFrame, keys: list[str], bucket: str, col: str, how: str)
     return summary.withColumn("_carry", carried).select(*keys, bucket, "_carry")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it from there.
+
+    A scan reads its input three times (window, bucket summary, join); without
+    this each read would re-run the input's plan, raw-log scan included.  The
+    reliable checkpoint also survives the loss of an executor.
+    """
+    return df.checkpoint(eager=True)
+
+
 def running_max_before(df: DataFrame, keys: list[str], bucket: Column, order: list[str], value: str, out: str) -> DataFrame:
     """``out`` = max of ``value`` over the rows of the same keys strictly before this one.
 
     ``bucket`` must be non-decreasing along ``order``.
     """
-    df = df.withColumn("_bucket", bucket)
+    df = materialize(df.withColumn("_bucket", bucket))
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = df.withColumn("_local", F.max(value).over(w))
-    summary = df.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bmax"))
+    # Derived from the windowed rows, so it reuses their exchange: the input is read once.
+    summary = local.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bmax"))
     carry = _carry(summary, keys, "_bucket", "_bmax", "max")
     joined = local.join(carry, [*keys, "_bucket"], "left")
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_bucket", "_local", "_carry")
@@ -55,16 +66,15 @@ def running_max_before(df: DataFrame, keys: list[str], bucket: Column, order: li
 
 def last_value_through(df: DataFrame, keys: list[str], bucket: Column, order: list[str], value: Column, out: str) -> DataFrame:
     """``out`` = the last non-null ``value`` at or before this row, in ``order`` within the keys."""
-    df = df.withColumn("_bucket", bucket).withColumn("_v", value)
+    df = materialize(df.withColumn("_bucket", bucket).withColumn("_v", value))
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = df.withColumn("_local", F.last("_v", ignorenulls=True).over(w))
     ordered = F.struct(*[F.col(c) for c in order])
-    summary = df.where(F.col("_v").isNotNull()).groupBy(*keys, "_bucket").agg(F.max_by("_v", ordered).alias("_blast"))
-    # Buckets without any value still need the carry of earlier buckets.
-    all_buckets = df.select(*keys, "_bucket").distinct()
-    carry = all_buckets.join(summary.select(*keys, "_bucket", "_blast"), [*keys, "_bucket"], "left")
+    # One row per bucket (empty buckets included, they still need the carry), derived from
+    # the windowed rows so that their exchange is reused and the input is read once.
+    summary = local.groupBy(*keys, "_bucket").agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), ordered)).alias("_blast"))
     w2 = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = carry.withColumn("_carry", F.last("_blast", ignorenulls=True).over(w2)).select(*keys, "_bucket", "_carry")
+    carry = summary.withColumn("_carry", F.last("_blast", ignorenulls=True).over(w2)).select(*keys, "_bucket", "_carry")
     joined = local.join(carry, [*keys, "_bucket"], "left")
     return joined.withColumn(out, F.coalesce("_local", "_carry")).drop("_bucket", "_v", "_local", "_carry")
 

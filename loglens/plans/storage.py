@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.logline import event_date_from_file
-from loglens.operators import parse, sinks
+from loglens.operators import parse, scans, sinks
 from loglens.session import fresh_path
 from loglens.sources import tables
 
@@ -24,7 +24,8 @@ def archive_lines(spark: SparkSession, lines: DataFrame, path: str, max_file_byt
         "line_id", event_date_from_file(F.col("file_name")).alias("log_date"), "value"
     )
     dated = dated.where(F.col("log_date").isNotNull())
-    sinks.write_log_archive(parse.once(dated), path, max_file_bytes)
+    # The writer reads its input twice (per-date sizes, then the lines): read the raw table once.
+    sinks.write_log_archive(scans.materialize(parse.once(dated)), path, max_file_bytes)
     back = (
         spark.read.option("lineSep", "\n").text(path)
         .withColumn("_file", F.input_file_name())

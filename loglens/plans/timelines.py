@@ -65,7 +65,9 @@ def assemble_multiline_records(spark: SparkSession, tables_dir: str) -> DataFram
     grouped = conts.groupBy(F.col("_anchor").alias("head_line_id")).agg(
         F.array_sort(F.collect_list(F.struct("_seq", "line_id", "_text"))).alias("_parts")
     )
-    heads = parse.log_records(lines).where(F.col("well_formed")).select(
+    # Heads come from the same materialized rows, so the raw lines are read once.
+    heads = parse.log_records(anchored.where(~F.col("_cont")).select("line_id", "file_name", "value"))
+    heads = heads.where(F.col("well_formed")).select(
         F.col("line_id").alias("head_line_id"), "file_name", strip_trailing_ws(F.col("value")).alias("_head")
     )
     joined = heads.join(grouped, "head_line_id")
