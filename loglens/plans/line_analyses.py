@@ -154,11 +154,23 @@ def longest_message_per_logger(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def repeated_line_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts found at two or more distinct line_ids, with their line and file counts.
+
+    Lines can be tens of thousands of characters and almost all texts are
+    unique, so the texts are not shuffled wholesale: a first pass counts
+    distinct line_ids per 128-bit text hash (narrow rows), and only lines whose
+    hash occurs twice or more are grouped by their exact text.  A hash collision
+    can only add a candidate, never lose one; the final grouping is exact.
+    """
     lines = tables.read_log_lines(spark, tables_dir).where(F.col("value").isNotNull())
     texts = lines.select("line_id", "file_name", parse.strip_trailing_ws(F.col("value")).alias("text")).where(
         F.col("text") != ""
     )
-    per_text = parse.once(texts).groupBy("text").agg(
+    keyed = texts.withColumn("_h1", F.xxhash64("text")).withColumn("_h2", F.xxhash64(F.lit("second"), F.col("text")))
+    per_hash = parse.once(keyed.select("line_id", "_h1", "_h2")).groupBy("_h1", "_h2").agg(F.count("*").alias("_n"))
+    candidates = per_hash.where(F.col("_n") >= 2).select("_h1", "_h2")
+    repeated = keyed.join(candidates, ["_h1", "_h2"], "left_semi").select("line_id", "file_name", "text")
+    per_text = parse.once(repeated).groupBy("text").agg(
         F.count("*").alias("n_lines"), F.count_distinct("file_name").alias("n_files")
     )
     return per_text.where(F.col("n_lines") >= 2)
