@@ -21,13 +21,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import reliable_checkpoint
+
 
 def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[Column], name: str = "position") -> DataFrame:
-    sorted_rows = (
+    sorted_rows = reliable_checkpoint(
         df.orderBy(*[F.col(c).asc() for c in group_cols], *order_cols)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     # One row per (group, partition): at most groups + partitions rows.
     stats = sorted_rows.groupBy(*group_cols, "_pid").agg(F.min("_mid").alias("_first"), F.count("*").alias("_n"))

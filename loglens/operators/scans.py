@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import reliable_checkpoint
+
 
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -46,7 +48,7 @@ def materialize(df: DataFrame) -> DataFrame:
     this each read would re-run the input's plan, raw-log scan included.  The
     reliable checkpoint also survives the loss of an executor.
     """
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)
 
 
 def running_max_before(df: DataFrame, keys: list[str], bucket: Column, order: list[str], value: str, out: str) -> DataFrame:

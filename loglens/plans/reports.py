@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from loglens.operators import aggregates as agg
 from loglens.operators import filters as flt
 from loglens.operators import parse, sinks
-from loglens.session import fresh_path
+from loglens.session import fresh_path, reliable_checkpoint
 from loglens.sources import tables
 
 DEFAULT_START = "01:53:32.479"
@@ -69,7 +69,7 @@ def _tally(records: DataFrame, status: Column, key: Column, value: Column) -> Da
         F.when(status == "ok", value).alias("value"),
     )
     out = tagged.groupBy("status", "key").agg(_count(tagged).alias("n_lines"), F.max("value").alias("value"))
-    return out.checkpoint(eager=True)
+    return reliable_checkpoint(out)
 
 
 def _skipped(tally: DataFrame) -> dict[str, int]:

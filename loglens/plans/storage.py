@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.logline import event_date_from_file
 from loglens.operators import parse, scans, sinks
-from loglens.session import fresh_path
+from loglens.session import fresh_path, reliable_checkpoint
 from loglens.sources import tables
 
 
@@ -26,7 +26,7 @@ def archive_lines(spark: SparkSession, lines: DataFrame, path: str, max_file_byt
     dated = dated.where(F.col("log_date").isNotNull())
     # The writer reads its input twice (per-date sizes, then the lines): read the raw table once.
     sinks.write_log_archive(scans.materialize(parse.once(dated)), path, max_file_bytes)
-    back = (
+    back = reliable_checkpoint(
         spark.read.option("lineSep", "\n").text(path)
         .withColumn("_file", F.input_file_name())
         .groupBy("log_date")
@@ -35,7 +35,7 @@ def archive_lines(spark: SparkSession, lines: DataFrame, path: str, max_file_byt
             F.sum(sinks.line_bytes(F.col("value"))).cast("long").alias("n_bytes"),
             F.count_distinct("_file").cast("int").alias("n_files"),
         )
-    ).checkpoint(eager=True)
+    )
     expected = dated.groupBy("log_date").agg(F.count_distinct("line_id").alias("_expected"))
     # One row per date on each side: the comparison runs on small tables.
     bad = (
@@ -78,7 +78,7 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, key: str, par
     w = Window.partitionBy(key).orderBy(F.desc(version), F.desc("_rank"))
     merged = incoming.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "_rank")
     # Cut lineage: the partitions being replaced are also being read.
-    merged = merged.checkpoint(eager=True)
+    merged = reliable_checkpoint(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -90,11 +90,13 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, key: str, par
 def upsert_batches(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
     """Merge the well-formed lines day by day (by arrival day) into ``table``."""
     recs = parse.log_records(lines).where(F.col("well_formed"))
-    recs = recs.select(
-        *UPSERT_COLUMNS,
-        F.coalesce(F.col("event_date"), F.to_date("ingest_ts")).alias("part_date"),
-        F.to_date("ingest_ts").alias("_day"),
-    ).checkpoint(eager=True)
+    recs = reliable_checkpoint(
+        recs.select(
+            *UPSERT_COLUMNS,
+            F.coalesce(F.col("event_date"), F.to_date("ingest_ts")).alias("part_date"),
+            F.to_date("ingest_ts").alias("_day"),
+        )
+    )
     days = [r[0] for r in recs.select("_day").distinct().orderBy("_day").collect()]  # arrival days: one per batch
     for day in days:
         batch = parse.once(recs.where(F.col("_day") == F.lit(day)).drop("_day"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import generator as gen
 from loglens.operators import parse, sinks
-from loglens.session import fresh_path
+from loglens.session import fresh_path, reliable_checkpoint
 from loglens.sources import tables
 
 # Defaults for settings left unset (null).
@@ -296,7 +296,7 @@ def _generated_run_from(spark: SparkSession, runs: DataFrame, ranges: DataFrame,
 
 def generate_log_archive(spark: SparkSession, tables_dir: str, run_id: int = 1, output: str | None = None) -> DataFrame:
     """Generate one run, store its lines as a day-partitioned archive, return the rows."""
-    rows = generated_run(spark, tables_dir, run_id).select("seq", "ts", "level", "message", "line").checkpoint(eager=True)
+    rows = reliable_checkpoint(generated_run(spark, tables_dir, run_id).select("seq", "ts", "level", "message", "line"))
     path = output or fresh_path(spark, f"generated-run-{run_id}")
     sinks.write_log_archive(
         rows.select(F.col("seq").alias("line_id"), F.to_date("ts").alias("log_date"), F.col("line").alias("value")),

@@ -50,3 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, not yet existing path below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Checkpoint ``df`` eagerly into the checkpoint folder (set up first when the session has none).
+
+    Used to cut lineage where a plan would otherwise be re-run (several reads of
+    one input, iterative merges); it survives the loss of executors, unlike a
+    local checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
