@@ -49,3 +49,25 @@ def test_dedup_counts_deliveries(spark, sf_tiny):
     lines = spark.read.parquet(f"{sf_tiny}/log_lines.parquet")
     assert got.count() == lines.select("line_id").distinct().count()
     assert got.agg(F.sum("n_deliveries")).first()[0] == lines.count()
+
+
+def test_ingest_resumes_after_stop(spark, sf_tiny):
+    """Half the files arrive, the job stops; the rest arrive, the job resumes from its checkpoint."""
+    lines = spark.read.parquet(f"{sf_tiny}/log_lines.parquet")
+    src = os.path.join(tempfile.mkdtemp(prefix="arrivals-"), "log_lines.parquet")
+    root = tempfile.mkdtemp(prefix="ingest-")
+    parsed, quarantine, checkpoint = f"{root}/parsed", f"{root}/quarantine", f"{root}/checkpoint"
+    cut = lines.agg(F.expr("percentile_approx(unix_micros(cast(ingest_ts as timestamp)), 0.5)")).first()[0]
+    early = lines.where(F.expr("unix_micros(cast(ingest_ts as timestamp))") <= cut)
+    late = lines.where(F.expr("unix_micros(cast(ingest_ts as timestamp))") > cut)
+    early.write.parquet(f"{src}/part=1")
+    jobs.ingest_lines(spark, jobs.line_stream(spark, os.path.dirname(src)), parsed, quarantine, checkpoint)
+    # Redeliver some early lines together with the later ones.
+    late.unionByName(early.limit(50)).write.parquet(f"{src}/part=2")
+    result = jobs.ingest_lines(spark, jobs.line_stream(spark, os.path.dirname(src)), parsed, quarantine, checkpoint)
+    batch = jobs.parse.parsed_log_table(lines)
+    assert result.count() == result.select("line_id").distinct().count()
+    assert _same(result, batch.select(*result.columns))
+    bad = spark.read.parquet(quarantine)
+    assert bad.count() == bad.select("line_id").distinct().count()
+    assert bad.join(result, "line_id").count() == 0
