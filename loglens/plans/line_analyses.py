@@ -64,6 +64,12 @@ def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFram
     return parse.quarantine_malformed_lines(tables.read_log_lines(spark, tables_dir))
 
 
+def malformed_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality summary: distinct malformed lines per host and first failing reason."""
+    bad = parse.quarantine_malformed_lines(tables.read_log_lines(spark, tables_dir))
+    return bad.groupBy("host", "reason").agg(F.count("*").alias("n_lines"))
+
+
 def render_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parse.once(_well_formed(spark, tables_dir).select("line_id", "time_text", "thread", "level", "logger", "message"))
     return parse.render_log_lines(parsed)

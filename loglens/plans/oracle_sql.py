@@ -387,3 +387,5 @@ SELECT run_id, min_len, len_span, pattern, frequency, period_ms,
        reason IS NULL AS valid, reason
 FROM q
 """
+
+MALFORMED_REASON_COUNTS_SQL = "SELECT host, reason, count(*) AS n_lines FROM (" + QUARANTINE_MALFORMED_LINES_SQL + ") GROUP BY 1, 2"

@@ -34,6 +34,7 @@ CASES = [
     ("scan_log_lines", line_analyses.scan_log_lines, oracle_sql.SCAN_LOG_LINES_SQL),
     ("parse_log_lines", line_analyses.parse_log_lines, oracle_sql.PARSE_LOG_LINES_SQL),
     ("quarantine_malformed_lines", line_analyses.quarantine_malformed_lines, oracle_sql.QUARANTINE_MALFORMED_LINES_SQL),
+    ("malformed_reason_counts", line_analyses.malformed_reason_counts, oracle_sql.MALFORMED_REASON_COUNTS_SQL),
     ("render_log_lines", line_analyses.render_log_lines, oracle_sql.RENDER_LOG_LINES_SQL),
     ("first_pattern_match", line_analyses.first_pattern_match, oracle_sql.FIRST_PATTERN_MATCH_SQL),
     ("thread_activity_summary", line_analyses.thread_activity_summary, oracle_sql.THREAD_ACTIVITY_SUMMARY_SQL),
