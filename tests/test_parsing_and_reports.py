@@ -137,3 +137,13 @@ def test_render_inverts_parse(spark):
     rendered = {r.line_id: r.line for r in parse.render_log_lines(parsed).collect()}
     assert rendered[1] == "01:54:00.000 [w] INFO  app - a1"
     assert rendered[7] == "01:54 [w] ERROR app - a1"
+
+
+def test_command_line_writes_report(spark, capsys):
+    from loglens import cli
+
+    src = _text_file(GOLDEN)
+    out = _out()
+    assert cli.main(["error-seconds", "--input", src, "--output", out, "--format", "text", "--order", "text"]) == 0
+    assert _lines(spark, out) == ["01:53:49\t2", "01:53:32\t1", "01:55:12\t1"]
+    assert '"skipped"' in capsys.readouterr().out
