@@ -58,33 +58,53 @@ def archive_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 UPSERT_COLUMNS = ["line_id", "ingest_ts", "time_ns", "level", "message"]
 
 
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame, key: str, partition: str, version: str) -> None:
-    """Insert or replace ``batch`` rows by ``key`` in a Parquet table partitioned by ``partition``.
-
-    Only the partitions the batch touches are rewritten (dynamic partition
-    overwrite); the row of a key comes from the newest ``version``, the batch
-    winning ties, so merging the same batch again leaves the table unchanged.
-    Copies of a line share the partition value, so a key never spans partitions.
+# Buckets of line_id inside each date partition: a merge rewrites only the buckets that
+# hold keys it replaces.
+MERGE_BUCKETS = 16
+
+
+def merge_batch(
+    spark: SparkSession, table: str, batch: DataFrame, key: str, partition: str, version: str, buckets: int = MERGE_BUCKETS
+) -> None:
+    """Insert or replace ``batch`` rows by ``key`` in a Parquet table partitioned by ``partition`` and a key bucket.
+
+    Keys not stored yet are appended as new files (no rewrite).  Keys already
+    stored are replaced by rewriting only the (partition, bucket) folders that
+    hold them (dynamic partition overwrite); the row of a key comes from the
+    newest ``version``, the batch winning ties, so merging the same batch again
+    leaves the table unchanged.  Copies of a line share the partition value, so
+    a key never spans partitions.
     """
-    incoming = batch.withColumn("_rank", F.lit(1))
+    batch = batch.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    batch = reliable_checkpoint(batch)
     try:
         stored = spark.read.parquet(table)
     except Exception:
         stored = None
-    if stored is not None:
-        values = [r[0] for r in batch.select(partition).distinct().collect()]  # the batch's days: a few values
-        touched = stored.where(F.col(partition).isin(values)).withColumn("_rank", F.lit(0))
-        incoming = incoming.unionByName(touched)
-    w = Window.partitionBy(key).orderBy(F.desc(version), F.desc("_rank"))
-    merged = incoming.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "_rank")
-    # Cut lineage: the partitions being replaced are also being read.
-    merged = reliable_checkpoint(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(table)
-    )
+    if stored is None:
+        batch.write.mode("append").partitionBy(partition, "_bucket").parquet(table)
+        return
+    # The partition values of one batch: a few dates.
+    values = [r[0] for r in batch.select(partition).distinct().collect()]
+    near = stored.where(F.col(partition).isin(values))
+    matched = batch.join(near.select(key), key, "left_semi")
+    # Computed before any folder is replaced: it is decided against the table as it was.
+    fresh = reliable_checkpoint(batch.join(near.select(key), key, "left_anti"))
+    touched = matched.select(partition, "_bucket").distinct()
+    if touched.limit(1).count():
+        current = near.join(touched, [partition, "_bucket"], "left_semi").withColumn("_rank", F.lit(0))
+        incoming = matched.withColumn("_rank", F.lit(1)).unionByName(current)
+        w = Window.partitionBy(key).orderBy(F.desc(version), F.desc("_rank"))
+        merged = incoming.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "_rank")
+        # Cut lineage: the folders being replaced are also being read.
+        merged = reliable_checkpoint(merged)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition, "_bucket")
+            .parquet(table)
+        )
+    fresh.write.mode("append").partitionBy(partition, "_bucket").parquet(table)
 
 
 def upsert_batches(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
