@@ -19,6 +19,7 @@ ends, windows still open are closed by computing them from the same plan.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -171,17 +172,24 @@ def stream_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- windows --------------------------------------------------------------------------
 
 
-def errors_per_second_plan(lines: DataFrame) -> DataFrame:
-    errs = on_time_lines(lines).where(flt.is_error(F.col("level")))
+def _after(df: DataFrame, col: str, since) -> DataFrame:
+    """Rows whose event time is after ``since`` (all rows when ``since`` is None)."""
+    return df if since is None else df.where(F.col(col) > F.lit(since).cast("timestamp"))
+
+
+def errors_per_second_plan(lines: DataFrame, since=None) -> DataFrame:
+    errs = _after(on_time_lines(lines), "_event", since).where(flt.is_error(F.col("level")))
     out = errs.groupBy("host", F.window("_event", "1 second")).agg(F.count("*").alias("n_errors"))
+    out = _after(out, "window.start", since)
     return out.select("host", _zoneless(F.col("window.start")).alias("window_start"), "n_errors")
 
 
-def sliding_error_rate_plan(lines: DataFrame) -> DataFrame:
-    recs = on_time_lines(lines).withColumn("_err", flt.is_error(F.col("level")).cast("long"))
+def sliding_error_rate_plan(lines: DataFrame, since=None) -> DataFrame:
+    recs = _after(on_time_lines(lines), "_event", since).withColumn("_err", flt.is_error(F.col("level")).cast("long"))
     out = recs.groupBy("host", F.window("_event", "1 minute", "10 seconds")).agg(
         F.count("*").alias("n_lines"), F.sum("_err").alias("n_errors")
     )
+    out = _after(out, "window.start", since)
     return out.select(
         "host",
         _zoneless(F.col("window.start")).alias("window_start"),
@@ -208,28 +216,41 @@ def late_lines_plan(lines: DataFrame) -> DataFrame:
     return late.select("line_id", "host", "event_ts", "ingest_ts", F.floor(_delay_micros() / 1000).cast("long").alias("delay_ms"))
 
 
-def dedup_plan(lines: DataFrame) -> DataFrame:
+def dedup_plan(lines: DataFrame, since=None) -> DataFrame:
     """Each line_id once with its delivery count; copies share ingest_ts, the watermarked key."""
-    keyed = lines.withColumn("_arrival", _zoned("ingest_ts")).withWatermark("_arrival", DELIVERY_HORIZON)
+    keyed = _after(lines.withColumn("_arrival", _zoned("ingest_ts")), "_arrival", since)
+    keyed = keyed.withWatermark("_arrival", DELIVERY_HORIZON)
     out = keyed.groupBy("line_id", "_arrival").agg(
         F.min("ingest_ts").alias("first_ingest_ts"), F.first("value").alias("value"), F.count("*").alias("n_deliveries")
     )
     return out.select("line_id", "first_ingest_ts", "value", "n_deliveries")
 
 
+def _final_watermark(query) -> dt.datetime | None:
+    progress = query.lastProgress or {}
+    text = (progress.get("eventTime") or {}).get("watermark")
+    if not text:
+        return None
+    return dt.datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
 def _append_then_close(
-    spark: SparkSession, tables_dir: str, label: str, plan, keys: list[str], max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, label: str, plan, keys: list[str], span: dt.timedelta,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run ``plan`` in append mode to a Parquet sink, then close the windows still open.
 
     Rows in the sink are final.  At the end of a bounded input, groups the
-    watermark has not closed yet are taken from the same plan run as a batch.
+    watermark has not closed yet (those starting less than ``span`` before it)
+    are taken from the same plan run as a batch over the tail of the input.
     """
     root = fresh_path(spark, label)
     sink = f"{root}/out"
     stream_plan = plan(line_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
-    _run(stream_plan.writeStream.outputMode("append").format("parquet").option("path", sink), f"{root}/checkpoint")
-    final = plan(tables.read_log_lines(spark, tables_dir))
+    query = _run(stream_plan.writeStream.outputMode("append").format("parquet").option("path", sink), f"{root}/checkpoint")
+    watermark = _final_watermark(query)
+    since = None if watermark is None or watermark.year < 1971 else watermark - span
+    final = plan(tables.read_log_lines(spark, tables_dir), since)
     if not _exists(spark, sink):
         return final
     emitted = spark.read.schema(final.schema).parquet(sink)
@@ -240,11 +261,15 @@ def _append_then_close(
 
 
 def stream_errors_per_second_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _append_then_close(spark, tables_dir, "stream-errors-per-second", errors_per_second_plan, ["host", "window_start"])
+    return _append_then_close(
+        spark, tables_dir, "stream-errors-per-second", errors_per_second_plan, ["host", "window_start"], dt.timedelta(seconds=2)
+    )
 
 
 def stream_sliding_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _append_then_close(spark, tables_dir, "stream-sliding-error-rate", sliding_error_rate_plan, ["host", "window_start"])
+    return _append_then_close(
+        spark, tables_dir, "stream-sliding-error-rate", sliding_error_rate_plan, ["host", "window_start"], dt.timedelta(seconds=70)
+    )
 
 
 def sessions_of(lines: DataFrame, gap_seconds: int = 30) -> DataFrame:
@@ -288,4 +313,4 @@ def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _append_then_close(spark, tables_dir, "stream-dedup-lines", dedup_plan, ["line_id"])
+    return _append_then_close(spark, tables_dir, "stream-dedup-lines", dedup_plan, ["line_id"], dt.timedelta(seconds=2))
