@@ -9,7 +9,6 @@ line layout and can be stored as a day-partitioned text archive.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -316,10 +315,6 @@ def generated_level_reports(spark: SparkSession, tables_dir: str, run_id: int =
     )
 
 
-def binomial_sd(p: float, n: int) -> float:
-    return math.sqrt(p * (1 - p) / n)
-
-
 def generate_from_settings(spark: SparkSession, settings: dict, ranges: list[tuple[str, float, float]]) -> DataFrame:
     """Generate one run from a settings dict (``synth_runs`` columns) and ``(level, lo, hi)`` ranges.
 
