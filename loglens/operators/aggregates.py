@@ -36,6 +36,15 @@ def max_length_by(records: DataFrame, column: str, *keys: str, name: str = "max_
     return records.groupBy(*keys).agg(F.max(length(F.col(column))).alias(name))
 
 
+_UNIT_MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000}
+
+
 def truncate_ts(unit: str, ts: Column) -> Column:
-    """Truncate a zone-less timestamp to ``unit``, keeping it zone-less."""
-    return F.date_trunc(unit, ts).cast("timestamp_ntz")
+    """Truncate a zone-less timestamp to ``unit`` (second, minute or hour), keeping it zone-less.
+
+    Plain arithmetic on microseconds since 1970, so the session time zone plays no part.
+    """
+    size = _UNIT_MICROS[unit]
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, ts)
+    return F.timestamp_add("MICROSECOND", F.floor(micros / F.lit(size)) * F.lit(size), epoch)

@@ -9,7 +9,6 @@ line layout and can be stored as a day-partitioned text archive.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

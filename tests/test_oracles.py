@@ -97,3 +97,18 @@ def test_job_matches_sql(spark, data_root, folder_name, name, job, sql):
     expected, cols = run_oracle(folder, sql)
     got = df.select(*cols).collect()
     assert _rows(got) == _rows(expected)
+
+
+@pytest.mark.parametrize("name", ["errors_per_minute", "top_error_seconds", "thread_activity_summary", "error_incidents", "stream_errors_per_second_window"])
+def test_time_jobs_ignore_session_zone(spark, data_root, name):
+    """Event times are zone-less; a different session zone must not change any result."""
+    job, sql = next((c[1], c[2]) for c in CASES if c[0] == name)
+    folder = f"{data_root}/sf0.01"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        expected, cols = run_oracle(folder, sql)
+        got = job(spark, folder).select(*cols).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert _rows(got) == _rows(expected)
