@@ -28,17 +28,22 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--end", default=reports.DEFAULT_END)
     p.add_argument("--pattern", default=reports.DEFAULT_PATTERN)
     p.add_argument("--order", default="numeric", choices=["numeric", "text"])
+    p.add_argument("--on-malformed", default="skip", choices=["skip", "fail"])
     p.add_argument("--master", default="local[*]")
     a = p.parse_args(argv)
     spark = build_session(a.master)
     if a.report == "level-counts":
-        result = reports.run_level_count_report(spark, a.input, a.output, fmt=a.format)
+        result = reports.run_level_count_report(spark, a.input, a.output, fmt=a.format, on_malformed=a.on_malformed)
     elif a.report == "interval-levels":
-        result = reports.run_interval_level_report(spark, a.input, a.output, a.start, a.end, a.pattern, fmt=a.format)
+        result = reports.run_interval_level_report(
+            spark, a.input, a.output, a.start, a.end, a.pattern, fmt=a.format, on_malformed=a.on_malformed
+        )
     elif a.report == "error-seconds":
-        result = reports.run_error_seconds_report(spark, a.input, a.output, a.start, a.end, a.pattern, fmt=a.format, order=a.order)
+        result = reports.run_error_seconds_report(
+            spark, a.input, a.output, a.start, a.end, a.pattern, fmt=a.format, order=a.order, on_malformed=a.on_malformed
+        )
     else:
-        result = reports.run_longest_message_report(spark, a.input, a.output, a.pattern, fmt=a.format)
+        result = reports.run_longest_message_report(spark, a.input, a.output, a.pattern, fmt=a.format, on_malformed=a.on_malformed)
     print(json.dumps({"output": result.path, "skipped": result.skipped}))
     return 0
 

@@ -72,9 +72,22 @@ def _tally(records: DataFrame, status: Column, key: Column, value: Column) -> Da
     return reliable_checkpoint(out)
 
 
-def _skipped(tally: DataFrame) -> dict[str, int]:
+# Skip reasons that mean a line does not have the log layout (as opposed to a line that is
+# well laid out but outside the interval or without a match).
+MALFORMED = {"short", "bad_time"}
+
+
+def _skipped(tally: DataFrame, on_malformed: str = "skip") -> dict[str, int]:
+    """Skipped-line counts per reason; with ``on_malformed="fail"`` a malformed line raises."""
     # One row per skip reason: a handful of rows.
-    return {r["status"]: int(r["n_lines"]) for r in tally.where(F.col("status") != "ok").collect()}
+    counts = {r["status"]: int(r["n_lines"]) for r in tally.where(F.col("status") != "ok").collect()}
+    if on_malformed == "fail":
+        bad = {k: v for k, v in counts.items() if k in MALFORMED and v}
+        if bad:
+            raise ValueError(f"malformed input lines: {bad}")
+    elif on_malformed != "skip":
+        raise ValueError(f"on_malformed must be 'skip' or 'fail', not {on_malformed!r}")
+    return counts
 
 
 def level_counts(records: DataFrame) -> DataFrame:
@@ -173,35 +186,42 @@ def read_ranked_lines(spark: SparkSession, path: str) -> DataFrame:
 # --- commands -----------------------------------------------------------------------
 
 
-def run_level_count_report(spark: SparkSession, input_path: str, output_path: str, fmt: str = "table") -> ReportResult:
+def run_level_count_report(
+    spark: SparkSession, input_path: str, output_path: str, fmt: str = "table", on_malformed: str = "skip"
+) -> ReportResult:
     recs = parse.log_records(load_input(spark, input_path, fmt))
     status = F.when(F.col("n_tokens") < 3, F.lit("short")).otherwise(F.lit("ok"))
     tally = _tally(recs, status, F.col("level"), F.lit(None).cast("string"))
+    skipped = _skipped(tally, on_malformed)
     rows = tally.where(F.col("status") == "ok").select(F.col("key").alias("level"), "n_lines")
     sinks.write_report(rows, output_path, "level", "n_lines", "\t", order_by=[F.col("level")])
-    return ReportResult(output_path, read_report_text(spark, output_path, "level", "n_lines"), _skipped(tally))
+    return ReportResult(output_path, read_report_text(spark, output_path, "level", "n_lines"), skipped)
 
 
 def run_interval_level_report(
     spark: SparkSession, input_path: str, output_path: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
-    pattern: str = DEFAULT_PATTERN, fmt: str = "table",
+    pattern: str = DEFAULT_PATTERN, fmt: str = "table", on_malformed: str = "skip",
 ) -> ReportResult:
     recs = parse.log_records(load_input(spark, input_path, fmt))
     tally = _tally(recs, _interval_status(start, end, pattern), F.col("level"), F.lit(None).cast("string"))
+    skipped = _skipped(tally, on_malformed)
     rows = tally.where(F.col("status") == "ok").select(F.col("key").alias("level"), "n_lines")
     sinks.write_report(rows, output_path, "level", "n_lines", ",", order_by=[F.col("level")])
-    return ReportResult(output_path, read_report_csv(spark, output_path, "level", "n_lines"), _skipped(tally))
+    return ReportResult(output_path, read_report_csv(spark, output_path, "level", "n_lines"), skipped)
 
 
 def run_error_seconds_report(
     spark: SparkSession, input_path: str, output_path: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
-    pattern: str = DEFAULT_PATTERN, fmt: str = "table", order: str = "numeric",
+    pattern: str = DEFAULT_PATTERN, fmt: str = "table", order: str = "numeric", on_malformed: str = "skip",
 ) -> ReportResult:
     recs = parse.log_records(load_input(spark, input_path, fmt))
     status = (
-        F.when(~flt.is_error(F.col("level")), F.lit("not_error")).otherwise(_interval_status(start, end, pattern))
+        F.when(F.col("n_tokens") < 6, F.lit("short"))
+        .when(~flt.is_error(F.col("level")), F.lit("not_error"))
+        .otherwise(_interval_status(start, end, pattern))
     )
     tally = _tally(recs, status, agg.time_second(F.col("time_text")), F.lit(None).cast("string"))
+    skipped = _skipped(tally, on_malformed)
     rows = tally.where(F.col("status") == "ok").select(F.col("key").alias("time_second"), "n_lines")
     c = F.col("n_lines").cast("string") if order == "text" else F.col("n_lines")
     sinks.write_report(rows, output_path, "time_second", "n_lines", "\t", order_by=[c.desc(), F.col("time_second").asc()])
@@ -211,11 +231,12 @@ def run_error_seconds_report(
         F.substring_index("line", "\t", -1).cast("long").alias("n_lines"),
         "position",
     )
-    return ReportResult(output_path, back, _skipped(tally))
+    return ReportResult(output_path, back, skipped)
 
 
 def run_longest_message_report(
-    spark: SparkSession, input_path: str, output_path: str, pattern: str = DEFAULT_PATTERN, fmt: str = "table"
+    spark: SparkSession, input_path: str, output_path: str, pattern: str = DEFAULT_PATTERN, fmt: str = "table",
+    on_malformed: str = "skip",
 ) -> ReportResult:
     recs = parse.log_records(load_input(spark, input_path, fmt))
     status = (
@@ -224,9 +245,10 @@ def run_longest_message_report(
         .otherwise(F.lit("ok"))
     )
     tally = _tally(recs, status, F.col("level"), agg.code_points(F.col("message_token")))
+    skipped = _skipped(tally, on_malformed)
     rows = tally.where(F.col("status") == "ok").select(F.col("key").alias("level"), F.col("value").alias("max_length"))
     sinks.write_report(rows, output_path, "level", "max_length", "\t", order_by=[F.col("level")])
-    return ReportResult(output_path, read_report_text(spark, output_path, "level", "max_length"), _skipped(tally))
+    return ReportResult(output_path, read_report_text(spark, output_path, "level", "max_length"), skipped)
 
 
 # --- jobs over a tables folder ----------------------------------------------------------

@@ -147,3 +147,16 @@ def test_command_line_writes_report(spark, capsys):
     assert cli.main(["error-seconds", "--input", src, "--output", out, "--format", "text", "--order", "text"]) == 0
     assert _lines(spark, out) == ["01:53:49\t2", "01:53:32\t1", "01:55:12\t1"]
     assert '"skipped"' in capsys.readouterr().out
+
+
+def test_fail_on_malformed_lines_is_opt_in(spark):
+    # Made-up log: a well-formed line and a stack-trace continuation.
+    src = _text_file(["01:54:00.000 [w] ERROR app - a1", "\tat a.B.c(B.java:1)"])
+    ok = reports.run_interval_level_report(spark, src, _out(), fmt="text")
+    assert ok.skipped.get("short") == 1
+    try:
+        reports.run_interval_level_report(spark, src, _out(), fmt="text", on_malformed="fail")
+    except ValueError as exc:
+        assert "malformed" in str(exc)
+    else:
+        raise AssertionError("a malformed line did not fail the report")
