@@ -160,3 +160,19 @@ def test_fail_on_malformed_lines_is_opt_in(spark):
         assert "malformed" in str(exc)
     else:
         raise AssertionError("a malformed line did not fail the report")
+
+
+def test_report_files_read_back(spark):
+    from loglens.plans import report_sorting
+
+    folder = tempfile.mkdtemp(prefix="stored-reports-")
+    # Made-up stored reports: a header, a blank line, a CRLF line, a repeated key and a bad count.
+    with open(os.path.join(folder, "a.tsv"), "w", newline="") as fh:
+        fh.write("level\tcount\nERROR\t7\r\n\nINFO\t4\nINFO\t5\nWARN\tn/a\n")
+    with open(os.path.join(folder, "b.csv"), "w", newline="") as fh:
+        fh.write("DEBUG,1\nERROR , 12\n")
+    rows = sorted((os.path.basename(r.report_id), r.line_no, r.key, r.n_lines) for r in report_sorting.read_report_files(spark, folder).collect())
+    assert rows == [
+        ("a.tsv", 2, "ERROR", 7), ("a.tsv", 4, "INFO", 4), ("a.tsv", 5, "INFO", 5),
+        ("b.csv", 1, "DEBUG", 1), ("b.csv", 2, "ERROR ", 12),
+    ]
