@@ -389,3 +389,5 @@ FROM q
 """
 
 MALFORMED_REASON_COUNTS_SQL = "SELECT host, reason, count(*) AS n_lines FROM (" + QUARANTINE_MALFORMED_LINES_SQL + ") GROUP BY 1, 2"
+
+THREAD_SESSIONS_SQL = ON_TIME_THREAD_SESSIONS_SQL.replace("FROM e WHERE epoch_us(ingest_ts) - epoch_us(event_ts) <= 600000000)", "FROM e)")

@@ -87,6 +87,22 @@ def error_incidents(spark: SparkSession, tables_dir: str, gap_seconds: int = 60,
     return out.where(F.col("n_errors") >= min_errors)
 
 
+def thread_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 30) -> DataFrame:
+    """Per host and thread, bursts of lines separated by more than ``gap_seconds`` of event-time silence.
+
+    The whole-table counterpart of the streaming sessions: every well-formed
+    dated line counts, however late it arrived.  ``session_end`` is the last
+    event time plus the gap.
+    """
+    recs = _timed_once(spark, tables_dir, "host", "thread", "event_ts")
+    labelled = scans.gap_sessions(recs, ["host", "thread"], "event_ts", gap_seconds, "line_id", bucket_seconds=600)
+    out = labelled.groupBy("host", "thread", "session_start").agg(F.max("event_ts").alias("_last"), F.count("*").alias("n_lines"))
+    return out.select(
+        "host", "thread", "session_start",
+        F.timestamp_add("SECOND", F.lit(gap_seconds), F.col("_last")).alias("session_end"), "n_lines",
+    )
+
+
 def error_spike_minutes(spark: SparkSession, tables_dir: str, factor: float = 3.0, min_errors: int = 3) -> DataFrame:
     """Host minutes with at least ``min_errors`` errors and ``factor`` times the host's daily mean per minute."""
     errs = _timed_once(spark, tables_dir, "host", "event_ts", "event_date", "level").where(flt.is_error(F.col("level")))

@@ -47,6 +47,7 @@ CASES = [
     ("logger_hierarchy_counts", line_analyses.logger_hierarchy_counts, oracle_sql.LOGGER_HIERARCHY_COUNTS_SQL),
     ("out_of_order_lines", timelines.out_of_order_lines, oracle_sql.OUT_OF_ORDER_LINES_SQL),
     ("error_incidents", timelines.error_incidents, oracle_sql.ERROR_INCIDENTS_SQL),
+    ("thread_sessions", timelines.thread_sessions, oracle_sql.THREAD_SESSIONS_SQL),
     ("error_spike_minutes", timelines.error_spike_minutes, oracle_sql.ERROR_SPIKE_MINUTES_SQL),
     ("incident_minute_features", timelines.incident_minute_features, oracle_sql.INCIDENT_MINUTE_FEATURES_SQL),
     ("archive_retention_candidates", timelines.archive_retention_candidates, oracle_sql.ARCHIVE_RETENTION_CANDIDATES_SQL),
