@@ -45,28 +45,40 @@ def expand_rows(runs: DataFrame, n_rows: str = "n_rows", partitions: int = 64) -
     return chunks.withColumn("seq", F.explode(F.sequence(first, last))).drop("_chunk")
 
 
-def random_text(seed: Column, seq: Column, tag: str, n_chars: Column) -> Column:
+def draw_key(seed: Column, seq: Column, tag: str) -> Column:
+    """A row's 64-bit key for one family of draws; project it as a column before :func:`random_text`."""
+    return F.xxhash64(seed, seq, F.lit(tag))
+
+
+def random_text(key: Column, n_chars: Column) -> Column:
     """``n_chars`` independent characters, each uniform on ASCII 33-126.
 
-    One 64-bit hash per character.  (Measured against drawing several
-    characters per hash and against rejection sampling from SHA-512 digests;
-    this is the fastest of the three with built-in expressions.)
+    Character ``i`` is ``33 + pmod(xxhash64(key, i), 94)``.  ``key`` should be
+    a column reference (see :func:`draw_key`): lambda bodies are evaluated per
+    element, so a key computed inside would be re-hashed for every character.
+    (Measured against drawing several characters per hash and against
+    rejection sampling from SHA-512 digests; this is the fastest of the three
+    with built-in expressions.)
     """
     return F.array_join(
         F.transform(
             F.sequence(F.lit(1), F.greatest(n_chars, F.lit(1))),
-            lambda i: F.char(F.lit(FIRST_SYMBOL) + F.floor(uniform(seed, seq, tag, i) * N_SYMBOLS).cast("int")),
+            lambda i: F.char(F.lit(FIRST_SYMBOL) + F.pmod(F.xxhash64(key, i), F.lit(N_SYMBOLS)).cast("int")),
         ),
         "",
     ).substr(F.lit(1), n_chars)
 
 
-def message_halves(seed: Column, seq: Column, min_len: Column, len_span: Column) -> tuple[Column, Column]:
-    """Left and right halves of ``L div 2 + 1`` characters, L uniform on min_len .. min_len + span - 1."""
-    span = F.greatest(len_span, F.lit(1))
-    length = min_len + F.floor(uniform(seed, seq, "len") * span).cast("int")
-    half = F.floor(length / 2).cast("int") + 1
-    return random_text(seed, seq, "left", half), random_text(seed, seq, "right", half)
+def with_message_halves(rows: DataFrame, seed: str, seq: str, min_len: str, len_span: str) -> DataFrame:
+    """Add ``_left`` and ``_right``: halves of ``L div 2 + 1`` characters, L uniform on min_len .. min_len + span - 1."""
+    span = F.greatest(F.col(len_span), F.lit(1))
+    length = F.col(min_len) + F.floor(uniform(F.col(seed), F.col(seq), "len") * span).cast("int")
+    rows = rows.withColumn("_half", F.floor(length / 2).cast("int") + 1)
+    rows = rows.withColumn("_key_left", draw_key(F.col(seed), F.col(seq), "left"))
+    rows = rows.withColumn("_key_right", draw_key(F.col(seed), F.col(seq), "right"))
+    rows = rows.withColumn("_left", random_text(F.col("_key_left"), F.col("_half")))
+    rows = rows.withColumn("_right", random_text(F.col("_key_right"), F.col("_half")))
+    return rows.drop("_half", "_key_left", "_key_right")
 
 
 def pattern_instance(seed: Column, seq: Column, shape: Column) -> Column:

@@ -147,12 +147,13 @@ def generated_skeleton(spark: SparkSession, settings: DataFrame) -> DataFrame:
 def with_messages(rows: DataFrame) -> DataFrame:
     """Random halves plus, with the run's frequency, one pattern instance between them."""
     seed, seq = F.col("rand_init"), F.col("seq")
-    left, right = gen.message_halves(seed, seq, F.col("min_len"), F.col("len_span"))
+    rows = gen.with_message_halves(rows, "rand_init", "seq", "min_len", "len_span")
     injected = gen.uniform(seed, seq, "inject") < F.col("frequency")
     instance = gen.pattern_instance(seed, seq, F.col("shape"))
-    return rows.withColumn("injected", injected).withColumn(
-        "message", F.when(injected, F.concat(left, instance, right)).otherwise(F.concat(left, right))
-    ).withColumn("plain_message", F.concat(left, right))
+    rows = rows.withColumn("injected", injected).withColumn(
+        "message", F.when(F.col("injected"), F.concat("_left", instance, "_right")).otherwise(F.concat("_left", "_right"))
+    )
+    return rows.withColumn("plain_message", F.concat("_left", "_right")).drop("_left", "_right")
 
 
 def with_levels(spark: SparkSession, rows: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -79,7 +79,9 @@ def test_generated_rows_do_not_depend_on_partitioning(spark):
     runs = spark.createDataFrame([(1, 12345, 250_001)], "run_id long, rand_init long, n_rows long")
     a = gen.expand_rows(runs, partitions=3)
     b = gen.expand_rows(runs, partitions=11)
-    msg = lambda df: df.select("seq", gen.random_text(F.col("rand_init"), F.col("seq"), "x", F.lit(12)).alias("m"))
+    msg = lambda df: df.withColumn("k", gen.draw_key(F.col("rand_init"), F.col("seq"), "x")).select(
+        "seq", gen.random_text(F.col("k"), F.lit(12)).alias("m")
+    )
     assert a.count() == 250_001
     assert msg(a).exceptAll(msg(b)).count() == 0
     chars = msg(a).select(F.explode(F.split("m", "")).alias("c")).groupBy("c").count().collect()
