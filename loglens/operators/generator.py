@@ -81,24 +81,25 @@ def with_message_halves(rows: DataFrame, seed: str, seq: str, min_len: str, len_
     return rows.drop("_half", "_key_left", "_key_right")
 
 
-def pattern_instance(seed: Column, seq: Column, shape: Column) -> Column:
+def pattern_instance(key: Column, shape: Column) -> Column:
     """A random string matching a pattern shape (see :func:`pattern_shape`).
 
     ``shape`` holds ``prefix`` (character sets emitted once), ``alts``
-    (alternative sequences of character sets), ``lo`` and ``hi`` (bounded repeat).
+    (alternative sequences of character sets), ``lo`` and ``hi`` (bounded
+    repeat).  ``key`` is the row's key for these draws, projected as a column
+    (see :func:`draw_key`); every choice is ``pmod`` of a hash of the key and
+    the choice's position.
     """
 
-    def pick(charset: Column, r: Column, j: Column, tag: str) -> Column:
-        idx = F.floor(uniform(seed, seq, tag, r, j) * F.length(charset)).cast("int") + 1
-        return F.substring(charset, idx, 1)
+    def pick(charset: Column, r: Column, j: Column) -> Column:
+        return F.substring(charset, F.pmod(F.xxhash64(key, F.lit(2), r, j), F.length(charset)).cast("int") + 1, 1)
 
-    prefix = F.array_join(F.transform(shape["prefix"], lambda cs, j: pick(cs, F.lit(-1), j, "pfx")), "")
-    reps = shape["lo"] + F.floor(uniform(seed, seq, "reps") * (shape["hi"] - shape["lo"] + 1)).cast("int")
+    prefix = F.array_join(F.transform(shape["prefix"], lambda cs, j: pick(cs, F.lit(-1), j)), "")
+    reps = shape["lo"] + F.pmod(F.xxhash64(key, F.lit(0)), shape["hi"] - shape["lo"] + 1).cast("int")
 
     def unit(r: Column) -> Column:
-        alt_idx = F.floor(uniform(seed, seq, "alt", r) * F.size(shape["alts"])).cast("int")
-        alt = F.get(shape["alts"], alt_idx)
-        return F.array_join(F.transform(alt, lambda cs, j: pick(cs, r, j, "unit")), "")
+        alt = F.get(shape["alts"], F.pmod(F.xxhash64(key, F.lit(1), r), F.size(shape["alts"])).cast("int"))
+        return F.array_join(F.transform(alt, lambda cs, j: pick(cs, r, j)), "")
 
     body = F.array_join(F.transform(F.sequence(F.lit(1), reps), unit), "")
     return F.concat(prefix, F.when(reps > 0, body).otherwise(F.lit("")))

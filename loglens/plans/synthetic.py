@@ -149,11 +149,12 @@ def with_messages(rows: DataFrame) -> DataFrame:
     seed, seq = F.col("rand_init"), F.col("seq")
     rows = gen.with_message_halves(rows, "rand_init", "seq", "min_len", "len_span")
     injected = gen.uniform(seed, seq, "inject") < F.col("frequency")
-    instance = gen.pattern_instance(seed, seq, F.col("shape"))
+    rows = rows.withColumn("_key_pattern", gen.draw_key(seed, seq, "pattern"))
+    instance = gen.pattern_instance(F.col("_key_pattern"), F.col("shape"))
     rows = rows.withColumn("injected", injected).withColumn(
         "message", F.when(F.col("injected"), F.concat("_left", instance, "_right")).otherwise(F.concat("_left", "_right"))
     )
-    return rows.withColumn("plain_message", F.concat("_left", "_right")).drop("_left", "_right")
+    return rows.withColumn("plain_message", F.concat("_left", "_right")).drop("_left", "_right", "_key_pattern")
 
 
 def with_levels(spark: SparkSession, rows: DataFrame, ranges: DataFrame) -> DataFrame:
