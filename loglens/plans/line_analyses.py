@@ -191,13 +191,22 @@ def delivery_duplicate_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pattern_instance_counts(spark: SparkSession, tables_dir: str, pattern: str = INJECTION_PATTERN) -> DataFrame:
-    """Instances of the injection pattern per level: left to right, without overlap, greedy."""
-    recs = parse.once(_well_formed(spark, tables_dir).select("line_id", "level", "message"))
-    inst = recs.select("level", F.regexp_extract_all("message", F.lit(pattern), 0).alias("inst"))
-    inst = inst.select(
-        "level",
-        F.size("inst").alias("n"),
-        F.array_max(F.transform("inst", lambda s: F.length(s))).alias("longest"),
+    """Instances of the injection pattern per level: left to right, without overlap, greedy.
+
+    Instances are measured per line before repeated deliveries are removed, so
+    the de-duplicating exchange carries three small numbers per line, not the
+    message text.
+    """
+    recs = _well_formed(spark, tables_dir).select(
+        "line_id", "level", F.regexp_extract_all("message", F.lit(pattern), 0).alias("inst")
+    )
+    inst = parse.once(
+        recs.select(
+            "line_id",
+            "level",
+            F.size("inst").alias("n"),
+            F.array_max(F.transform("inst", lambda s: F.length(s))).alias("longest"),
+        )
     )
     return inst.groupBy("level").agg(
         F.count("*").alias("n_lines"),

@@ -57,3 +57,21 @@ def test_csv_report_reads_back_as_level_counts(spark, sf_small):
     sinks.write_report(expected, out, "level", "n_lines", ",", order_by=[F.col("level")])
     back = reports.read_report_csv(spark, out, "level", "n_lines")
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_pattern_instances_brute_force(spark, sf_small):
+    import re
+
+    got = {r.level: r for r in line_analyses.pattern_instance_counts(spark, sf_small).collect()}
+    rows = parse.parsed_log_table(tables.read_log_lines(spark, sf_small)).select("level", "message").collect()
+    pattern = re.compile(line_analyses.INJECTION_PATTERN)
+    expected = {}
+    for r in rows:
+        found = [m.group(0) for m in pattern.finditer(r.message)]
+        e = expected.setdefault(r.level, [0, 0, 0, None])
+        e[0] += 1
+        e[1] += 1 if found else 0
+        e[2] += len(found)
+        if found:
+            e[3] = max(e[3] or 0, max(len(x) for x in found))
+    assert {k: [g.n_lines, g.n_lines_matched, g.n_instances, g.max_instance_length] for k, g in got.items()} == expected
