@@ -1,7 +1,9 @@
 """Streaming jobs over a line table split into several arriving files."""
 
+import datetime as dt
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -71,3 +73,34 @@ def test_ingest_resumes_after_stop(spark, sf_tiny):
     bad = spark.read.parquet(quarantine)
     assert bad.count() == bad.select("line_id").distinct().count()
     assert bad.join(result, "line_id").count() == 0
+
+
+def _arrivals(spark, sf_dir, parts=4):
+    """log_lines as files that arrive one after another, in ingest order (one micro-batch each)."""
+    root = tempfile.mkdtemp(prefix="stream-arrivals-")
+    lines = spark.read.parquet(f"{sf_dir}/log_lines.parquet")
+    bounds = lines.select(F.expr("unix_micros(cast(ingest_ts as timestamp)) AS t")).approxQuantile("t", [i / parts for i in range(1, parts)], 0.0)
+    t = F.expr("unix_micros(cast(ingest_ts as timestamp))")
+    edges = [None, *bounds, None]
+    for i in range(parts):
+        cond = F.lit(True)
+        if edges[i] is not None:
+            cond = cond & (t > F.lit(edges[i]))
+        if edges[i + 1] is not None:
+            cond = cond & (t <= F.lit(edges[i + 1]))
+        lines.where(cond).coalesce(1).write.parquet(os.path.join(root, "log_lines.parquet", f"arrival={i}"))
+        time.sleep(1.1)
+    return root
+
+
+def test_windows_over_several_micro_batches(spark, sf_tiny):
+    src = _arrivals(spark, sf_tiny)
+    lines = spark.read.parquet(f"{sf_tiny}/log_lines.parquet")
+    cases = [
+        (jobs.errors_per_second_plan, ["host", "window_start"], dt.timedelta(seconds=2)),
+        (jobs.sliding_error_rate_plan, ["host", "window_start"], dt.timedelta(seconds=70)),
+        (jobs.dedup_plan, ["line_id"], dt.timedelta(seconds=2)),
+    ]
+    for plan, keys, span in cases:
+        got = jobs._append_then_close(spark, src, "multi-batch", plan, keys, span, max_files_per_trigger=1)
+        assert _same(got, plan(lines)), plan.__name__
