@@ -159,10 +159,10 @@ def level_count_plan(lines: DataFrame) -> DataFrame:
     return recs.groupBy("level").agg(F.count("*").alias("n_lines"))
 
 
-def stream_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_level_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     root = fresh_path(spark, "stream-level-counts")
     out = f"{root}/counts"
-    plan = level_count_plan(line_stream(spark, tables_dir))
+    plan = level_count_plan(line_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
     # Complete mode: the whole (small) count table is rewritten on every batch.
     writer = plan.writeStream.outputMode("complete").foreachBatch(lambda df, _id: df.write.mode("overwrite").parquet(out))
     _run(writer, f"{root}/checkpoint")
@@ -284,7 +284,7 @@ def sessions_of(lines: DataFrame, gap_seconds: int = 30) -> DataFrame:
     )
 
 
-def stream_thread_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_thread_sessions(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Land on-time, de-duplicated lines continuously; cut sessions over the landed table.
 
     The stream keeps only the de-duplication state (bounded by the watermark);
@@ -293,7 +293,9 @@ def stream_thread_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = fresh_path(spark, "stream-thread-sessions")
     sink = f"{root}/lines"
-    plan = on_time_lines(line_stream(spark, tables_dir)).select("line_id", "host", "thread", "event_ts")
+    plan = on_time_lines(line_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)).select(
+        "line_id", "host", "thread", "event_ts"
+    )
     _run(plan.writeStream.outputMode("append").format("parquet").option("path", sink), f"{root}/checkpoint")
     if not _exists(spark, sink):
         landed = on_time_lines(tables.read_log_lines(spark, tables_dir)).select("line_id", "host", "thread", "event_ts")
@@ -302,10 +304,10 @@ def stream_thread_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions_of(landed)
 
 
-def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_late_lines(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     root = fresh_path(spark, "stream-late-lines")
     sink = f"{root}/late"
-    plan = late_lines_plan(line_stream(spark, tables_dir))
+    plan = late_lines_plan(line_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
     _run(plan.writeStream.outputMode("append").format("parquet").option("path", sink), f"{root}/checkpoint")
     if not _exists(spark, sink):
         return late_lines_plan(tables.read_log_lines(spark, tables_dir))

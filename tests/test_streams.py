@@ -104,3 +104,14 @@ def test_windows_over_several_micro_batches(spark, sf_tiny):
     for plan, keys, span in cases:
         got = jobs._append_then_close(spark, src, "multi-batch", plan, keys, span, max_files_per_trigger=1)
         assert _same(got, plan(lines)), plan.__name__
+
+
+def test_counts_sessions_and_late_lines_over_several_micro_batches(spark, sf_tiny):
+    src = _arrivals(spark, sf_tiny)
+    lines = spark.read.parquet(f"{sf_tiny}/log_lines.parquet")
+    counts = jobs.stream_level_counts(spark, src, max_files_per_trigger=1)
+    assert _same(counts, reports.level_counts(reports.parse.log_records(lines)))
+    sessions = jobs.stream_thread_sessions(spark, src, max_files_per_trigger=1)
+    assert _same(sessions, jobs.thread_sessions_plan(lines))
+    late = jobs.stream_late_lines(spark, src, max_files_per_trigger=1)
+    assert _same(late, jobs.late_lines_plan(lines))
