@@ -75,3 +75,14 @@ def test_pattern_instances_brute_force(spark, sf_small):
         if found:
             e[3] = max(e[3] or 0, max(len(x) for x in found))
     assert {k: [g.n_lines, g.n_lines_matched, g.n_instances, g.max_instance_length] for k, g in got.items()} == expected
+
+
+def test_report_lines_are_parsed_or_counted_as_skipped(spark, sf_small):
+    from loglens.plans import report_sorting
+
+    stored = tables.read_table(spark, sf_small, "report_lines")
+    parsed = report_sorting.scan_report_rows(stored).count()
+    skipped = report_sorting.skipped_per_report(stored).agg(F.sum("n_skipped")).first()[0] or 0
+    assert parsed + skipped == stored.select("report_id", "line_no").distinct().count()
+    reasons = {r.skip for r in report_sorting.skipped_per_report(stored).select("skip").distinct().collect()}
+    assert reasons <= {"blank", "no_separator", "bad_count"}
