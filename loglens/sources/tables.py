@@ -148,11 +148,8 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def scan_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered source line once, byte for byte.
 
-    Repeated deliveries of a ``line_id`` are identical copies, so one of them is
-    kept; the value is returned exactly as stored.
+    Repeated deliveries of a ``line_id`` are identical copies, so removing
+    repeated rows keeps exactly one per line (a hash aggregate with map-side
+    combining); the value is returned exactly as stored.
     """
-    return (
-        read_log_lines(spark, tables_dir)
-        .select("line_id", "file_name", "line_no", "value")
-        .dropDuplicates(["line_id"])
-    )
+    return read_log_lines(spark, tables_dir).select("line_id", "file_name", "line_no", "value").distinct()
