@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.session import reliable_checkpoint
+from loglens.llm.running_totals import kept
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
         hung = edges.join(lowest, "u")
         edges = hung.select("u", F.col("m").alias("v")).unionByName(hung.filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))).distinct()
-        edges = reliable_checkpoint(edges)
+        edges = kept(edges)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if now == before:
             break

@@ -28,13 +28,11 @@ from pyspark.sql import functions as F
 
 from loglens.llm import text_arrays as ta
 from loglens.llm.components import connected_components
-from loglens.session import reliable_checkpoint
+from loglens.llm.running_totals import broadcast_small, kept
 
 BANDS, BAND_ROWS = 40, 5
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 512
-# Documents whose ids may be sent to every executor (8 bytes each); beyond it Spark joins by shuffle.
-BROADCAST_IDS = 4_000_000
 # What a task compares at a time: sketches of a bucket, shingles of a family.
 BLOCK_NODES, BLOCK_SHINGLES = 20_000, 4_000_000
 _FACTORS = np.random.default_rng(9).integers(0, 1 << 31, SAMPLES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -51,19 +49,19 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 2, similari
     """
     texts = documents.select("doc_id", "text")
     percent = round(similarity * 100)
-    signed = reliable_checkpoint(texts.mapInArrow(_signer(shingle_words), "doc_id long, n long, f1 long, f2 long, sketch array<long>, bands array<long>"))
+    signed = kept(texts.mapInArrow(_signer(shingle_words), "doc_id long, n long, f1 long, f2 long, sketch array<long>, bands array<long>"))
     # Equal sets: one representative; the count per set is summed before the shuffle, so large groups of copies are cheap.
     full = signed.filter("n > 0 AND doc_id IS NOT NULL")
     sets = full.groupBy("n", "f1", "f2").agg(F.min("doc_id").alias("node"))
     nodes = full.withColumnRenamed("doc_id", "node").join(sets.select("node").distinct(), "node").dropDuplicates(["node"])
-    nodes = reliable_checkpoint(nodes.select("node", "n", "sketch", "bands"))
+    nodes = kept(nodes.select("node", "n", "sketch", "bands"))
 
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
-    members = reliable_checkpoint(members.join(shared, "bucket"))
+    members = kept(members.join(shared, "bucket"))
 
     tried = _alike(members.select(F.col("first").alias("a"), F.col("node").alias("b")), nodes, percent)
-    links = reliable_checkpoint(_confirmed(tried, texts, shingle_words, percent))
+    links = kept(_confirmed(tried, texts, shingle_words, percent))
     components = connected_components(links)
     # What is left: buckets whose members are still in different components.
     placed = members.select("bucket", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -135,7 +133,7 @@ def _alike(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     sizes = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
     differing = sum(F.bit_count(F.col("sa")[k].bitwiseXOR(F.col("sb")[k])) for k in range(SKETCH_BITS // 64))
     pairs = pairs.filter("a < b").distinct()
-    return reliable_checkpoint(pairs.join(b, "b").join(a, "a").filter(sizes & (differing <= _most_differing(percent))).select("a", "b"))
+    return kept(pairs.join(b, "b").join(a, "a").filter(sizes & (differing <= _most_differing(percent))).select("a", "b"))
 
 
 def _sets_of(ids: DataFrame, texts: DataFrame, size: int) -> DataFrame:
@@ -148,8 +146,7 @@ def _sets_of(ids: DataFrame, texts: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column(0), sets.cast(pa.binary())], ["node", "shingles"])
 
     ids = ids.select(F.col("node").alias("doc_id")).distinct()
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    return texts.join(ids, "doc_id", "left_semi").mapInArrow(gather, "node long, shingles binary").dropDuplicates(["node"])
+    return texts.join(broadcast_small(ids), "doc_id", "left_semi").mapInArrow(gather, "node long, shingles binary").dropDuplicates(["node"])
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -209,13 +206,13 @@ def _links_across(placed: DataFrame, nodes: DataFrame, texts: DataFrame, size: i
 
     sketched = placed.join(nodes.select("node", "n", "sketch"), "node")
     blocks = _in_block_pairs(sketched, "bucket", F.count("*"), BLOCK_NODES)
-    near = reliable_checkpoint(blocks.select("part", "node", "component", "n", "sketch").mapInArrow(screen, "node long, component long, root long").distinct())
+    near = kept(blocks.select("part", "node", "component", "n", "sketch").mapInArrow(screen, "node long, component long, root long").distinct())
     families = connected_components(near.select(F.col("component").alias("a"), F.col("root").alias("b")))
     families = families.select(F.col("node").alias("component"), F.col("component").alias("family"))
     inside = near.select("node", "component").distinct().join(families, "component")
     whole = inside.join(_sets_of(inside, texts, size), "node").withColumn("n", (F.length("shingles") / 8).cast("long"))
     blocks = _in_block_pairs(whole, "family", F.sum("n"), BLOCK_SHINGLES)
-    return reliable_checkpoint(blocks.select("part", "node", "component", "n", "shingles").mapInArrow(compare, "a long, b long").distinct())
+    return kept(blocks.select("part", "node", "component", "n", "shingles").mapInArrow(compare, "a long, b long").distinct())
 
 
 def _in_block_pairs(rows: DataFrame, group: str, weight: Column, limit: int) -> DataFrame:
