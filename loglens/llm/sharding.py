@@ -2,9 +2,10 @@
 
 Balanced label propagation: a document's label is its shard, and its neighbours are the documents
 of equal text.  In each round linked documents propose to move to the shard where most of their
-neighbours' bytes are; each shard accepts proposals up to its free capacity.  At last small
-documents, unlinked ones first, level the remaining differences.  A group of copies that is large
-against a shard is cut into pieces that fit.
+neighbours' bytes are; each shard accepts the share of them that its free capacity allows.  At last
+small documents, unlinked ones first, level the remaining differences.  A group of copies that is
+large against a shard is cut into pieces that fit.  Who moves is drawn by hashes, so a round needs no
+order among documents and reruns agree.
 """
 
 from __future__ import annotations
@@ -45,16 +46,18 @@ def balanced_shards(documents: DataFrame, shards: int = 40, rounds: int = 3, sla
     linked = kept(rows.filter("pieces IS NOT NULL").withColumn("unit", F.xxhash64("same", F.pmod(F.xxhash64("doc_id"), "pieces"))).drop("pieces", "same"))
     single = kept(rows.filter("pieces IS NULL").withColumn("unit", F.lit(None).cast("long")).drop("pieces", "same"))
     single_load = _loads(single)
-    for _ in range(rounds):
-        linked = kept(_moved(linked, single_load, shards, fair * (1 + slack)))
+    for turn in range(rounds):
+        linked = kept(_moved(linked, single_load, shards, fair * (1 + slack), turn))
     rows = single.unionByName(linked)
     # Large steps first, then small documents; linked ones only where the others don't suffice.
     alone, typical = F.col("unit").isNull(), total / count
-    for movable in (alone & (F.col("size") <= fair / 8), *[alone & (F.col("size") <= typical)] * 2, F.col("size") <= fair / 8, *[F.col("size") <= typical] * 2):
-        load = _loads(rows)
-        if max(abs(load.get(s, 0) - fair) for s in range(shards)) <= typical:
+    for turn, movable in enumerate([alone & (F.col("size") <= fair / 8), *[alone & (F.col("size") <= typical)] * 5, *[F.col("size") <= typical] * 3]):
+        load = rows.groupBy("shard").agg(F.sum("size").alias("bytes"), F.sum(F.when(movable, F.col("size"))).alias("movable")).collect()
+        surplus = {r["shard"]: r["bytes"] - fair for r in load}
+        if max(abs(surplus.get(s, -fair)) for s in range(shards)) <= typical:
             break
-        rows = kept(_levelled(rows, movable, load, shards, fair))
+        leaves = [min(1.0, max(0.0, surplus.get(s, 0.0)) / max(1, {r["shard"]: r["movable"] or 0 for r in load}.get(s, 0))) for s in range(shards)]
+        rows = kept(rows.withColumn("shard", F.when(movable & (uniform("order", F.lit(turn)) < _by_shard(leaves, "shard")), _filling(surplus, shards, fair, turn)).otherwise(F.col("shard"))))
     return _numbered(rows)
 
 
@@ -72,37 +75,28 @@ def _by_shard(values: list[float], shard: str) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])[F.col(shard)]
 
 
-def _moved(linked: DataFrame, other_load: dict[int, int], shards: int, capacity: float) -> DataFrame:
+def _moved(linked: DataFrame, other_load: dict[int, int], shards: int, capacity: float, turn: int) -> DataFrame:
     """One round: moves towards the neighbours' shard, as far as its capacity goes."""
     cells = linked.groupBy("unit", "shard").agg(F.sum("size").alias("bytes"))
     homes = cells.groupBy("unit").agg(F.max_by("shard", F.struct("bytes", F.xxhash64("unit", "shard"))).alias("home"))
-    rows = linked.join(homes, "unit").withColumn("moves", F.col("home") != F.col("shard"))
-    flows = rows.groupBy("shard").agg(F.sum("size").alias("bytes"), F.sum(F.when(F.col("moves"), F.col("size")).otherwise(0)).alias("leaving")).collect()
-    room = [capacity - other_load.get(s, 0) for s in range(shards)]
-    for r in flows:
-        room[r["shard"]] -= r["bytes"] - r["leaving"]
-    asking = rows.filter("moves").withColumn("queue", uniform("unit"))
-    asking = with_running_total(asking, "home", "queue", F.col("size"), "before")
-    accepted = F.col("before") + F.col("size") <= _by_shard(room, "home")
-    asking = asking.withColumn("shard", F.when(accepted, F.col("home")).otherwise(F.col("shard")))
-    return rows.filter("NOT moves").select(linked.columns).unionByName(asking.select(linked.columns))
-
-
-def _levelled(rows: DataFrame, movable: Column, load: dict[int, int], shards: int, fair: float) -> DataFrame:
-    """Movable rows of shards above the fair size fill up those below it."""
-    surplus = [load.get(s, 0) - fair for s in range(shards)]
-    ends, end = [], 0.0
-    for s in range(shards):
-        end += max(0.0, -surplus[s])
-        ends.append(end)
-    candidates = with_running_total(rows.filter(movable & (_by_shard(surplus, "shard") > 0)), "shard", "order", F.col("size"), "before")
-    leaves = F.col("before") + F.col("size") / 2 <= _by_shard(surplus, "shard")
-    candidates = candidates.withColumn("leaves", leaves)
-    leaving = with_running_total(candidates.filter("leaves").withColumn("all", F.lit(0)), "all", "order", F.col("size"), "place")
-    target = F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda e: e <= F.col("place")))
-    leaving = leaving.withColumn("shard", F.when(target < shards, target).otherwise(F.col("shard")).cast("int"))
-    stay = rows.filter(~(movable & (_by_shard(surplus, "shard") > 0)))
-    return stay.unionByName(candidates.filter("NOT leaves").select(rows.columns)).unionByName(leaving.select(rows.columns))
+    rows = linked.join(homes, "unit")
+    asked, room = [0] * shards, [capacity - other_load.get(s, 0) for s in range(shards)]
+    # At most one row for each pair of shards comes to the driver.
+    for r in rows.groupBy("shard", "home").agg(F.sum("size").alias("bytes")).collect():
+        if r["shard"] == r["home"]:
+            room[r["home"]] -= r["bytes"]
+        else:
+            asked[r["home"]] += r["bytes"]
+    accepted = uniform("unit", F.lit(turn)) < _by_shard([max(0.0, r) / max(1, a) for r, a in zip(room, asked)], "home")
+    return rows.withColumn("shard", F.when(accepted, F.col("home")).otherwise(F.col("shard"))).select(linked.columns)
+
+
+def _filling(surplus: dict[int, float], shards: int, fair: float, turn: int) -> Column:
+    """A shard below the fair size, drawn in proportion to what it lacks."""
+    lacking = [max(0.0, -surplus.get(s, -fair)) for s in range(shards)]
+    ends = [sum(lacking[: s + 1]) / sum(lacking) for s in range(shards)]
+    draw = uniform("order", F.lit(-1 - turn))
+    return F.least(F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda e: e <= draw)), F.lit(max(s for s in range(shards) if lacking[s])))
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
