@@ -46,6 +46,9 @@ def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     codes = _letters()[points]
     keep = codes > 0
     keep[1:] |= codes[:-1] > 0
+    # What ends one text is no mark before the next.
+    first = bounds[:-1][bounds[:-1] < len(codes)]
+    keep[first] = codes[first] > 0
     codes, bounds = codes[keep], np.concatenate([[0], np.cumsum(keep)])[bounds]
     packed = codes.copy()
     for back in range(1, ORDER):

@@ -50,7 +50,7 @@ class NoveltyMeter:
         import zstandard
 
         primer = zstandard.ZstdCompressionDict(identifiers.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self._compressor = zstandard.ZstdCompressor(level=3, dict_data=primer, write_content_size=False)
+        self._compressor = zstandard.ZstdCompressor(level=9, dict_data=primer, write_content_size=False)
 
     def share(self, text: str, start: int, end: int) -> float:
         """Added bytes per character of ``text[start:end]``."""
