@@ -200,21 +200,15 @@ SHAPE_TYPE = T.StructType(
 
 
 
-# Settings tables are small; more distinct patterns than this is a misuse.
-MAX_DISTINCT_PATTERNS = 10_000
-
-
 def with_pattern_shapes(spark, runs: DataFrame, pattern_col: str = "pattern") -> DataFrame:
     """Add a ``shape`` column (null for unsupported patterns) to a settings table.
 
     The distinct pattern texts of the settings are parsed once on the driver
-    (a bounded, checked number of short strings) and joined back as a
-    broadcast lookup, so no Python runs inside tasks.
+    (short strings that someone wrote as settings) and joined back as a lookup,
+    so no Python runs inside tasks.
     """
     distinct = runs.select(pattern_col).where(F.col(pattern_col).isNotNull()).distinct()
-    texts = [r[0] for r in distinct.limit(MAX_DISTINCT_PATTERNS + 1).collect()]
-    if len(texts) > MAX_DISTINCT_PATTERNS:
-        raise ValueError(f"more than {MAX_DISTINCT_PATTERNS} distinct generator patterns")
+    texts = [r[0] for r in distinct.collect()]
     schema = T.StructType([T.StructField("_pattern", T.StringType()), T.StructField("shape", SHAPE_TYPE)])
     lookup = spark.createDataFrame([(t, pattern_shape(t)) for t in texts], schema)
-    return runs.join(F.broadcast(lookup), F.col(pattern_col) == F.col("_pattern"), "left").drop("_pattern")
+    return runs.join(lookup, F.col(pattern_col) == F.col("_pattern"), "left").drop("_pattern")

@@ -51,6 +51,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return reliable_checkpoint(df)
 
 
+def _join_carry(local: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds each bucket's carried value; a null key (an unknown host) is a key like any other."""
+    names = [*keys, "_bucket"]
+    carry = carry.select(*[F.col(c).alias(f"_of_{c}") for c in names], "_carry")
+    on = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in names]
+    return local.join(carry, on, "left").drop(*[f"_of_{c}" for c in names])
+
+
 def running_max_before(df: DataFrame, keys: list[str], bucket: Column, order: list[str], value: str, out: str) -> DataFrame:
     """``out`` = max of ``value`` over the rows of the same keys strictly before this one.
 
@@ -62,7 +70,7 @@ def running_max_before(df: DataFrame, keys: list[str], bucket: Column, order: li
     # Derived from the windowed rows, so it reuses their exchange: the input is read once.
     summary = local.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bmax"))
     carry = _carry(summary, keys, "_bucket", "_bmax", "max")
-    joined = local.join(carry, [*keys, "_bucket"], "left")
+    joined = _join_carry(local, carry, keys)
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_bucket", "_local", "_carry")
 
 
@@ -77,7 +85,7 @@ def last_value_through(df: DataFrame, keys: list[str], bucket: Column, order: li
     summary = local.groupBy(*keys, "_bucket").agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), ordered)).alias("_blast"))
     w2 = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.withColumn("_carry", F.last("_blast", ignorenulls=True).over(w2)).select(*keys, "_bucket", "_carry")
-    joined = local.join(carry, [*keys, "_bucket"], "left")
+    joined = _join_carry(local, carry, keys)
     return joined.withColumn(out, F.coalesce("_local", "_carry")).drop("_bucket", "_v", "_local", "_carry")
 
 

@@ -11,6 +11,7 @@ evaluates only its own pattern.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,29 +22,22 @@ from loglens.operators import parse
 from loglens.sources import tables
 
 NANOS_PER_MINUTE = 60 * 1_000_000_000
-# Request tables are parameters; more distinct patterns than this is a misuse.
-MAX_PATTERNS = 1_000
-# Broadcast the expanded request table only up to this many rows.
-MAX_BROADCAST_ROWS = 2_000_000
 
 
 def usable_patterns(spark: SparkSession, requests: DataFrame) -> list[str]:
-    """Distinct request patterns that compile as Java regular expressions (bounded, checked)."""
-    texts = [r[0] for r in requests.select("pattern").distinct().limit(MAX_PATTERNS + 1).collect()]
-    if len(texts) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} distinct request patterns")
-    texts = sorted(t for t in texts if t is not None)
+    """Distinct request patterns that are valid regular expressions."""
+    texts = sorted(r[0] for r in requests.select("pattern").distinct().collect() if r[0] is not None)
+    return [t for t in texts if _compiles(spark, t)]
 
-    def compiles(ps: list[str]) -> bool:
-        try:
-            spark.range(1).select(*[F.lit("").rlike(p) for p in ps]).collect()
-            return True
-        except Exception:
-            return False
 
-    if not texts or compiles(texts):
-        return texts
-    return [p for p in texts if compiles([p])]
+def _compiles(spark: SparkSession, pattern: str) -> bool:
+    try:
+        spark._jvm.java.util.regex.Pattern.compile(pattern)
+    except Py4JJavaError as error:
+        if "PatternSyntaxException" not in str(error.java_exception.getClass()):
+            raise
+        return False
+    return True
 
 
 def _pattern_index(requests: DataFrame, patterns: list[str]) -> DataFrame:
@@ -81,8 +75,6 @@ def qualifying_lines(spark: SparkSession, lines: DataFrame, requests: DataFrame)
             "minute"
         ),
     )
-    n_rows = reqs.count()
-    side = F.broadcast(reqs) if n_rows <= MAX_BROADCAST_ROWS else reqs
     recs = parse.log_records(lines).where((F.col("n_tokens") >= 6) & F.col("time_ns").isNotNull())
     recs = recs.select(
         "line_id", "host", "event_date", "time_ns", "time_text", "level", "message_token",
@@ -96,7 +88,7 @@ def qualifying_lines(spark: SparkSession, lines: DataFrame, requests: DataFrame)
         & (F.col("req_date").isNull() | F.coalesce(F.col("event_date") == F.col("req_date"), F.lit(False)))
         & matches_indexed(F.col("message_token"), F.col("pattern_idx"), patterns)
     )
-    joined = recs.join(side, "minute").where(cond)
+    joined = recs.join(reqs, "minute").where(cond)
     return parse.once(joined.select("request_id", "line_id", "level", "time_text"))
 
 

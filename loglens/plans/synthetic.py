@@ -160,15 +160,12 @@ def with_messages(rows: DataFrame) -> DataFrame:
 def with_levels(spark: SparkSession, rows: DataFrame, ranges: DataFrame) -> DataFrame:
     """Level of the first range (ascending lo) holding a uniform draw; INFO in gaps.
 
-    Range lists are one small row per run; they are broadcast when their row
-    count is within the broadcast bound and joined by hash otherwise.
+    Range lists are one small row per run; Spark chooses the join by their size.
     """
     lists = normalized_ranges(ranges).groupBy("run_id").agg(
         F.array_sort(F.collect_list(F.struct("lo", "hi", "level"))).alias("_ranges")
     )
-    n_lists = lists.count()
-    side = F.broadcast(lists) if n_lists <= 100_000 else lists
-    joined = rows.join(side, "run_id")
+    joined = rows.join(lists, "run_id")
     u = gen.uniform(F.col("rand_init"), F.col("seq"), "level")
     hit = F.filter("_ranges", lambda r: (r["lo"] <= u) & (u <= r["hi"]))
     return joined.withColumn("level", F.coalesce(F.get(hit, 0)["level"], F.lit("INFO"))).drop("_ranges")

@@ -39,11 +39,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Outputs of jobs that must write somewhere (reports, archives, stream
     checkpoints) go below it.  Only when the session names none, as in local
-    tests, a fresh local folder is created and registered.
+    tests, a fresh local folder is created and registered; on a cluster, whose
+    machines don't share local folders, that is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="loglens-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

@@ -4,23 +4,21 @@ The source is a folder of arriving ``log_lines`` Parquet files, read with the
 declared schema.  Every job keeps its progress in a checkpoint folder, so a
 stopped job resumes from the last committed input without loss or repeats.
 
-Repeated deliveries of a line are identical copies, including ``ingest_ts``,
-and lines arrive in ``ingest_ts`` order.  De-duplication therefore runs with a
-watermark: a copy either meets the kept state of its line or is older than the
-watermark and dropped, so the state stays bounded by the watermark delay.
-
-Event time is the file's date plus the line's time of day.  A line is late
-when it arrives more than ten minutes after its event time; late lines are
-diverted, and since event times never run ahead of arrival, a ten-minute
-event-time watermark never drops a line that is not late.  Windowed results
-are written in append mode (each window once, when final); when a bounded input
-ends, windows still open are closed by computing them from the same plan.
+Repeated deliveries of a line are identical copies and may arrive at any time, and so may lines of
+any event time.  No watermark decides what counts: each micro-batch is parsed and its narrow rows are
+appended to a landing table, marked with the batch.  Results are taken from that table with one row
+per ``line_id``, so they don't depend on how the input was cut into batches, and a batch that is
+repeated after a failure changes nothing.  With a ``work_dir``, a later run goes on where the last
+one stopped.
+
+Event time is the file's date plus the line's time of day.  A line is late when it arrives more than
+ten minutes after its event time; late lines are diverted.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +28,7 @@ from loglens.operators import parse, scans
 from loglens.session import fresh_path
 from loglens.sources import tables
 
-LATENESS = "10 minutes"
 LATENESS_MICROS = 10 * 60 * 1_000_000
-# How long copies of a line may trail the first delivery in arrival time.
-DELIVERY_HORIZON = "1 hour"
 
 
 def line_stream(spark: SparkSession, tables_dir: str, name: str = "log_lines", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,7 +53,7 @@ def _delay_micros() -> Column:
 
 
 def _zoned(col: str) -> Column:
-    """Watermarks and windows need a zoned timestamp; with the session zone at UTC this is exact."""
+    """Windows need a zoned timestamp; with the session zone at UTC this is exact."""
     return F.col(col).cast("timestamp")
 
 
@@ -66,21 +61,34 @@ def _zoneless(c: Column) -> Column:
     return c.cast("timestamp_ntz")
 
 
-def timed_lines(lines: DataFrame) -> DataFrame:
-    """Well-formed lines with an event time, one per line_id, with a lateness flag."""
+def timed_rows(lines: DataFrame) -> DataFrame:
+    """Well-formed deliveries with an event time, with a lateness flag."""
     recs = parse.log_records(lines).where(F.col("well_formed") & F.col("event_ts").isNotNull())
-    recs = recs.withColumn("late", _delay_micros() > LATENESS_MICROS).withColumn("_event", _zoned("event_ts"))
-    recs = recs.withWatermark("_event", LATENESS)
-    return _once(recs)
+    late = _delay_micros() > LATENESS_MICROS
+    return recs.select("line_id", "host", "thread", "level", "event_ts", "ingest_ts", late.alias("late"))
+
+
+def timed_lines(lines: DataFrame) -> DataFrame:
+    return timed_rows(lines).dropDuplicates(["line_id"])
+
 
+def land(
+    spark: SparkSession, tables_dir: str, label: str, rows: Callable[[DataFrame], DataFrame],
+    max_files_per_trigger: int | None = None, work_dir: str | None = None,
+) -> DataFrame:
+    """Runs the stream to the end of the available input; returns ``rows`` of all micro-batches so far.
 
-def _once(df: DataFrame) -> DataFrame:
-    """One row per line_id: bounded by the watermark on a stream, a plain distinct on a table."""
-    return df.dropDuplicatesWithinWatermark(["line_id"]) if df.isStreaming else df.dropDuplicates(["line_id"])
+    ``work_dir`` holds the landing table and the checkpoint (default: a new shared folder).  The
+    column ``batch`` tells rows that a repeated batch has written twice from repeated deliveries.
+    """
+    root = work_dir or fresh_path(spark, label)
 
+    def store(batch: DataFrame, number: int) -> None:
+        rows(batch).withColumn("batch", F.lit(number).cast("long")).write.mode("append").parquet(f"{root}/landed")
 
-def on_time_lines(lines: DataFrame) -> DataFrame:
-    return timed_lines(lines).where(~F.col("late"))
+    _run(line_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger).writeStream.foreachBatch(store), f"{root}/checkpoint")
+    schema = rows(spark.createDataFrame([], tables.LOG_LINES)).withColumn("batch", F.lit(0).cast("long")).schema
+    return spark.read.schema(schema).parquet(f"{root}/landed") if _exists(spark, f"{root}/landed") else spark.createDataFrame([], schema)
 
 
 # --- ingestion ----------------------------------------------------------------------
@@ -91,7 +99,8 @@ def _append_new(batch: DataFrame, target: str, key: str, partition: str | None)
     spark = batch.sparkSession
     rows = batch
     if os.path.exists(target) or _exists(spark, target):
-        stored = spark.read.parquet(target)
+        # A batch without rows leaves no file to take a schema from.
+        stored = spark.read.schema(rows.schema).parquet(target)
         if partition:
             # The dates of one batch: a handful of values.
             values = [r[0] for r in batch.select(partition).distinct().collect()]
@@ -130,7 +139,7 @@ def ingest_lines(spark: SparkSession, source: DataFrame, parsed_path: str, quara
     _run(writer, checkpoint)
     if not _exists(spark, parsed_path):
         return spark.createDataFrame([], parse_schema(spark))
-    return spark.read.parquet(parsed_path).select(*parse.PARSED_COLUMNS)
+    return spark.read.schema(parse_schema(spark)).parquet(parsed_path).select(*parse.PARSED_COLUMNS)
 
 
 def parse_schema(spark: SparkSession):
@@ -150,126 +159,43 @@ def stream_ingest_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_lines(spark, source, f"{root}/parsed", f"{root}/quarantine", f"{root}/checkpoint")
 
 
-# --- running counts ---------------------------------------------------------------------
-
+# --- results over landed rows ------------------------------------------------------------
 
-def level_count_plan(lines: DataFrame) -> DataFrame:
-    once = _once(lines.withColumn("_arrival", _zoned("ingest_ts")).withWatermark("_arrival", DELIVERY_HORIZON))
-    recs = parse.log_records(once).where(F.col("n_tokens") >= 3)
-    return recs.groupBy("level").agg(F.count("*").alias("n_lines"))
 
+def _levels(lines: DataFrame) -> DataFrame:
+    return parse.log_records(lines).where(F.col("n_tokens") >= 3).select("line_id", "level")
 
-def stream_level_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    root = fresh_path(spark, "stream-level-counts")
-    out = f"{root}/counts"
-    plan = level_count_plan(line_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
-    # Complete mode: the whole (small) count table is rewritten on every batch.
-    writer = plan.writeStream.outputMode("complete").foreachBatch(lambda df, _id: df.write.mode("overwrite").parquet(out))
-    _run(writer, f"{root}/checkpoint")
-    return spark.read.parquet(out)
 
+def stream_level_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None) -> DataFrame:
+    landed = land(spark, tables_dir, "stream-level-counts", _levels, max_files_per_trigger, work_dir)
+    return landed.dropDuplicates(["line_id"]).groupBy("level").agg(F.count("*").alias("n_lines"))
 
-# --- windows --------------------------------------------------------------------------
 
+def _landed_times(spark: SparkSession, tables_dir: str, label: str, max_files_per_trigger: int | None, work_dir: str | None) -> DataFrame:
+    return land(spark, tables_dir, label, timed_rows, max_files_per_trigger, work_dir).dropDuplicates(["line_id"])
 
-def _after(df: DataFrame, col: str, since) -> DataFrame:
-    """Rows whose event time is after ``since`` (all rows when ``since`` is None)."""
-    return df if since is None else df.where(F.col(col) > F.lit(since).cast("timestamp"))
 
-
-def errors_per_second_plan(lines: DataFrame, since=None) -> DataFrame:
-    errs = _after(on_time_lines(lines), "_event", since).where(flt.is_error(F.col("level")))
-    out = errs.groupBy("host", F.window("_event", "1 second")).agg(F.count("*").alias("n_errors"))
-    out = _after(out, "window.start", since)
+def errors_per_second(timed: DataFrame) -> DataFrame:
+    """Error lines per host and second over one row per line; late ones are left out."""
+    errs = timed.where(~F.col("late") & flt.is_error(F.col("level")))
+    out = errs.groupBy("host", F.window(_zoned("event_ts"), "1 second")).agg(F.count("*").alias("n_errors"))
     return out.select("host", _zoneless(F.col("window.start")).alias("window_start"), "n_errors")
 
 
-def sliding_error_rate_plan(lines: DataFrame, since=None) -> DataFrame:
-    recs = _after(on_time_lines(lines), "_event", since).withColumn("_err", flt.is_error(F.col("level")).cast("long"))
-    out = recs.groupBy("host", F.window("_event", "1 minute", "10 seconds")).agg(
+def sliding_error_rate(timed: DataFrame) -> DataFrame:
+    """Lines and errors per host and sliding minute over one row per line; late ones are left out."""
+    recs = timed.where(~F.col("late")).withColumn("_err", flt.is_error(F.col("level")).cast("long"))
+    out = recs.groupBy("host", F.window(_zoned("event_ts"), "1 minute", "10 seconds")).agg(
         F.count("*").alias("n_lines"), F.sum("_err").alias("n_errors")
     )
-    out = _after(out, "window.start", since)
-    return out.select(
-        "host",
-        _zoneless(F.col("window.start")).alias("window_start"),
-        "n_lines",
-        "n_errors",
-        (F.col("n_errors") / F.col("n_lines")).alias("error_rate"),
-    )
-
-
-def thread_sessions_plan(lines: DataFrame) -> DataFrame:
-    recs = on_time_lines(lines)
-    out = recs.groupBy("host", "thread", F.session_window("_event", "30 seconds")).agg(F.count("*").alias("n_lines"))
-    return out.select(
-        "host",
-        "thread",
-        _zoneless(F.col("session_window.start")).alias("session_start"),
-        _zoneless(F.col("session_window.end")).alias("session_end"),
-        "n_lines",
-    )
-
-
-def late_lines_plan(lines: DataFrame) -> DataFrame:
-    late = timed_lines(lines).where(F.col("late"))
-    return late.select("line_id", "host", "event_ts", "ingest_ts", F.floor(_delay_micros() / 1000).cast("long").alias("delay_ms"))
-
-
-def dedup_plan(lines: DataFrame, since=None) -> DataFrame:
-    """Each line_id once with its delivery count; copies share ingest_ts, the watermarked key."""
-    keyed = _after(lines.withColumn("_arrival", _zoned("ingest_ts")), "_arrival", since)
-    keyed = keyed.withWatermark("_arrival", DELIVERY_HORIZON)
-    out = keyed.groupBy("line_id", "_arrival").agg(
-        F.min("ingest_ts").alias("first_ingest_ts"), F.first("value").alias("value"), F.count("*").alias("n_deliveries")
-    )
-    return out.select("line_id", "first_ingest_ts", "value", "n_deliveries")
+    rate = F.col("n_errors") / F.col("n_lines")
+    return out.select("host", _zoneless(F.col("window.start")).alias("window_start"), "n_lines", "n_errors", rate.alias("error_rate"))
 
 
-def _final_watermark(query) -> dt.datetime | None:
-    progress = query.lastProgress or {}
-    text = (progress.get("eventTime") or {}).get("watermark")
-    if not text:
-        return None
-    return dt.datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(dt.timezone.utc).replace(tzinfo=None)
-
-
-def _append_then_close(
-    spark: SparkSession, tables_dir: str, label: str, plan, keys: list[str], span: dt.timedelta,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Run ``plan`` in append mode to a Parquet sink, then close the windows still open.
-
-    Rows in the sink are final.  At the end of a bounded input, groups the
-    watermark has not closed yet (those starting less than ``span`` before it)
-    are taken from the same plan run as a batch over the tail of the input.
-    """
-    root = fresh_path(spark, label)
-    sink = f"{root}/out"
-    stream_plan = plan(line_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
-    query = _run(stream_plan.writeStream.outputMode("append").format("parquet").option("path", sink), f"{root}/checkpoint")
-    watermark = _final_watermark(query)
-    since = None if watermark is None or watermark.year < 1971 else watermark - span
-    final = plan(tables.read_log_lines(spark, tables_dir), since)
-    if not _exists(spark, sink):
-        return final
-    emitted = spark.read.schema(final.schema).parquet(sink)
-    done = emitted.select(*[F.col(k).alias(f"_done_{k}") for k in keys])
-    # Null-safe: a window of an unknown host is a key like any other.
-    cond = [final[k].eqNullSafe(done[f"_done_{k}"]) for k in keys]
-    return emitted.unionByName(final.join(done, cond, "left_anti"))
-
-
-def stream_errors_per_second_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _append_then_close(
-        spark, tables_dir, "stream-errors-per-second", errors_per_second_plan, ["host", "window_start"], dt.timedelta(seconds=2)
-    )
-
-
-def stream_sliding_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _append_then_close(
-        spark, tables_dir, "stream-sliding-error-rate", sliding_error_rate_plan, ["host", "window_start"], dt.timedelta(seconds=70)
-    )
+def late_lines(timed: DataFrame) -> DataFrame:
+    """Late lines with their delay."""
+    delay = F.floor(_delay_micros() / 1000).cast("long")
+    return timed.where("late").select("line_id", "host", "event_ts", "ingest_ts", delay.alias("delay_ms"))
 
 
 def sessions_of(lines: DataFrame, gap_seconds: int = 30) -> DataFrame:
@@ -284,35 +210,27 @@ def sessions_of(lines: DataFrame, gap_seconds: int = 30) -> DataFrame:
     )
 
 
-def stream_thread_sessions(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Land on-time, de-duplicated lines continuously; cut sessions over the landed table.
+def stream_errors_per_second_window(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None) -> DataFrame:
+    return errors_per_second(_landed_times(spark, tables_dir, "stream-errors-per-second", max_files_per_trigger, work_dir))
 
-    The stream keeps only the de-duplication state (bounded by the watermark);
-    sessions are cut by a bucketed scan, so a busy thread such as ``main`` on a
-    busy host is spread over many tasks.
-    """
-    root = fresh_path(spark, "stream-thread-sessions")
-    sink = f"{root}/lines"
-    plan = on_time_lines(line_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)).select(
-        "line_id", "host", "thread", "event_ts"
-    )
-    _run(plan.writeStream.outputMode("append").format("parquet").option("path", sink), f"{root}/checkpoint")
-    if not _exists(spark, sink):
-        landed = on_time_lines(tables.read_log_lines(spark, tables_dir)).select("line_id", "host", "thread", "event_ts")
-    else:
-        landed = spark.read.parquet(sink)
-    return sessions_of(landed)
-
-
-def stream_late_lines(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    root = fresh_path(spark, "stream-late-lines")
-    sink = f"{root}/late"
-    plan = late_lines_plan(line_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger))
-    _run(plan.writeStream.outputMode("append").format("parquet").option("path", sink), f"{root}/checkpoint")
-    if not _exists(spark, sink):
-        return late_lines_plan(tables.read_log_lines(spark, tables_dir))
-    return spark.read.parquet(sink)
-
-
-def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _append_then_close(spark, tables_dir, "stream-dedup-lines", dedup_plan, ["line_id"], dt.timedelta(seconds=2))
+
+def stream_sliding_error_rate(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None) -> DataFrame:
+    return sliding_error_rate(_landed_times(spark, tables_dir, "stream-sliding-error-rate", max_files_per_trigger, work_dir))
+
+
+def stream_thread_sessions(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None) -> DataFrame:
+    return sessions_of(_landed_times(spark, tables_dir, "stream-thread-sessions", max_files_per_trigger, work_dir).where(~F.col("late")))
+
+
+def stream_late_lines(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None) -> DataFrame:
+    return late_lines(_landed_times(spark, tables_dir, "stream-late-lines", max_files_per_trigger, work_dir))
+
+
+def _deliveries(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("line_id").agg(F.min("ingest_ts").alias("ingest_ts"), F.first("value").alias("value"), F.count("*").alias("n"))
+
+
+def stream_dedup_lines(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None) -> DataFrame:
+    """Each line once with its first arrival and its number of deliveries."""
+    landed = land(spark, tables_dir, "stream-dedup-lines", _deliveries, max_files_per_trigger, work_dir).dropDuplicates(["line_id", "batch"])
+    return landed.groupBy("line_id").agg(F.min("ingest_ts").alias("first_ingest_ts"), F.first("value").alias("value"), F.sum("n").alias("n_deliveries"))

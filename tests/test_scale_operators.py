@@ -107,3 +107,10 @@ def test_generate_from_settings_shares_and_lengths(spark):
     lengths = rows.select(F.length("message").alias("n")).agg(F.min("n"), F.max("n")).first()
     assert lengths[0] >= 12 and lengths[1] <= 60 + 45
     assert rows.where(F.col("line").rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3} \[emit-0\] [A-Z ]{5} n\.l\.sim\.Emitter - \S+$")).count() == 20000
+
+
+def test_sessions_of_an_unknown_host_cross_bucket_bounds(spark):
+    rows = spark.sql("""SELECT id AS line_id, CAST(NULL AS STRING) AS host,
+        CAST('2026-11-10 00:59:30' AS TIMESTAMP_NTZ) + id * INTERVAL 20 SECONDS AS event_ts FROM range(6)""")
+    labelled = gap_sessions(rows, ["host"], "event_ts", 30, "line_id")
+    assert labelled.select("session_start").distinct().count() == 1

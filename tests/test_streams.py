@@ -1,10 +1,9 @@
 """Streaming jobs over a line table split into several arriving files."""
 
-import datetime as dt
 import os
 import tempfile
-import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from loglens.plans import reports
@@ -41,8 +40,8 @@ def test_stream_ingest_equals_batch_ingest(spark, sf_tiny):
 def test_stream_windows_match_batch(spark, sf_tiny):
     src = _split_copy(spark, sf_tiny)
     lines = spark.read.parquet(f"{sf_tiny}/log_lines.parquet")
-    assert _same(jobs.stream_errors_per_second_window(spark, src), jobs.errors_per_second_plan(lines))
-    assert _same(jobs.stream_thread_sessions(spark, src), jobs.thread_sessions_plan(lines))
+    assert _same(jobs.stream_errors_per_second_window(spark, src), jobs.errors_per_second(jobs.timed_lines(lines)))
+    assert _same(jobs.stream_thread_sessions(spark, src), jobs.sessions_of(jobs.timed_lines(lines).where(~F.col("late"))))
 
 
 def test_dedup_counts_deliveries(spark, sf_tiny):
@@ -75,43 +74,54 @@ def test_ingest_resumes_after_stop(spark, sf_tiny):
     assert bad.join(result, "line_id").count() == 0
 
 
-def _arrivals(spark, sf_dir, parts=4):
-    """log_lines as files that arrive one after another, in ingest order (one micro-batch each)."""
+def _in_stored_order(spark, sf_dir, parts):
+    """log_lines as files in stored order, so event times and copies are scattered over all of them."""
     root = tempfile.mkdtemp(prefix="stream-arrivals-")
-    lines = spark.read.parquet(f"{sf_dir}/log_lines.parquet")
-    bounds = lines.select(F.expr("unix_micros(cast(ingest_ts as timestamp)) AS t")).approxQuantile("t", [i / parts for i in range(1, parts)], 0.0)
-    t = F.expr("unix_micros(cast(ingest_ts as timestamp))")
-    edges = [None, *bounds, None]
-    for i in range(parts):
-        cond = F.lit(True)
-        if edges[i] is not None:
-            cond = cond & (t > F.lit(edges[i]))
-        if edges[i + 1] is not None:
-            cond = cond & (t <= F.lit(edges[i + 1]))
-        lines.where(cond).coalesce(1).write.parquet(os.path.join(root, "log_lines.parquet", f"arrival={i}"))
-        time.sleep(1.1)
+    lines = spark.read.parquet(f"{sf_dir}/log_lines.parquet").coalesce(1)
+    numbered = lines.withColumn("part", F.monotonically_increasing_id() % parts)
+    numbered.write.partitionBy("part").parquet(os.path.join(root, "log_lines.parquet"))
     return root
 
 
-def test_windows_over_several_micro_batches(spark, sf_tiny):
-    src = _arrivals(spark, sf_tiny)
+@pytest.fixture(scope="module", params=[1, 5])
+def scattered(request, spark, data_root):
+    return _in_stored_order(spark, os.path.join(data_root, "odd"), request.param), os.path.join(data_root, "odd")
+
+
+def test_results_do_not_depend_on_micro_batches(spark, scattered):
+    src, whole = scattered
+    lines = spark.read.parquet(f"{whole}/log_lines.parquet")
+    timed = jobs.timed_lines(lines).cache()
+    on_time = timed.where(~F.col("late"))
+    expected = {
+        jobs.stream_level_counts: reports.level_counts(reports.parse.log_records(lines)),
+        jobs.stream_errors_per_second_window: jobs.errors_per_second(timed),
+        jobs.stream_sliding_error_rate: jobs.sliding_error_rate(timed),
+        jobs.stream_thread_sessions: jobs.sessions_of(on_time),
+        jobs.stream_late_lines: jobs.late_lines(timed),
+    }
+    for job, want in expected.items():
+        assert _same(job(spark, src, max_files_per_trigger=1), want), job.__name__
+    once = jobs.stream_dedup_lines(spark, src, max_files_per_trigger=1)
+    assert once.count() == lines.select("line_id").distinct().count()
+    assert once.agg(F.sum("n_deliveries")).first()[0] == lines.count()
+
+
+def test_stream_goes_on_where_it_stopped(spark, sf_tiny):
     lines = spark.read.parquet(f"{sf_tiny}/log_lines.parquet")
-    cases = [
-        (jobs.errors_per_second_plan, ["host", "window_start"], dt.timedelta(seconds=2)),
-        (jobs.sliding_error_rate_plan, ["host", "window_start"], dt.timedelta(seconds=70)),
-        (jobs.dedup_plan, ["line_id"], dt.timedelta(seconds=2)),
-    ]
-    for plan, keys, span in cases:
-        got = jobs._append_then_close(spark, src, "multi-batch", plan, keys, span, max_files_per_trigger=1)
-        assert _same(got, plan(lines)), plan.__name__
-
-
-def test_counts_sessions_and_late_lines_over_several_micro_batches(spark, sf_tiny):
-    src = _arrivals(spark, sf_tiny)
+    root, work = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="work-")
+    half = F.col("line_id") % 2 == 0
+    lines.where(half).write.parquet(f"{root}/log_lines.parquet/part=1")
+    jobs.stream_level_counts(spark, root, work_dir=work)
+    lines.where(~half).unionByName(lines.where(half).limit(50)).write.parquet(f"{root}/log_lines.parquet/part=2")
+    assert _same(jobs.stream_level_counts(spark, root, work_dir=work), reports.level_counts(reports.parse.log_records(lines)))
+
+
+def test_ingestion_survives_a_first_batch_of_malformed_lines(spark, sf_tiny):
     lines = spark.read.parquet(f"{sf_tiny}/log_lines.parquet")
-    counts = jobs.stream_level_counts(spark, src, max_files_per_trigger=1)
-    assert _same(counts, reports.level_counts(reports.parse.log_records(lines)))
-    sessions = jobs.stream_thread_sessions(spark, src, max_files_per_trigger=1)
-    assert _same(sessions, jobs.thread_sessions_plan(lines))
-    late = jobs.stream_late_lines(spark, src, max_files_per_trigger=1)
-    assert _same(late, jobs.late_lines_plan(lines))
+    root, out = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="ingest-")
+    paths = f"{out}/parsed", f"{out}/quarantine", f"{out}/checkpoint"
+    lines.where("value = ''").write.parquet(f"{root}/log_lines.parquet/part=1")
+    assert jobs.ingest_lines(spark, jobs.line_stream(spark, root), *paths).count() == 0
+    lines.write.parquet(f"{root}/log_lines.parquet/part=2")
+    assert jobs.ingest_lines(spark, jobs.line_stream(spark, root), *paths).count() == jobs.parse.parsed_log_table(lines).count()
