@@ -13,6 +13,7 @@ partitions, and each task expands its chunks into rows.
 from __future__ import annotations
 
 import re
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,7 +117,17 @@ _SEQ = rf"{_ATOM}+"
 # A sequence, or one group of alternative sequences, then a bounded repeat.
 SUPPORTED_PATTERN = rf"^(?:{_SEQ}|\((?:{_SEQ})(?:\|{_SEQ})*\))\{{[0-9]+(?:,[0-9]+)?\}}\z"
 
-_ESCAPE_SETS = {"d": "0123456789", "w": "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_"}
+_CLASSES = {"d": string.digits, "w": string.ascii_letters + string.digits + "_", "s": " \t\n\v\f\r"}
+_CONTROLS = {"t": "\t", "n": "\n", "r": "\r", "f": "\f"}
+
+
+def _escaped(letter: str) -> str:
+    """What ``\\letter`` stands for: a class, for its capital the printable ASCII outside it, a control
+    character or the sign itself.  Other letters and digits have meanings that aren't supported: none."""
+    if letter.lower() in _CLASSES:
+        own = _CLASSES[letter.lower()]
+        return own if letter.islower() else "".join(c for c in map(chr, range(32, 127)) if c not in own)
+    return _CONTROLS.get(letter, "" if letter.isalnum() else letter)
 
 
 def _expand_set(body: str) -> str:
@@ -126,11 +137,11 @@ def _expand_set(body: str) -> str:
     while i < len(body):
         if body[i] == "\\" and i + 1 < len(body):
             esc = body[i + 1]
-            if esc in _ESCAPE_SETS:
-                chars.extend(_ESCAPE_SETS[esc])
-                items.append("")
-            else:
-                items.append(esc)
+            meant = _escaped(esc)
+            if not meant:
+                return ""
+            chars.extend(meant if len(meant) > 1 else "")
+            items.append(meant if len(meant) == 1 else "")
             i += 2
         else:
             items.append(body[i])
@@ -159,7 +170,7 @@ def _atoms(seq: str) -> list[str]:
         if tok.startswith("["):
             out.append(_expand_set(tok[1:-1]))
         elif tok.startswith("\\"):
-            out.append(_ESCAPE_SETS.get(tok[1], tok[1]))
+            out.append(_escaped(tok[1]))
         else:
             out.append(tok)
     return out

@@ -21,25 +21,14 @@ def report_line(key: Column, count: Column, sep: str) -> Column:
     return F.concat(field, F.lit(sep), count.cast("string"))
 
 
-def write_report(
-    df: DataFrame,
-    path: str,
-    key: str,
-    value: str,
-    sep: str,
-    order_by: list[Column] | None = None,
-) -> None:
-    """Write a headerless two-column report as one text file.
+def write_report(df: DataFrame, path: str, key: str, value: str, sep: str, order_by: list[Column], one_file: bool = False) -> None:
+    """Write a headerless two-column report as text, sorted across its files in the order of their names.
 
-    Reports are aggregated results (one row per level or per second of day),
-    so a single writer task is bounded by the report size, not by the input.
-    Fails if ``path`` exists.
+    Small reports make one file.  ``one_file`` forces that for reports whose line numbers count; their
+    number of rows must be bounded.  Fails if ``path`` exists.
     """
-    lines = df.select(report_line(F.col(key), F.col(value), sep).alias("value"), *(order_by and [c for c in order_by] or []))
-    single = lines.repartition(1)
-    if order_by:
-        single = single.sortWithinPartitions(*order_by)
-    single.select("value").write.mode("errorifexists").text(path)
+    rows = df.repartition(1).sortWithinPartitions(*order_by) if one_file else df.orderBy(*order_by)
+    rows.select(report_line(F.col(key), F.col(value), sep).alias("value")).write.mode("errorifexists").text(path)
 
 
 def line_bytes(value: Column) -> Column:
@@ -59,13 +48,13 @@ def write_log_archive(lines: DataFrame, path: str, max_file_bytes: int = 20 * MI
     sized = lines.select("line_id", "log_date", "value", line_bytes(F.col("value")).alias("_bytes"))
     per_date = sized.groupBy("log_date").agg(F.sum("_bytes").alias("_date_bytes"), F.max("_bytes").alias("_max_line"))
     per_date = per_date.withColumn(
-        "_n_sub", F.greatest(F.lit(1), F.ceil(F.col("_date_bytes") / F.lit(max_file_bytes // 4))).cast("long")
+        "_n_sub", F.greatest(F.lit(1), F.ceil(F.col("_date_bytes") / F.lit(max_file_bytes * 4 // 5))).cast("long")
     )
-    # One row per date: joined back by hash or broadcast as adaptive execution sees fit.
-    keyed = sized.join(per_date, "log_date").withColumn(
+    # One row per date, so the lines of a busy day stay where they are.
+    keyed = sized.join(F.broadcast(per_date), "log_date").withColumn(
         "_sub", F.pmod(F.xxhash64("line_id"), F.col("_n_sub"))
     )
-    # Sub-buckets hold about a quarter of the cap each, so this window's groups are bounded.
+    # Sub-buckets hold about four fifths of the cap each, so this window's groups are bounded.
     w = Window.partitionBy("log_date", "_sub").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
     cap = F.greatest(F.lit(max_file_bytes) - F.col("_max_line"), F.lit(1))
     keyed = keyed.withColumn("_before", F.coalesce(F.sum("_bytes").over(w), F.lit(0)))

@@ -151,12 +151,13 @@ def top_error_seconds(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
 
 
 def longest_message_per_logger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per logger, the longest message and the smallest line_id reaching it (max of a struct)."""
-    recs = _well_formed(spark, tables_dir).select(
-        "logger", F.struct(agg.code_points(F.col("message")).alias("len"), (-F.col("line_id")).alias("neg_id")).alias("k")
-    )
-    best = recs.groupBy("logger").agg(F.max("k").alias("k"))
-    return best.select("logger", (-F.col("k.neg_id")).alias("line_id"), F.col("k.len").alias("max_length"))
+    """Per logger, the longest message and the smallest line_id reaching it.
+
+    Lines are first reduced to one row per logger and length, by hash; only these few are compared."""
+    recs = _well_formed(spark, tables_dir).select("logger", "line_id", agg.code_points(F.col("message")).alias("len"))
+    firsts = recs.groupBy("logger", "len").agg(F.min("line_id").alias("line_id"))
+    best = firsts.groupBy("logger").agg(F.max_by("line_id", "len").alias("line_id"), F.max("len").alias("max_length"))
+    return best.select("logger", "line_id", "max_length")
 
 
 def repeated_line_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,11 +284,12 @@ def distinct_messages_per_level(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_distinct_messages(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct messages per level (fixed-size sketches, mergeable)."""
-    return _well_formed(spark, tables_dir).groupBy("level").agg(
-        F.count_distinct("line_id").alias("n_lines"),
-        F.approx_count_distinct("message", rsd).cast("double").alias("est_distinct"),
-    )
+    """HyperLogLog++ estimate of distinct messages per level (fixed-size sketches, mergeable).
+
+    Lines are counted apart from the sketches: in one aggregate each line_id would carry a sketch."""
+    recs = _well_formed(spark, tables_dir)
+    sketched = recs.groupBy("level").agg(F.approx_count_distinct("message", rsd).cast("double").alias("est_distinct"))
+    return agg.count_lines_by(recs, "level").join(sketched, "level").select("level", "n_lines", "est_distinct")
 
 
 def approx_message_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:

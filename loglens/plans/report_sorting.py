@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.logline import strip_trailing_ws
 from loglens.operators.ranking import rank_within
+from loglens.session import fresh_path
 from loglens.sources import tables
 
 REPORT_COLUMNS = ["report_id", "line_no", "key", "n_lines"]
@@ -73,12 +74,19 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scan_report_rows(tables.read_table(spark, tables_dir, "report_lines"))
+def scan_report(spark: SparkSession, tables_dir: str, skipped_path: str | None = None) -> DataFrame:
+    """Key-count rows of all stored reports.
+
+    How many lines each report lost, and why, is written as Parquet to ``skipped_path``, by default a
+    new ``skipped-report-lines`` folder in the shared work folder.
+    """
+    lines = tables.read_table(spark, tables_dir, "report_lines")
+    skipped_per_report(lines).write.parquet(skipped_path or fresh_path(spark, "skipped-report-lines"))
+    return scan_report_rows(lines)
 
 
 def _ranked(spark: SparkSession, tables_dir: str, order: list) -> DataFrame:
-    rows = scan_report(spark, tables_dir)
+    rows = scan_report_rows(tables.read_table(spark, tables_dir, "report_lines"))
     return rank_within(rows, ["report_id"], order).select(*REPORT_COLUMNS, "position")
 
 

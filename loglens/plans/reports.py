@@ -55,38 +55,33 @@ def _count(records: DataFrame) -> Column:
     return F.count_distinct("line_id") if "line_id" in records.columns else F.count(F.lit(1))
 
 
-def _tally(records: DataFrame, status: Column, key: Column, value: Column) -> DataFrame:
-    """One pass: report rows (status ``ok``) and skipped-line counts (other statuses).
+def _tally(records: DataFrame, malformed: Column, wanted: Column, key: Column, length: Column | None = None) -> DataFrame:
+    """One pass over the lines: report rows (``skipped`` is null) and malformed lines per reason.
 
-    The result is tiny (one row per key plus one per skip reason) and is
-    checkpointed, so writing the report and reading the skip counts do not
-    recompute the scan.
+    Lines that are neither malformed nor wanted end before the shuffle.  With ``length`` a report row
+    holds the greatest length; then only malformed lines have to be told apart by their ids.
     """
-    tagged = records.select(
-        *(["line_id"] if "line_id" in records.columns else []),
-        status.alias("status"),
-        F.when(status == "ok", key).alias("key"),
-        F.when(status == "ok", value).alias("value"),
+    by_id = "line_id" in records.columns
+    rows = records.withColumn("skipped", malformed).where(F.col("skipped").isNotNull() | wanted)
+    line = F.col("line_id") if by_id else F.lit(1)
+    rows = rows.select(
+        "skipped",
+        F.when(F.col("skipped").isNull(), key).alias("key"),
+        (line if length is None else F.when(F.col("skipped").isNotNull(), line)).alias("line"),
+        *([] if length is None else [length.alias("length")]),
     )
-    out = tagged.groupBy("status", "key").agg(_count(tagged).alias("n_lines"), F.max("value").alias("value"))
-    return reliable_checkpoint(out)
-
-
-# Skip reasons that mean a line does not have the log layout (as opposed to a line that is
-# well laid out but outside the interval or without a match).
-MALFORMED = {"short", "bad_time"}
+    longest = [] if length is None else [F.max("length").alias("max_length")]
+    return rows.groupBy("skipped", "key").agg((F.count_distinct("line") if by_id else F.count("line")).alias("n_lines"), *longest)
 
 
 def _skipped(tally: DataFrame, on_malformed: str = "skip") -> dict[str, int]:
-    """Skipped-line counts per reason; with ``on_malformed="fail"`` a malformed line raises."""
-    # One row per skip reason: a handful of rows.
-    counts = {r["status"]: int(r["n_lines"]) for r in tally.where(F.col("status") != "ok").collect()}
-    if on_malformed == "fail":
-        bad = {k: v for k, v in counts.items() if k in MALFORMED and v}
-        if bad:
-            raise ValueError(f"malformed input lines: {bad}")
-    elif on_malformed != "skip":
+    """Malformed lines per reason; with ``on_malformed="fail"`` any such line raises."""
+    if on_malformed not in ("skip", "fail"):
         raise ValueError(f"on_malformed must be 'skip' or 'fail', not {on_malformed!r}")
+    # One row per reason: two at most.
+    counts = {r["skipped"]: int(r["n_lines"]) for r in tally.where(F.col("skipped").isNotNull()).collect()}
+    if counts and on_malformed == "fail":
+        raise ValueError(f"malformed input lines: {counts}")
     return counts
 
 
@@ -96,57 +91,32 @@ def level_counts(records: DataFrame) -> DataFrame:
     return rec.groupBy("level").agg(_count(rec).alias("n_lines"))
 
 
-def _qualifies(start: str, end: str, pattern: str) -> Column:
-    s, e = flt.parse_time_of_day(start), flt.parse_time_of_day(end)
-    return (
-        (F.col("n_tokens") >= 6)
-        & F.coalesce(flt.in_interval(F.col("time_ns"), s, e), F.lit(False))
-        & flt.matches(F.col("message_token"), pattern)
-    )
+def _malformed() -> Column:
+    return F.when(F.col("n_tokens") < 6, F.lit("short")).when(F.col("time_ns").isNull(), F.lit("bad_time"))
 
 
-def _interval_status(start: str, end: str, pattern: str) -> Column:
-    s, e = flt.parse_time_of_day(start), flt.parse_time_of_day(end)
-    return (
-        F.when(F.col("n_tokens") < 6, F.lit("short"))
-        .when(F.col("time_ns").isNull(), F.lit("bad_time"))
-        .when(~flt.in_interval(F.col("time_ns"), s, e), F.lit("outside_interval"))
-        .when(~flt.matches(F.col("message_token"), pattern), F.lit("no_match"))
-        .otherwise(F.lit("ok"))
-    )
-
+def _asked(start: str, end: str, pattern: str) -> Column:
+    inside = flt.in_interval(F.col("time_ns"), flt.parse_time_of_day(start), flt.parse_time_of_day(end))
+    return inside & flt.matches(F.col("message_token"), pattern)
 
-def interval_level_counts(records: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    rec = records.where(_qualifies(start, end, pattern))
-    return rec.groupBy("level").agg(_count(rec).alias("n_lines"))
 
+def level_tally(records: DataFrame) -> DataFrame:
+    return _tally(records, F.when(F.col("n_tokens") < 3, F.lit("short")), F.lit(True), F.col("level"))
 
-def error_second_counts(records: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    rec = records.where(_qualifies(start, end, pattern) & flt.is_error(F.col("level")))
-    rec = rec.withColumn("time_second", agg.time_second(F.col("time_text")))
-    return rec.groupBy("time_second").agg(_count(rec).alias("n_lines"))
 
+def interval_tally(records: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    return _tally(records, _malformed(), _asked(start, end, pattern), F.col("level"))
 
-def longest_message_words(records: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """Per level, the longest token 5 (in code points) among lines whose token 5 matches."""
-    rec = records.where((F.col("n_tokens") >= 6) & flt.matches(F.col("message_token"), pattern))
-    return rec.groupBy("level").agg(F.max(agg.code_points(F.col("message_token"))).alias("max_length"))
 
+def error_second_tally(records: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    wanted = flt.is_error(F.col("level")) & _asked(start, end, pattern)
+    return _tally(records, _malformed(), wanted, agg.time_second(F.col("time_text")))
 
-def rank_by_count(df: DataFrame, key: str, count: str = "n_lines", order: str = "numeric") -> DataFrame:
-    """Add ``position``: rank by count descending (as numbers or as text), then key.
 
-    Used on aggregated reports whose size is bounded by the number of keys
-    (levels, seconds of day), so a single ordered window is appropriate.
-    """
-    c = F.col(count).cast("string") if order == "text" else F.col(count)
-    w = Window.orderBy(c.desc(), F.col(key).asc())
-    return df.withColumn("position", F.row_number().over(w).cast("int"))
-
-
-def order_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Add ``position``: rank by key ascending in binary order (bounded report size)."""
-    return df.withColumn("position", F.row_number().over(Window.orderBy(F.col(key).asc())).cast("int"))
+def longest_word_tally(records: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Per level, the longest first message word (in code points) among those that match."""
+    word = F.col("message_token")
+    return _tally(records, F.when(F.col("n_tokens") < 6, F.lit("short")), flt.matches(word, pattern), F.col("level"), agg.code_points(word))
 
 
 # --- reading reports back --------------------------------------------------------
@@ -186,16 +156,20 @@ def read_ranked_lines(spark: SparkSession, path: str) -> DataFrame:
 # --- commands -----------------------------------------------------------------------
 
 
+def _tallied(tally: DataFrame, on_malformed: str) -> tuple[DataFrame, dict[str, int]]:
+    """Report rows and skipped-line counts; the small tally is stored, so the lines are read once."""
+    tally = reliable_checkpoint(tally)
+    return tally.where(F.col("skipped").isNull()), _skipped(tally, on_malformed)
+
+
 def run_level_count_report(
-    spark: SparkSession, input_path: str, output_path: str, fmt: str = "table", on_malformed: str = "skip"
+    spark: SparkSession, input_path: str, output_path: str, fmt: str = "table", on_malformed: str = "skip", sep: str = "\t"
 ) -> ReportResult:
-    recs = parse.log_records(load_input(spark, input_path, fmt))
-    status = F.when(F.col("n_tokens") < 3, F.lit("short")).otherwise(F.lit("ok"))
-    tally = _tally(recs, status, F.col("level"), F.lit(None).cast("string"))
-    skipped = _skipped(tally, on_malformed)
-    rows = tally.where(F.col("status") == "ok").select(F.col("key").alias("level"), "n_lines")
-    sinks.write_report(rows, output_path, "level", "n_lines", "\t", order_by=[F.col("level")])
-    return ReportResult(output_path, read_report_text(spark, output_path, "level", "n_lines"), skipped)
+    """Level counts sorted by level; ``sep`` is a tab or, for CSV, a comma."""
+    rows, skipped = _tallied(level_tally(parse.log_records(load_input(spark, input_path, fmt))), on_malformed)
+    sinks.write_report(rows, output_path, "key", "n_lines", sep, order_by=[F.col("key")])
+    read = read_report_csv if sep == "," else read_report_text
+    return ReportResult(output_path, read(spark, output_path, "level", "n_lines"), skipped)
 
 
 def run_interval_level_report(
@@ -203,10 +177,8 @@ def run_interval_level_report(
     pattern: str = DEFAULT_PATTERN, fmt: str = "table", on_malformed: str = "skip",
 ) -> ReportResult:
     recs = parse.log_records(load_input(spark, input_path, fmt))
-    tally = _tally(recs, _interval_status(start, end, pattern), F.col("level"), F.lit(None).cast("string"))
-    skipped = _skipped(tally, on_malformed)
-    rows = tally.where(F.col("status") == "ok").select(F.col("key").alias("level"), "n_lines")
-    sinks.write_report(rows, output_path, "level", "n_lines", ",", order_by=[F.col("level")])
+    rows, skipped = _tallied(interval_tally(recs, start, end, pattern), on_malformed)
+    sinks.write_report(rows, output_path, "key", "n_lines", ",", order_by=[F.col("key")])
     return ReportResult(output_path, read_report_csv(spark, output_path, "level", "n_lines"), skipped)
 
 
@@ -214,17 +186,11 @@ def run_error_seconds_report(
     spark: SparkSession, input_path: str, output_path: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
     pattern: str = DEFAULT_PATTERN, fmt: str = "table", order: str = "numeric", on_malformed: str = "skip",
 ) -> ReportResult:
+    """One file in rank order: it has a row for each second of a day at most."""
     recs = parse.log_records(load_input(spark, input_path, fmt))
-    status = (
-        F.when(F.col("n_tokens") < 6, F.lit("short"))
-        .when(~flt.is_error(F.col("level")), F.lit("not_error"))
-        .otherwise(_interval_status(start, end, pattern))
-    )
-    tally = _tally(recs, status, agg.time_second(F.col("time_text")), F.lit(None).cast("string"))
-    skipped = _skipped(tally, on_malformed)
-    rows = tally.where(F.col("status") == "ok").select(F.col("key").alias("time_second"), "n_lines")
+    rows, skipped = _tallied(error_second_tally(recs, start, end, pattern), on_malformed)
     c = F.col("n_lines").cast("string") if order == "text" else F.col("n_lines")
-    sinks.write_report(rows, output_path, "time_second", "n_lines", "\t", order_by=[c.desc(), F.col("time_second").asc()])
+    sinks.write_report(rows, output_path, "key", "n_lines", "\t", order_by=[c.desc(), F.col("key").asc()], one_file=True)
     ranked = read_ranked_lines(spark, output_path)
     back = ranked.select(
         F.substring_index("line", "\t", 1).alias("time_second"),
@@ -238,16 +204,8 @@ def run_longest_message_report(
     spark: SparkSession, input_path: str, output_path: str, pattern: str = DEFAULT_PATTERN, fmt: str = "table",
     on_malformed: str = "skip",
 ) -> ReportResult:
-    recs = parse.log_records(load_input(spark, input_path, fmt))
-    status = (
-        F.when(F.col("n_tokens") < 6, F.lit("short"))
-        .when(~flt.matches(F.col("message_token"), pattern), F.lit("no_match"))
-        .otherwise(F.lit("ok"))
-    )
-    tally = _tally(recs, status, F.col("level"), agg.code_points(F.col("message_token")))
-    skipped = _skipped(tally, on_malformed)
-    rows = tally.where(F.col("status") == "ok").select(F.col("key").alias("level"), F.col("value").alias("max_length"))
-    sinks.write_report(rows, output_path, "level", "max_length", "\t", order_by=[F.col("level")])
+    rows, skipped = _tallied(longest_word_tally(parse.log_records(load_input(spark, input_path, fmt)), pattern), on_malformed)
+    sinks.write_report(rows, output_path, "key", "max_length", "\t", order_by=[F.col("key")])
     return ReportResult(output_path, read_report_text(spark, output_path, "level", "max_length"), skipped)
 
 
@@ -276,10 +234,8 @@ def longest_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_csv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The level-count rows written as headerless CSV; returns the written lines."""
-    recs = parse.log_records(tables.read_log_lines(spark, tables_dir))
-    path = fresh_path(spark, "level-count-csv")
-    sinks.write_report(level_counts(recs), path, "level", "n_lines", ",", order_by=[F.col("level")])
-    return spark.read.schema(_TSV).text(path).select(F.col("value").alias("line"))
+    result = run_level_count_report(spark, _lines_path(tables_dir), fresh_path(spark, "level-count-csv"), sep=",")
+    return spark.read.schema(_TSV).text(result.path).select(F.col("value").alias("line"))
 
 
 def write_tsv_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,12 +1,10 @@
 """Many interval analyses in one pass: each stored request has its own interval,
 pattern and optional level, host and day filters.
 
-Lines are read once.  Requests are expanded over the minutes of day their
-interval covers and equi-joined to the lines on the line's minute, so each line
-meets only the requests whose interval can hold it (a range join by buckets,
-not a cross product).  Patterns are literal regexes: the distinct pattern
-texts of the (small) request table are compiled once per task and a request
-evaluates only its own pattern.
+Lines are read and de-duplicated once.  Requests are expanded over the minutes of
+day their interval covers and equi-joined to the lines on the line's minute, so each
+line meets only the requests whose interval can hold it (a range join by buckets, not
+a cross product).  What qualifies is counted where it is found.
 """
 
 from __future__ import annotations
@@ -17,17 +15,19 @@ from pyspark.sql import functions as F
 
 from loglens.functions.logline import time_ns_of
 from loglens.operators import aggregates as agg
-from loglens.operators import filters as flt
 from loglens.operators import parse
 from loglens.sources import tables
 
 NANOS_PER_MINUTE = 60 * 1_000_000_000
 
 
-def usable_patterns(spark: SparkSession, requests: DataFrame) -> list[str]:
-    """Distinct request patterns that are valid regular expressions."""
-    texts = sorted(r[0] for r in requests.select("pattern").distinct().collect() if r[0] is not None)
-    return [t for t in texts if _compiles(spark, t)]
+def with_usable_pattern(spark: SparkSession, requests: DataFrame) -> DataFrame:
+    """Requests whose pattern is a valid regular expression.
+
+    The distinct texts, short ones that someone wrote as settings, are tried on the driver."""
+    texts = [r[0] for r in requests.select("pattern").where(F.col("pattern").isNotNull()).distinct().collect()]
+    usable = spark.createDataFrame([(t,) for t in texts if _compiles(spark, t)], "pattern string")
+    return requests.join(usable, "pattern", "left_semi")
 
 
 def _compiles(spark: SparkSession, pattern: str) -> bool:
@@ -40,19 +40,6 @@ def _compiles(spark: SparkSession, pattern: str) -> bool:
     return True
 
 
-def _pattern_index(requests: DataFrame, patterns: list[str]) -> DataFrame:
-    idx = F.create_map(*[x for i, p in enumerate(patterns) for x in (F.lit(p), F.lit(i))]) if patterns else None
-    return requests.withColumn("pattern_idx", F.element_at(idx, F.col("pattern")) if idx is not None else F.lit(None).cast("int"))
-
-
-def matches_indexed(token: Column, index: Column, patterns: list[str]) -> Column:
-    """``token`` matches pattern number ``index`` (each a literal regex, compiled once)."""
-    expr = F.lit(False)
-    for i, p in enumerate(patterns):
-        expr = F.when(index == i, flt.matches(token, p)).otherwise(expr)
-    return expr
-
-
 def valid_requests(requests: DataFrame) -> DataFrame:
     """Requests with both times valid and start before end, with their bounds in nanoseconds."""
     out = requests.withColumn("start_ns", time_ns_of(F.col("start_text"))).withColumn("end_ns", time_ns_of(F.col("end_text")))
@@ -60,36 +47,34 @@ def valid_requests(requests: DataFrame) -> DataFrame:
 
 
 def qualifying_lines(spark: SparkSession, lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """(request_id, line) pairs for every line that qualifies for a request, each pair once."""
-    patterns = usable_patterns(spark, requests)
-    reqs = _pattern_index(valid_requests(requests), patterns).where(F.col("pattern_idx").isNotNull())
-    reqs = reqs.select(
-        "request_id",
-        "start_ns",
-        "end_ns",
-        "pattern_idx",
-        "level_text",
-        F.col("host").alias("req_host"),
-        F.col("log_date").alias("req_date"),
-        F.explode(F.sequence(F.floor(F.col("start_ns") / NANOS_PER_MINUTE), F.floor(F.col("end_ns") / NANOS_PER_MINUTE))).alias(
-            "minute"
-        ),
-    )
+    """``request_id, level, time_text`` for every line that qualifies for a request.
+
+    Rows that share a request_id are alternatives of one request, so a line counts once for it.
+    """
+    settings = ["start_ns", "end_ns", "pattern", "level_text", "host", "log_date"]
+    covered = F.sequence(F.floor(F.col("start_ns") / NANOS_PER_MINUTE), F.floor(F.col("end_ns") / NANOS_PER_MINUTE))
+    reqs = valid_requests(with_usable_pattern(spark, requests)).select("request_id", F.struct(*settings).alias("r"), F.explode(covered).alias("minute"))
+    reqs = reqs.groupBy("request_id", "minute").agg(F.collect_set("r").alias("alternatives"))
+
     recs = parse.log_records(lines).where((F.col("n_tokens") >= 6) & F.col("time_ns").isNotNull())
     recs = recs.select(
         "line_id", "host", "event_date", "time_ns", "time_text", "level", "message_token",
         F.floor(F.col("time_ns") / NANOS_PER_MINUTE).alias("minute"),
     )
-    cond = (
-        (F.col("time_ns") > F.col("start_ns"))
-        & (F.col("time_ns") < F.col("end_ns"))
-        & (F.col("level_text").isNull() | F.coalesce(F.col("level").contains(F.col("level_text")), F.lit(False)))
-        & (F.col("req_host").isNull() | F.coalesce(F.col("host") == F.col("req_host"), F.lit(False)))
-        & (F.col("req_date").isNull() | F.coalesce(F.col("event_date") == F.col("req_date"), F.lit(False)))
-        & matches_indexed(F.col("message_token"), F.col("pattern_idx"), patterns)
-    )
-    joined = recs.join(reqs, "minute").where(cond)
-    return parse.once(joined.select("request_id", "line_id", "level", "time_text"))
+    recs = parse.once(recs.join(reqs.select("minute").distinct(), "minute", "left_semi"))
+
+    def holds(r: Column) -> Column:
+        same = lambda asked, own: asked.isNull() | F.coalesce(own == asked, F.lit(False))
+        return (
+            (F.col("time_ns") > r["start_ns"])
+            & (F.col("time_ns") < r["end_ns"])
+            & (r["level_text"].isNull() | F.coalesce(F.contains(F.col("level"), r["level_text"]), F.lit(False)))
+            & same(r["host"], F.col("host"))
+            & same(r["log_date"], F.col("event_date"))
+            & F.regexp_like(F.col("message_token"), r["pattern"])
+        )
+
+    return recs.join(reqs, "minute").where(F.exists("alternatives", holds)).select("request_id", "level", "time_text")
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,22 +97,16 @@ def multi_interval_error_seconds(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def multi_pattern_longest_message(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per request pattern and level: matching lines and the longest matching token 5.
+    """Per request pattern and level: matching lines and the longest matching first message word.
 
-    Every line is tested once against each distinct pattern (literal regexes);
-    lines are counted per (pattern, level) and the small result is joined to
-    the requests that share each pattern.
+    Lines are counted per level and word first, so each distinct word is tried once against each
+    distinct pattern, whatever the number of its lines.
     """
-    reqs = _requests(spark, tables_dir)
-    patterns = usable_patterns(spark, reqs)
+    reqs = with_usable_pattern(spark, _requests(spark, tables_dir)).select("request_id", "pattern")
+    patterns = F.array(*[F.lit(r[0]) for r in reqs.select("pattern").distinct().collect()]).cast("array<string>")
     recs = parse.log_records(tables.read_log_lines(spark, tables_dir)).where(F.col("n_tokens") >= 6)
-    hits = F.filter(
-        F.array(*[F.when(flt.matches(F.col("message_token"), p), F.lit(i)) for i, p in enumerate(patterns)]),
-        lambda x: x.isNotNull(),
-    ) if patterns else F.array().cast("array<int>")
-    recs = recs.select("line_id", "level", agg.code_points(F.col("message_token")).alias("len"), F.explode(hits).alias("pattern_idx"))
-    per_pattern = recs.groupBy("pattern_idx", "level").agg(
-        F.count_distinct("line_id").alias("n_lines"), F.max("len").alias("max_length")
-    )
-    keyed = _pattern_index(reqs, patterns).where(F.col("pattern_idx").isNotNull()).select("request_id", "pattern_idx")
-    return keyed.join(per_pattern, "pattern_idx").select("request_id", "level", "n_lines", "max_length")
+    words = parse.once(recs.select("line_id", "level", "message_token")).groupBy("level", "message_token").agg(F.count("*").alias("n"))
+    found = F.filter(patterns, lambda p: F.regexp_like(F.col("message_token"), p))
+    hits = words.select("level", "n", agg.code_points(F.col("message_token")).alias("len"), F.explode(found).alias("pattern"))
+    per_pattern = hits.groupBy("pattern", "level").agg(F.sum("n").alias("n_lines"), F.max("len").alias("max_length"))
+    return reqs.join(per_pattern, "pattern").select("request_id", "level", "n_lines", "max_length")

@@ -24,8 +24,9 @@ def archive_lines(spark: SparkSession, lines: DataFrame, path: str, max_file_byt
         "line_id", event_date_from_file(F.col("file_name")).alias("log_date"), "value"
     )
     dated = dated.where(F.col("log_date").isNotNull())
-    # The writer reads its input twice (per-date sizes, then the lines): read the raw table once.
-    sinks.write_log_archive(scans.materialize(parse.once(dated)), path, max_file_bytes)
+    # Sizes, lines and the check below all read this table, so the raw one is parsed once.
+    dated = scans.materialize(parse.once(dated))
+    sinks.write_log_archive(dated, path, max_file_bytes)
     back = reliable_checkpoint(
         spark.read.option("lineSep", "\n").text(path)
         .withColumn("_file", F.input_file_name())
@@ -36,7 +37,7 @@ def archive_lines(spark: SparkSession, lines: DataFrame, path: str, max_file_byt
             F.count_distinct("_file").cast("int").alias("n_files"),
         )
     )
-    expected = dated.groupBy("log_date").agg(F.count_distinct("line_id").alias("_expected"))
+    expected = dated.groupBy("log_date").agg(F.count("*").alias("_expected"))
     # One row per date on each side: the comparison runs on small tables.
     bad = (
         expected.join(back, "log_date", "full_outer")
@@ -77,13 +78,10 @@ def merge_batch(
     """
     batch = batch.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
     batch = reliable_checkpoint(batch)
-    try:
-        stored = spark.read.parquet(table)
-    except Exception:
-        stored = None
-    if stored is None:
+    if not tables.path_exists(spark, table):
         batch.write.mode("append").partitionBy(partition, "_bucket").parquet(table)
         return
+    stored = spark.read.parquet(table)
     # The partition values of one batch: a few dates.
     values = [r[0] for r in batch.select(partition).distinct().collect()]
     near = stored.where(F.col(partition).isin(values))

@@ -88,7 +88,7 @@ def land(
 
     _run(line_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger).writeStream.foreachBatch(store), f"{root}/checkpoint")
     schema = rows(spark.createDataFrame([], tables.LOG_LINES)).withColumn("batch", F.lit(0).cast("long")).schema
-    return spark.read.schema(schema).parquet(f"{root}/landed") if _exists(spark, f"{root}/landed") else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/landed") if tables.path_exists(spark, f"{root}/landed") else spark.createDataFrame([], schema)
 
 
 # --- ingestion ----------------------------------------------------------------------
@@ -98,7 +98,7 @@ def _append_new(batch: DataFrame, target: str, key: str, partition: str | None)
     """Append rows whose key is not stored yet; only the partitions the batch touches are read."""
     spark = batch.sparkSession
     rows = batch
-    if os.path.exists(target) or _exists(spark, target):
+    if os.path.exists(target) or tables.path_exists(spark, target):
         # A batch without rows leaves no file to take a schema from.
         stored = spark.read.schema(rows.schema).parquet(target)
         if partition:
@@ -115,12 +115,6 @@ def _append_new(batch: DataFrame, target: str, key: str, partition: str | None)
     writer.parquet(target)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm_path))
-
-
 def ingest_batch(batch: DataFrame, parsed_path: str, quarantine_path: str) -> None:
     """Store one batch: parsed rows by event_date, malformed lines with their reason."""
     batch = batch.persist()
@@ -137,7 +131,7 @@ def ingest_lines(spark: SparkSession, source: DataFrame, parsed_path: str, quara
     """Run the ingestion stream to the end of the available input; return the parsed table."""
     writer = source.writeStream.foreachBatch(lambda df, _id: ingest_batch(df, parsed_path, quarantine_path))
     _run(writer, checkpoint)
-    if not _exists(spark, parsed_path):
+    if not tables.path_exists(spark, parsed_path):
         return spark.createDataFrame([], parse_schema(spark))
     return spark.read.schema(parse_schema(spark)).parquet(parsed_path).select(*parse.PARSED_COLUMNS)
 

@@ -74,13 +74,11 @@ def test_report_refuses_existing_folder(spark):
 
 
 def test_text_order_of_counts(spark):
-    df = spark.createDataFrame(
-        [("01:54:01", 10), ("01:54:02", 9), ("01:54:03", 2), ("01:54:04", 100), ("01:54:05", 2)], "time_second string, n_lines long"
-    )
-    numeric = [r.n_lines for r in reports.rank_by_count(df, "time_second").orderBy("position").collect()]
-    text = [r.n_lines for r in reports.rank_by_count(df, "time_second", order="text").orderBy("position").collect()]
-    assert numeric == [100, 10, 9, 2, 2]
-    assert text == [9, 2, 2, 100, 10]
+    counts = {"01:54:01": 10, "01:54:02": 9, "01:54:03": 2, "01:54:04": 100, "01:54:05": 2}
+    src = _text_file([f"{second}.000 [w] ERROR a.B - n1" for second, n in counts.items() for _ in range(n)])
+    for order, expected in (("numeric", [100, 10, 9, 2, 2]), ("text", [9, 2, 2, 100, 10])):
+        rows = reports.run_error_seconds_report(spark, src, _out(), fmt="text", order=order).rows
+        assert [r.n_lines for r in rows.orderBy("position").collect()] == expected
 
 
 # Made-up odd lines: one per parsing rule.

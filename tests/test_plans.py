@@ -17,10 +17,10 @@ def _plan(df):
 def _jobs(spark, folder):
     recs = parse.log_records(tables.read_log_lines(spark, folder))
     return {
-        "level_counts": reports.level_counts(recs),
-        "interval_levels": reports.interval_level_counts(recs),
-        "error_seconds": reports.error_second_counts(recs),
-        "longest_words": reports.longest_message_words(recs),
+        "level_counts": reports.level_tally(recs),
+        "interval_levels": reports.interval_tally(recs),
+        "error_seconds": reports.error_second_tally(recs),
+        "longest_words": reports.longest_word_tally(recs),
         "host_level_counts": line_analyses.host_level_counts(spark, folder),
         "multi_interval": requests.multi_interval_level_distribution(spark, folder),
     }
@@ -44,3 +44,17 @@ def test_scan_prunes_columns(spark, sf_tiny):
     plan = _plan(_jobs(spark, sf_tiny)["level_counts"])
     read = re.search(r"ReadSchema: (struct<[^>]*>)", plan)
     assert read and read.group(1) == "struct<line_id:bigint,value:string>"
+
+
+@pytest.mark.parametrize("name", ["level_counts", "interval_levels", "error_seconds", "longest_words"])
+def test_reports_aggregate_by_hash(spark, sf_tiny, name):
+    plan = _plan(_jobs(spark, sf_tiny)[name])
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("name", ["interval_levels", "error_seconds"])
+def test_interval_is_applied_before_the_shuffle(spark, sf_tiny, name):
+    lines = _plan(_jobs(spark, sf_tiny)[name]).splitlines()
+    start = str(((1 * 60 + 53) * 60 + 32) * 10**9 + 479 * 10**6)
+    last_exchange = max(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert any("Filter" in line and start in line for line in lines[last_exchange:])

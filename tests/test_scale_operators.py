@@ -2,7 +2,9 @@
 
 import datetime as dt
 import random
+import re
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -114,3 +116,14 @@ def test_sessions_of_an_unknown_host_cross_bucket_bounds(spark):
         CAST('2026-11-10 00:59:30' AS TIMESTAMP_NTZ) + id * INTERVAL 20 SECONDS AS event_ts FROM range(6)""")
     labelled = gap_sessions(rows, ["host"], "event_ts", 30, "line_id")
     assert labelled.select("session_start").distinct().count() == 1
+
+
+@pytest.mark.parametrize("pattern", [r"\s{3}", r"\D\w{2,4}", r"[\d\-x]{5}", r"(a\.|\S){3}", r"\t{2}", "([a-c][e-g][0-3]|[A-Z][5-9][f-w]){5,15}"])
+def test_instances_match_their_whole_pattern(spark, pattern):
+    runs = gen.with_pattern_shapes(spark, spark.range(200).select(F.xxhash64("id").alias("key"), F.lit(pattern).alias("pattern")))
+    found = runs.select(gen.pattern_instance(F.col("key"), F.col("shape")).alias("text")).collect()
+    assert all(re.fullmatch(pattern, r.text) for r in found) and len({r.text for r in found}) > 1 - (pattern == r"\t{2}")
+
+
+def test_escapes_without_a_character_are_unsupported():
+    assert all(gen.pattern_shape(p) is None for p in (r"\b{2}", r"a\1{2}", r"[\p]{3}", r"\Q{2}"))
