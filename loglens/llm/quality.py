@@ -118,24 +118,39 @@ def learn_quality(labelled: DataFrame, sample: int = 8_000, epochs: int = 10, co
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in ta.text_slices(batches):
             features, bounds = _features(rows.column(0))
-            yield pa.RecordBatch.from_arrays([rows.column(1), pa.ListArray.from_arrays(bounds.astype(np.int32), features.astype(np.int32))], ["good", "features"])
-
-    drawn = chosen.mapInArrow(gather, "good int, features array<int>").toArrow()
-    examples = [x.values.to_numpy() for x in drawn["features"]]
-    signs = np.where(drawn["good"].to_numpy() == 1, 1.0, -1.0)
-    mixed = np.random.default_rng(3).permutation(len(examples))
-    fit, rest = mixed[len(mixed) // 4 :], mixed[: len(mixed) // 4]
-    weight = _dual_descent([examples[k] for k in fit], signs[fit], ratio, epochs, cost) * ratio
-    length = lambda x: np.sqrt(max(1e-12, (ratio[x] ** 2).sum()))
-    margins = np.array([weight[examples[k]].sum() / length(examples[k]) for k in rest])
+            lists = pa.ListArray.from_arrays(bounds.astype(np.int32), features.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([rows.column(2), rows.column(1), lists], ["version", "good", "features"])
+
+    shared = labelled.sparkSession.sparkContext.broadcast(ratio)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratio, good, examples = shared.value, [], []
+        for rows in batches:
+            good += rows.column(1).to_pylist()
+            examples += [x.values.to_numpy() for x in rows.column(2)]
+        signs = np.where(np.array(good) == 1, 1.0, -1.0)
+        mixed = np.random.default_rng(3).permutation(len(examples))
+        learned, rest = mixed[len(mixed) // 4 :], mixed[: len(mixed) // 4]
+        weight = _dual_descent([examples[k] for k in learned], signs[learned], ratio, epochs, cost) * ratio
+        margins = np.array([weight[examples[k]].sum() / _length(ratio[examples[k]]) for k in rest])
+        slope, offset = _logistic(margins, signs[rest] > 0)
+        yield pa.RecordBatch.from_arrays([pa.array([weight.tobytes()], pa.binary()), pa.array([slope]), pa.array([offset])], ["weight", "slope", "offset"])
+
+    # The sample is bounded, so one task can fit it; the driver gets the weights only.
+    drawn = chosen.withColumn("version", F.xxhash64("text")).mapInArrow(gather, "version long, good int, features array<int>")
+    model = drawn.repartition(1).sortWithinPartitions("version", "good").mapInArrow(fit, "weight binary, slope double, offset double").first()
     # The curve is fitted on the balanced sample, so the classes' true shares are put back.
-    slope, offset = _logistic(margins, signs[rest] > 0)
-    return QualityModel(ratio, weight, slope, offset + float(np.log(texts[1] * share[0] / (texts[0] * share[1]))))
+    offset = model["offset"] + float(np.log(texts[1] * share[0] / (texts[0] * share[1])))
+    return QualityModel(ratio, np.frombuffer(model["weight"]), model["slope"], offset)
+
+
+def _length(values: np.ndarray) -> float:
+    return np.sqrt(max(1e-12, (values**2).sum()))
 
 
 def _dual_descent(examples: list[np.ndarray], signs: np.ndarray, ratio: np.ndarray, epochs: int, cost: float) -> np.ndarray:
     """Weights of a linear model with hinge loss on unit-length scaled indicators."""
-    values = [ratio[x] / np.sqrt(max(1e-12, (ratio[x] ** 2).sum())) for x in examples]
+    values = [ratio[x] / _length(ratio[x]) for x in examples]
     weight, dual, random = np.zeros(len(ratio)), np.zeros(len(examples)), np.random.default_rng(4)
     for _ in range(epochs):
         for k in random.permutation(len(examples)):
