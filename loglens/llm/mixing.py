@@ -3,7 +3,7 @@
 Every source gets a budget of words from its weight.  A budget beyond the source's size takes
 complete epochs first; the rest is a weighted sample after Efraimidis and Spirakis: a document of
 quality weight w draws u ** (1 / w) with u uniform, and the largest draws win until their word
-counts fill the budget.
+counts fill the budget.  The exponential key -log(u) / w puts documents in the same order, smallest first.
 """
 
 from __future__ import annotations
@@ -47,12 +47,16 @@ def mix_sources(
     the number of words, 0 for a null text.  ``copies`` is how often the mix holds the document and
     ``taken`` the words of all copies.  Draws depend on doc_id, text and seed only, so reruns agree.
     Documents are taken whole: a source's sum is off its target by half a document at most.  Equal
-    rows are separate documents.
+    rows are separate documents.  Weights should lie within a few orders of magnitude: a task orders
+    more rows, the further they lie apart.
     """
     weight = F.greatest(F.coalesce(quality if quality is not None else F.lit(1.0), F.lit(1.0)).cast("double"), F.lit(1e-6))
-    draw = F.pow(1 - uniform("doc_id", "text", F.lit(seed)), 1 / weight)
+    key = -F.log(1 - uniform("doc_id", "text", F.lit(seed))) / weight
     size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
-    rows = kept(documents.select("doc_id", "source", size.alias("size"), F.least(1 - draw, F.lit(1 - 2.0**-53)).alias("order")))
+    rows = kept(documents.select("doc_id", "source", size.alias("size"), weight.alias("weight"), key.alias("key")))
+    # Scaled by the smallest weight, no weight's keys crowd at the end, so ranges of the order stay small.
+    least = rows.agg(F.min("weight")).first()[0] or 1.0
+    rows = rows.withColumn("order", F.least(1 - F.exp(-F.col("key") * least), F.lit(1 - 2.0**-53)))
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_epochs)
     targets = targets.withColumnRenamed("source", "_source")
     rows = with_running_total(rows, "source", "order", F.col("size"), "before").join(targets, F.col("source").eqNullSafe(F.col("_source")))
