@@ -391,3 +391,40 @@ FROM q
 MALFORMED_REASON_COUNTS_SQL = "SELECT host, reason, count(*) AS n_lines FROM (" + QUARANTINE_MALFORMED_LINES_SQL + ") GROUP BY 1, 2"
 
 THREAD_SESSIONS_SQL = ON_TIME_THREAD_SESSIONS_SQL.replace("FROM e WHERE epoch_us(ingest_ts) - epoch_us(event_ts) <= 600000000)", "FROM e)")
+
+LOST_LINE_RANGES_SQL = r"""
+WITH n AS (SELECT DISTINCT file_name, line_no FROM log_lines WHERE file_name IS NOT NULL AND line_no >= 1),
+g AS (SELECT *, lag(line_no, 1, 0) OVER (PARTITION BY file_name ORDER BY line_no) AS before FROM n)
+SELECT file_name, before + 1 AS first_missing, line_no - 1 AS last_missing FROM g WHERE line_no - before > 1
+"""
+
+FLEET_OUTAGES_SQL = "WITH i AS (" + ERROR_INCIDENTS_SQL + r"""),
+p AS (SELECT *, max(end_ts) OVER (ORDER BY start_ts, host ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM i),
+o AS (SELECT *, sum(CASE WHEN reached >= start_ts THEN 0 ELSE 1 END) OVER (ORDER BY start_ts, host ROWS UNBOUNDED PRECEDING) AS outage FROM p)
+SELECT min(start_ts) AS start_ts, max(end_ts) AS end_ts, count(DISTINCT coalesce('h' || host, '')) AS n_hosts, count(*) AS n_incidents,
+       CAST(sum(n_errors) AS BIGINT) AS n_errors
+FROM o GROUP BY outage HAVING count(DISTINCT coalesce('h' || host, '')) > 1
+"""
+
+ERROR_CASCADES_SQL = TIMED_LINES + r"""
+, x AS (SELECT line_id, host, event_ts, t3 AS logger FROM e WHERE contains(t2, 'ERROR')),
+p AS (SELECT DISTINCT a.line_id, a.logger, b.logger AS next_logger FROM x a JOIN x b
+      ON a.host IS NOT DISTINCT FROM b.host AND a.logger <> b.logger AND b.event_ts > a.event_ts AND b.event_ts <= a.event_ts + INTERVAL 60 SECOND),
+n AS (SELECT logger, count(*) AS n_errors FROM x GROUP BY 1)
+SELECT logger, next_logger, n_errors, count(*) AS n_followed FROM p JOIN n USING (logger) GROUP BY 1, 2, 3
+"""
+
+ERROR_GROUP_DIGEST_SQL = TIMED_LINES + r"""
+, c AS (SELECT DISTINCT line_id, file_name, line_no, value, rtrim(value, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS tv
+        FROM log_lines WHERE file_name IS NOT NULL AND line_no IS NOT NULL),
+cc AS (SELECT *, coalesce(tv <> '' AND (regexp_matches(value, '^[\t\n\v\f\r ]') OR starts_with(value, 'Caused by:')), false) AS cont FROM c),
+a AS (SELECT *, last_value(CASE WHEN NOT cont THEN line_id END IGNORE NULLS)
+                  OVER (PARTITION BY file_name ORDER BY line_no, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS head FROM cc),
+r AS (SELECT head AS line_id, regexp_extract(tv, '^[\t\n\v\f\r ]+at ([^(]*)', 1) AS origin FROM a WHERE cont AND regexp_matches(tv, '^[\t\n\v\f\r ]+at ')
+      QUALIFY row_number() OVER (PARTITION BY head ORDER BY line_no, a.line_id) = 1),
+x AS (SELECT event_date, host, origin, regexp_replace(regexp_replace(msg,
+               '\b([0-9]+[a-fA-F]|[a-fA-F]+[0-9])[0-9a-fA-F]*\b', '<HEX>', 'g'), '[0-9]+', '<NUM>', 'g') AS template
+      FROM e LEFT JOIN r USING (line_id) WHERE contains(t2, 'ERROR')),
+day AS (SELECT event_date, template, origin, count(*) AS n_errors, count(DISTINCT coalesce('h' || host, '')) AS n_hosts FROM x GROUP BY 1, 2, 3)
+SELECT *, min(event_date) OVER (PARTITION BY template, origin) AS first_date FROM day
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.logline import strip_trailing_ws
@@ -22,15 +22,22 @@ from loglens.sources import tables
 LINE_BUCKET = 65_536
 # Lines without a line number sort after all numbered lines of their file.
 LAST = 9_223_372_036_854_775_807
+GIB = 1024**3
 
 
 def _file_order(df: DataFrame) -> DataFrame:
     """Add ``_seq``: the line number, unknown numbers last; order is (_seq, line_id)."""
     return df.withColumn("_seq", F.coalesce(F.col("line_no"), F.lit(LAST)))
-GIB = 1024**3
 
 
-def _timed_once(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+def _line_bucket() -> Column:
+    """Bucket of a line in that order; lines without a number are cut by their id."""
+    unnumbered = F.when(F.col("line_no").isNull(), F.floor(F.col("line_id") / LINE_BUCKET)).otherwise(0)
+    return F.struct(F.floor(F.col("_seq") / LINE_BUCKET).alias("part"), unnumbered.alias("unnumbered"))
+
+
+def timed_once(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """``cols`` of all well-formed lines with an event time, one row per line."""
     recs = parse.log_records(tables.read_log_lines(spark, tables_dir))
     recs = recs.where(F.col("well_formed") & F.col("event_ts").isNotNull())
     return parse.once(recs.select("line_id", *cols))
@@ -42,46 +49,56 @@ def out_of_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = parse.once(
         recs.where(F.col("well_formed") & F.col("file_name").isNotNull()).select("line_id", "file_name", "line_no", "time_ns")
     )
-    recs = _file_order(recs)
-    bucket = F.floor(F.col("_seq") / LINE_BUCKET)
-    scanned = scans.running_max_before(recs, ["file_name"], bucket, ["_seq", "line_id"], "time_ns", "_prev_max")
+    scanned = scans.running_max_before(_file_order(recs), ["file_name"], _line_bucket(), ["_seq", "line_id"], "time_ns", "_prev_max")
     return scanned.where(F.col("_prev_max") > F.col("time_ns")).select(
         "line_id", "file_name", "line_no", (F.col("_prev_max") - F.col("time_ns")).alias("behind_ns")
     )
 
 
+def lost_line_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of line numbers that no delivered line of a file has, below the file's greatest one."""
+    lines = tables.read_log_lines(spark, tables_dir).where(F.col("file_name").isNotNull() & (F.col("line_no") >= 1))
+    numbers = lines.select("file_name", "line_no").distinct()
+    scanned = scans.running_max_before(numbers, ["file_name"], F.floor(F.col("line_no") / LINE_BUCKET), ["line_no"], "line_no", "_before")
+    before = F.coalesce(F.col("_before"), F.lit(0))
+    return scanned.where(F.col("line_no") - before > 1).select("file_name", (before + 1).alias("first_missing"), (F.col("line_no") - 1).alias("last_missing"))
+
+
+def continuations(lines: DataFrame, *cols: Column) -> DataFrame:
+    """``line_id, _seq, head_line_id`` and ``cols`` of each stack-trace line that follows another line of its file.
+
+    The head is the nearest earlier line that is no continuation, well-formed or not.  Files are put in
+    order without their texts; ``cols`` should be short.
+    """
+    value = F.col("value")
+    is_cont = (strip_trailing_ws(value) != "") & (value.rlike(r"^\s") | value.startswith("Caused by:"))
+    narrow = parse.once(lines.select("line_id", "file_name", "line_no", F.coalesce(is_cont, F.lit(False)).alias("_cont"), *cols))
+    head = F.when(~F.col("_cont"), F.col("line_id"))
+    anchored = scans.last_value_through(_file_order(narrow), ["file_name"], _line_bucket(), ["_seq", "line_id"], head, "head_line_id")
+    return anchored.where(F.col("_cont") & F.col("head_line_id").isNotNull()).drop("_cont", "file_name", "line_no")
+
+
 def assemble_multiline_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stack-trace continuation lines joined to the well-formed line they follow."""
     lines = tables.read_log_lines(spark, tables_dir).where(F.col("file_name").isNotNull())
-    lines = parse.once(lines.select("line_id", "file_name", "line_no", "value"))
-    text = strip_trailing_ws(F.col("value"))
-    is_cont = F.col("value").isNotNull() & (text != "") & (F.col("value").rlike(r"^\s") | F.col("value").startswith("Caused by:"))
-    tagged = _file_order(lines.withColumn("_cont", F.coalesce(is_cont, F.lit(False))).withColumn("_text", text))
-    bucket = F.floor(F.col("_seq") / LINE_BUCKET)
-    anchored = scans.last_value_through(
-        tagged, ["file_name"], bucket, ["_seq", "line_id"], F.when(~F.col("_cont"), F.col("line_id")), "_anchor"
-    )
-    conts = anchored.where(F.col("_cont") & F.col("_anchor").isNotNull())
-    grouped = conts.groupBy(F.col("_anchor").alias("head_line_id")).agg(
-        F.array_sort(F.collect_list(F.struct("_seq", "line_id", "_text"))).alias("_parts")
-    )
-    # Heads come from the same materialized rows, so the raw lines are read once.
-    heads = parse.log_records(anchored.where(~F.col("_cont")).select("line_id", "file_name", "value"))
-    heads = heads.where(F.col("well_formed")).select(
-        F.col("line_id").alias("head_line_id"), "file_name", strip_trailing_ws(F.col("value")).alias("_head")
+    conts = scans.materialize(continuations(lines))
+    heads = conts.select(F.col("head_line_id").alias("line_id"), F.lit(0).cast("long").alias("_seq"), "head_line_id").distinct()
+    # Texts are fetched only for lines of records that have continuations.
+    recs = parse.log_records(lines.select("line_id", "file_name", "value").join(conts.unionByName(heads), "line_id"))
+    is_head = F.col("line_id") == F.col("head_line_id")
+    part = F.struct((~is_head).alias("_follows"), "_seq", "line_id", strip_trailing_ws(F.col("value")).alias("_text"))
+    # A set, since a line may have been delivered more than once.
+    grouped = recs.groupBy("head_line_id", "file_name").agg(
+        F.max(is_head & F.col("well_formed")).alias("_sound"), F.array_sort(F.collect_set(part)).alias("_parts")
     )
-    joined = heads.join(grouped, "head_line_id")
-    return joined.select(
-        "head_line_id",
-        "file_name",
-        (F.size("_parts") + 1).cast("int").alias("n_lines"),
-        F.concat_ws("\n", F.col("_head"), F.array_join(F.transform("_parts", lambda p: p["_text"]), "\n")).alias("text"),
+    return grouped.where("_sound").select(
+        "head_line_id", "file_name", F.size("_parts").alias("n_lines"), F.array_join(F.transform("_parts", lambda p: p["_text"]), "\n").alias("text")
     )
 
 
 def error_incidents(spark: SparkSession, tables_dir: str, gap_seconds: int = 60, min_errors: int = 3) -> DataFrame:
     """Per host, runs of error lines no more than ``gap_seconds`` apart, with at least ``min_errors``."""
-    errs = _timed_once(spark, tables_dir, "host", "event_ts", "level").where(flt.is_error(F.col("level")))
+    errs = timed_once(spark, tables_dir, "host", "event_ts", "level").where(flt.is_error(F.col("level")))
     labelled = scans.gap_sessions(errs, ["host"], "event_ts", gap_seconds, "line_id", out="start_ts")
     out = labelled.groupBy("host", "start_ts").agg(F.max("event_ts").alias("end_ts"), F.count("*").alias("n_errors"))
     return out.where(F.col("n_errors") >= min_errors)
@@ -94,7 +111,7 @@ def thread_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 30)
     dated line counts, however late it arrived.  ``session_end`` is the last
     event time plus the gap.
     """
-    recs = _timed_once(spark, tables_dir, "host", "thread", "event_ts")
+    recs = timed_once(spark, tables_dir, "host", "thread", "event_ts")
     labelled = scans.gap_sessions(recs, ["host", "thread"], "event_ts", gap_seconds, "line_id", bucket_seconds=600)
     out = labelled.groupBy("host", "thread", "session_start").agg(F.max("event_ts").alias("_last"), F.count("*").alias("n_lines"))
     return out.select(
@@ -105,7 +122,7 @@ def thread_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 30)
 
 def error_spike_minutes(spark: SparkSession, tables_dir: str, factor: float = 3.0, min_errors: int = 3) -> DataFrame:
     """Host minutes with at least ``min_errors`` errors and ``factor`` times the host's daily mean per minute."""
-    errs = _timed_once(spark, tables_dir, "host", "event_ts", "event_date", "level").where(flt.is_error(F.col("level")))
+    errs = timed_once(spark, tables_dir, "host", "event_ts", "event_date", "level").where(flt.is_error(F.col("level")))
     per_minute = errs.groupBy("host", "event_date", agg.truncate_ts("minute", F.col("event_ts")).alias("minute_ts")).agg(
         F.count("*").alias("n_errors")
     )

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from loglens.plans import line_analyses, oracle_sql, report_sorting, reports, requests, storage, synthetic, timelines
+from loglens.plans import error_analyses, line_analyses, oracle_sql, report_sorting, reports, requests, storage, synthetic, timelines
 from loglens.streaming import jobs as streams
 
 TABLES = ["log_lines", "log_files", "report_lines", "incident_marks", "interval_requests", "synth_runs", "level_ranges"]
@@ -66,6 +66,10 @@ CASES = [
     ("write_csv_report", reports.write_csv_report, oracle_sql.CSV_REPORT_LINES_SQL),
     ("write_tsv_report", reports.write_tsv_report, oracle_sql.TSV_REPORT_LINES_SQL),
     ("assemble_multiline_records", timelines.assemble_multiline_records, oracle_sql.MULTILINE_RECORDS_SQL),
+    ("lost_line_ranges", timelines.lost_line_ranges, oracle_sql.LOST_LINE_RANGES_SQL),
+    ("fleet_outages", error_analyses.fleet_outages, oracle_sql.FLEET_OUTAGES_SQL),
+    ("error_cascades", error_analyses.error_cascades, oracle_sql.ERROR_CASCADES_SQL),
+    ("error_group_digest", error_analyses.error_group_digest, oracle_sql.ERROR_GROUP_DIGEST_SQL),
     ("validate_level_ranges", synthetic.validate_level_ranges, oracle_sql.VALIDATE_LEVEL_RANGES_SQL),
     ("validate_generator_settings", synthetic.validate_generator_settings, oracle_sql.VALIDATE_GENERATOR_SETTINGS_SQL),
 ]
