@@ -35,8 +35,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats or drops documents so that each source comes near its target share of words."""
-    weighted = mixing.with_label_weight(docs.select("doc_id", "source", "text"), spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    copies = mixing.mix_sources(weighted, quality=F.col("quality_weight")).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
+    weights = mixing.label_weights(spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    copies = mixing.mix_sources(docs, quality=weights).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
     taken = docs.join(broadcast_small(kept(copies.filter("_copies > 0"))), F.col("doc_id").eqNullSafe(F.col("_id")))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 

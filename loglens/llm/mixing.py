@@ -8,7 +8,7 @@ counts fill the budget.  The exponential key -log(u) / w puts documents in the s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.running_totals import kept, uniform, with_running_total
@@ -39,21 +39,24 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_epochs: fl
 
 
 def mix_sources(
-    documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_epochs: int = 3, quality: Column | None = None, seed: int = 11
+    documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_epochs: int = 3, quality: DataFrame | None = None, seed: int = 11
 ) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies, taken`` for each row of ``documents``.
 
-    ``quality`` is a positive weight from the documents' columns (null: 1); it defaults to 1.  Size is
-    the number of words, 0 for a null text.  ``copies`` is how often the mix holds the document and
+    ``quality`` holds a positive ``weight`` by ``doc_id``, at most one each; documents without one weigh 1.
+    Size is the number of words, 0 for a null text.  ``copies`` is how often the mix holds the document and
     ``taken`` the words of all copies.  Draws depend on doc_id, text and seed only, so reruns agree.
     Documents are taken whole: a source's sum is off its target by half a document at most.  Equal
     rows are separate documents.  Weights should lie within a few orders of magnitude: a task orders
     more rows, the further they lie apart.
     """
-    weight = F.greatest(F.coalesce(quality if quality is not None else F.lit(1.0), F.lit(1.0)).cast("double"), F.lit(1e-6))
-    key = -F.log(1 - uniform("doc_id", "text", F.lit(seed))) / weight
     size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
-    rows = kept(documents.select("doc_id", "source", size.alias("size"), weight.alias("weight"), key.alias("key")))
+    draw = -F.log(1 - uniform("doc_id", "text", F.lit(seed)))
+    # Texts are measured before the join, so that it doesn't move them.
+    rows = documents.select("doc_id", "source", size.alias("size"), draw.alias("draw"))
+    rows = rows.withColumn("weight", F.lit(1.0)) if quality is None else rows.join(quality.select("doc_id", "weight"), "doc_id", "left")
+    weight = F.greatest(F.coalesce(F.col("weight").cast("double"), F.lit(1.0)), F.lit(1e-6))
+    rows = kept(rows.select("doc_id", "source", "size", weight.alias("weight"), (F.col("draw") / weight).alias("key")))
     # Scaled by the smallest weight, no weight's keys crowd at the end, so ranges of the order stay small.
     least = rows.agg(F.min("weight")).first()[0] or 1.0
     rows = rows.withColumn("order", F.least(1 - F.exp(-F.col("key") * least), F.lit(1 - 2.0**-53)))
@@ -66,15 +69,13 @@ def mix_sources(
     return rows.withColumn("copies", copies).select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
 
-def with_label_weight(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` with column ``quality_weight``: 2 if labelled good, 0.5 if labelled bad, else 1."""
-    marks = labels.groupBy("doc_id").agg(F.max("quality").alias("_mark"))
-    weight = F.when(F.col("_mark") == 1, 2.0).when(F.col("_mark") == 0, 0.5).otherwise(1.0)
-    return documents.join(marks, "doc_id", "left").withColumn("quality_weight", weight).drop("_mark")
+def label_weights(labels: DataFrame) -> DataFrame:
+    """``doc_id, weight`` from ``labels``: 2 if labelled good, 0.5 if labelled bad, else 1."""
+    quality = F.max("quality")
+    return labels.groupBy("doc_id").agg(F.when(quality == 1, 2.0).when(quality == 0, 0.5).otherwise(1.0).alias("weight"))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often a training mix takes each row of ``documents``; labelled quality weighs the sample."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "source", "text")
-    sizes = documents.select("doc_id", "source", "text")
-    return mix_sources(with_label_weight(sizes, spark.read.parquet(f"{tables_dir}/labels.parquet")), quality=F.col("quality_weight"))
+    documents, labels = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "labels"))
+    return mix_sources(documents, quality=label_weights(labels))
