@@ -1,13 +1,16 @@
-"""Removing passages that repeat across documents, by windows of three consecutive lines.
-
-Every three consecutive lines of a text are a window; blank lines are passed over.  A line of fifty
-words or more is a passage by itself and so a window, too, as are all lines of a text that has fewer
-than three.  A window that occurs more than once in the corpus stays where it comes first, by doc_id
-and then by position.  Everywhere else its lines are covered, and covered lines are removed.
+"""Removing passages that repeat across documents, by windows of lines and of sentences.
+
+Every three consecutive lines of a text are a window, as are all lines of a text that has fewer;
+blank lines are passed over.  So is, for each sentence, the shortest run of sentences from it on, and
+the shortest one up to it, that has fifty words or more, across line ends, too.  Together these runs
+cover any passage of whole sentences with fifty words, whatever stands around it.  A window that
+occurs more than once in the corpus stays where it comes first, by doc_id and then by position.
+Everywhere else its sentences are covered, and covered sentences are removed.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,28 +21,69 @@ from pyspark.sql import functions as F
 from loglens.llm import text_arrays as ta
 from loglens.llm.running_totals import broadcast_small, kept
 
-WINDOW_LINES, LONG_LINE_WORDS = 3, 50
-
-
-def _lines(text: str | None) -> tuple[list[str], list[int]]:
-    """All lines, and the numbers of those that aren't blank."""
-    lines = (text or "").split("\n")
-    return lines, [k for k, line in enumerate(lines) if line.strip()]
-
-
-def _windows(text: str | None) -> Iterator[tuple[int, int, str]]:
-    """First and last line number of each window, and its lines."""
-    lines, filled = _lines(text)
-    for k in range(max(min(1, len(filled)), len(filled) - WINDOW_LINES + 1)):
-        own = filled[k : k + WINDOW_LINES]
-        yield own[0], own[-1], "\n".join(lines[n].strip() for n in own)
-    if len(filled) > 1:
-        yield from ((n, n, lines[n].strip()) for n in filled if len(lines[n].split(None, LONG_LINE_WORDS)) >= LONG_LINE_WORDS)
+WINDOW_LINES, PASSAGE_WORDS = 3, 50
+SENTENCE_END = re.compile(r"""[.!?]["'\u201d\u2019)\]]*\s+|[\u3002\uff01\uff1f]+\s*""")
+
+
+def _sentences(text: str | None) -> Iterator[tuple[int, str]]:
+    """Line number and text of each sentence; a line end ends a sentence, too, and blank lines have none."""
+    for number, line in enumerate((text or "").split("\n")):
+        if line.strip():
+            start = 0
+            for mark in SENTENCE_END.finditer(line):
+                yield number, line[start : mark.end()]
+                start = mark.end()
+            if start < len(line):
+                yield number, line[start:]
+
+
+def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each window, its text, and its first sentence and the one after its last, counted in the text."""
+    found = [(k, n, s.strip(), len(s.split())) for k, text in enumerate(texts.to_pylist()) for n, s in _sentences(text)]
+    source, line, sentences, words = zip(*found) if found else ([],) * 4
+    source, line = np.array(source, np.int64), np.array(line, np.int64)
+    data, bounds = ta.utf8(pa.array(sentences, pa.string()))
+    hashes = ta.span_hashes(data, bounds[:-1], bounds[1:])
+    opens, closes = np.searchsorted(source, source), np.searchsorted(source, source, "right")
+
+    total = np.concatenate([[0], np.cumsum(np.array(words, np.int64))])
+    at = np.arange(len(source))
+    end = np.searchsorted(total, total[:-1] + PASSAGE_WORDS)
+    start = np.searchsorted(total, total[1:] - PASSAGE_WORDS, "right") - 1
+    onward, back = end <= closes, start >= opens
+    back[back] = end[start[back]] != at[back] + 1
+    firsts, lasts = np.concatenate([at[onward], start[back]]), np.concatenate([end[onward], at[back] + 1])
+
+    fresh = np.ones(len(source), bool)
+    fresh[1:] = (np.diff(source) != 0) | (np.diff(line) != 0)
+    lines = np.append(np.flatnonzero(fresh), len(source))
+    owner, k = source[lines[:-1]], np.arange(len(lines) - 1)
+    last = np.searchsorted(owner, owner, "right")
+    whole = (k + WINDOW_LINES <= last) | (k == np.searchsorted(owner, owner))
+    k, last = k[whole], np.minimum(k + WINDOW_LINES, last)[whole]
+    by_line = ta.span_hashes(ta.span_hashes(hashes, lines[:-1], lines[1:]), k, last)
+
+    firsts, lasts = np.concatenate([firsts, lines[k]]), np.concatenate([lasts, lines[last]])
+    window = np.concatenate([ta.span_hashes(hashes, firsts[: len(firsts) - len(k)], lasts[: len(lasts) - len(k)]), by_line])
+    return window, source[firsts], firsts - opens[firsts], lasts - opens[firsts]
+
+
+def _without(text: str, covered: set[int]) -> tuple[str, list[int]]:
+    """``text`` without the sentences ``covered``, and the numbers of the lines of which nothing is left."""
+    lines, left = text.split("\n"), {}
+    for k, (number, sentence) in enumerate(_sentences(text)):
+        left.setdefault(number, []).append("" if k in covered else sentence)
+    gone = [number for number, rest in left.items() if not any(rest)]
+    for number, rest in left.items():
+        if not all(rest):
+            lines[number] = "".join(rest).rstrip()
+    dropped = set(gone)
+    return "\n".join(line for number, line in enumerate(lines) if number not in dropped), gone
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """``doc_id, text, n_lines, removed`` for each row of ``documents``: the text without repeated
-    passages, its number of lines before, and the numbers of the lines removed.
+    passages, its number of lines before, and the numbers of the lines removed as a whole.
 
     A null text stays null.  Rows that repeat both doc_id and text count as one document.
     """
@@ -47,32 +91,30 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in ta.text_slices(batches):
-            found = [(k, *w) for k, text in enumerate(rows.column(1).to_pylist()) for w in _windows(text)]
-            source, first, last, lines = zip(*found) if found else ([],) * 4
-            data, bounds = ta.utf8(pa.array(lines, pa.string()))
-            hashes = ta.span_hashes(data, bounds[:-1], bounds[1:]) if len(lines) else np.zeros(0, np.uint64)
-            at = pa.array(source, pa.int64())
+            hashes, source, first, last = _windows(rows.column(1))
+            at = pa.array(source)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), rows.column(0).take(at), rows.column(2).take(at), pa.array(first, pa.int32()), pa.array(last, pa.int32())],
+                [pa.array(hashes.view(np.int64)), rows.column(0).take(at), rows.column(2).take(at), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
                 ["window", "doc_id", "version", "first", "last"],
             )
 
-    windows = kept(texts.mapInArrow(cut, "window long, doc_id long, version long, first int, last int"))
+    # Most windows occur once.  Only their hashes are shuffled; cutting the texts again is cheaper than storing all places.
+    windows = texts.mapInArrow(cut, "window long, doc_id long, version long, first int, last int")
+    repeated = kept(windows.groupBy("window").count().filter("count > 1").select("window"))
+    windows = kept(windows.join(broadcast_small(repeated), "window"))
     place = F.struct("doc_id", "version", "first")
     origins = windows.groupBy("window").agg(F.min(place).alias("origin"), F.max(place).alias("latest")).filter("origin != latest")
     later = windows.join(broadcast_small(origins), "window").filter(~place.eqNullSafe(F.col("origin")))
-    # A document has no more covered spans than lines.
+    # A document has at most two covered spans for each sentence and one for each line.
     covered = later.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in ta.text_slices(batches):
             out = []
             for text, spans in zip(rows.column(1).to_pylist(), rows.column(2).to_pylist()):
-                lines, _ = _lines(text)
-                gone = sorted({n for span in spans or () for n in range(span["first"], span["last"] + 1)})
-                dropped = set(gone)
-                rest = text if not gone else "\n".join(line for n, line in enumerate(lines) if n not in dropped)
-                out.append((rest, 0 if text is None else len(lines), gone))
+                covered = {n for span in spans or () for n in range(span["first"], span["last"])}
+                rest, gone = _without(text, covered) if covered else (text, [])
+                out.append((rest, 0 if text is None else text.count("\n") + 1, gone))
             columns = [pa.array([x[k] for x in out], t) for k, t in enumerate((pa.string(), pa.int32(), pa.list_(pa.int32())))]
             yield pa.RecordBatch.from_arrays([rows.column(0), *columns], ["doc_id", "text", "n_lines", "removed"])
 

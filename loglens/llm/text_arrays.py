@@ -71,8 +71,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of ``data[start:end]``, equal for equal bytes wherever they stand.
+    """64-bit hashes of ``data[start:end]``, equal for equal content wherever it stands.
 
+    ``data`` holds bytes, or unsigned 64-bit hashes of parts to be joined.
     A running polynomial sum over all bytes gives each span's hash as one difference.
     """
     global _powers, _inverses
@@ -83,7 +84,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         steps[1:] = _INVERSE
         _inverses = np.cumprod(steps, dtype=np.uint64)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers[: len(data)], out=total[1:])
+    codes = data if data.dtype == np.uint64 else _BYTE_CODES[data]
+    np.cumsum(codes * _powers[: len(data)], out=total[1:])
     return mixed((total[ends] - total[starts]) * _inverses[starts])
 
 
