@@ -3,19 +3,23 @@
 Balanced label propagation: a document's label is its shard, and its neighbours are the documents
 of equal text.  In each round linked documents propose to move to the shard where most of their
 neighbours' bytes are; each shard accepts the share of them that its free capacity allows.  At last
-small documents, unlinked ones first, level the remaining differences.  A group of copies that is
-large against a shard is cut into pieces that fit.  Who moves is drawn by hashes, so a round needs no
+small documents, unlinked ones first, level the remaining differences.  Groups of copies that are
+large against a shard are placed before all others, the largest first, each as a whole in the emptiest
+shard; only one that fits into none is cut, and fills the emptiest shards.  Who moves is drawn by hashes, so a round needs no
 order among documents and reruns agree.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.running_totals import kept, uniform, with_running_total
 
 ROW_BYTES = 16
+# A group of copies is large from this part of a shard on.
+LARGE_PARTS = 20
 
 
 def balanced_shards(documents: DataFrame, shards: int = 40, rounds: int = 3, slack: float = 0.1) -> DataFrame:
@@ -34,24 +38,33 @@ def balanced_shards(documents: DataFrame, shards: int = 40, rounds: int = 3, sla
         F.when(text.isNotNull(), F.xxhash64(text)).alias("same"),
         uniform("doc_id", text).alias("order"),
     )
-    rows = kept(rows.withColumn("shard", F.pmod(F.xxhash64("order", "doc_id"), F.lit(shards)).cast("int")))
+    rows = kept(rows)
     total, count = rows.agg(F.sum("size"), F.count("*")).first()
     if not count:
-        return _numbered(rows)
+        return _numbered(rows.withColumn("shard", F.lit(0)))
     fair = total / shards
 
     groups = rows.groupBy("same").agg(F.count("*").alias("members"), F.sum("size").alias("bytes")).filter("members > 1 AND same IS NOT NULL")
-    pieces = F.greatest(F.lit(1), F.ceil(F.col("bytes") / (fair / 20)))
-    rows = rows.join(groups.select("same", pieces.alias("pieces")), "same", "left")
-    linked = kept(rows.filter("pieces IS NOT NULL").withColumn("unit", F.xxhash64("same", F.pmod(F.xxhash64("doc_id"), "pieces"))).drop("pieces", "same"))
-    single = kept(rows.filter("pieces IS NULL").withColumn("unit", F.lit(None).cast("long")).drop("pieces", "same"))
+    large = F.col("bytes") > fair / LARGE_PARTS
+    # At most LARGE_PARTS groups for each shard are large.
+    places, room = _placed([(r["same"], r["bytes"]) for r in groups.filter(large).collect()], [fair] * shards)
+    columns = ["_same", "shard", "from", "until", "cut"]
+    types = [pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.bool_()]
+    table = pa.table([pa.array([p[k] for p in places], t) for k, t in enumerate(types)], columns)
+    own = (F.col("same") == F.col("_same")) & (F.col("order") >= F.col("from")) & (F.col("order") < F.col("until"))
+    rows = rows.join(F.broadcast(documents.sparkSession.createDataFrame(table)), own, "left")
+    rows = rows.join(groups.filter(~large).select("same", F.col("same").alias("unit")), "same", "left").drop("same", "_same", "from", "until")
+    # All other documents start in shards drawn by the room that is left.
+    rows = kept(rows.withColumn("shard", F.coalesce("shard", _filling({s: -max(1.0, r) for s, r in enumerate(room)}, shards, fair, -100)).cast("int")))
+    linked, single = rows.filter("unit IS NOT NULL"), rows.filter("unit IS NULL")
     single_load = _loads(single)
     for turn in range(rounds):
         linked = kept(_moved(linked, single_load, shards, fair * (1 + slack), turn))
     rows = single.unionByName(linked)
-    # Large steps first, then small documents; linked ones only where the others don't suffice.
-    alone, typical = F.col("unit").isNull(), total / count
-    for turn, movable in enumerate([alone & (F.col("size") <= fair / 8), *[alone & (F.col("size") <= typical)] * 5, *[F.col("size") <= typical] * 3]):
+    # Large steps first, then small documents; copies only where the others don't suffice, those of cut groups first.
+    alone, typical = F.col("unit").isNull() & F.col("cut").isNull(), total / count
+    cut, small = F.coalesce("cut", F.lit(False)), (F.col("size") <= typical) & F.coalesce("cut", F.lit(True))
+    for turn, movable in enumerate([alone & (F.col("size") <= fair / 8), *[alone & (F.col("size") <= typical)] * 5, *[cut] * 2, *[small] * 3]):
         load = rows.groupBy("shard").agg(F.sum("size").alias("bytes"), F.sum(F.when(movable, F.col("size"))).alias("movable")).collect()
         surplus = {r["shard"]: r["bytes"] - fair for r in load}
         if max(abs(surplus.get(s, -fair)) for s in range(shards)) <= typical:
@@ -66,6 +79,21 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balanced_shards(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
+def _placed(groups: list[tuple[int, int]], room: list[float]) -> tuple[list[tuple[int, int, float, float, bool]], list[float]]:
+    """Group, shard, the part of the group's members that goes there (from, until) and whether the group is cut; and the room left."""
+    places, room = [], list(room)
+    for same, size in sorted(groups, key=lambda g: (-g[1], g[0])):
+        cut, done = size > max(room), 0.0
+        while done < size:
+            shard = max(range(len(room)), key=room.__getitem__)
+            # What rounding leaves over goes with the rest.
+            part = size - done if size - done <= room[shard] + 1 or room[shard] < 1 else room[shard]
+            places.append((same, shard, done / size, 1.0 if done + part >= size else (done + part) / size, cut))
+            room[shard] -= part
+            done += part
+    return places, room
+
+
 def _loads(rows: DataFrame) -> dict[int, int]:
     """Bytes by shard: at most one small row per shard comes to the driver."""
     return {r["shard"]: r["bytes"] for r in rows.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()}
