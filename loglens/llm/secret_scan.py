@@ -1,16 +1,20 @@
 """Finding secrets in texts by known shapes and by how little a compressor can make of a string.
 
 Known shapes are assignments to names such as ``password``, access key ids and long hexadecimal
-strings.  Beyond these, a string near a sensitive word is a candidate.  Zstandard, primed with a
-dictionary of common identifiers, compresses the surrounding text with and without the candidate: the
-bytes it adds are its novelty.  Names and words cost little, random keys cost nearly their length.
+strings.  Beyond these, a string with a sensitive word in the text around it is a candidate, and
+strings on directly following lines, such as those of a private key, are one block with it.  Zstandard,
+primed with a dictionary of common identifiers, compresses the text around the block with and without
+the candidate: the bytes it adds are its novelty.  Names and words cost little, random keys cost nearly
+their length.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +29,12 @@ ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 HEX = re.compile("[0-9a-f]{24,}")
 
 SENSITIVE = re.compile("(?:auth|bearer|cookie|credential|key|passphrase|private|pwd|secret|session|signature|token|password|passwd)", re.ASCII | re.IGNORECASE)
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
-REACH, CONTEXT = 40, 200
+# In a string such as ``session=...`` the word names what follows.
+NAME = re.compile(f"{SENSITIVE.pattern}(?=[+/_=-])", re.ASCII | re.IGNORECASE)
+STRING = re.compile("[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile("(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]).{16,}")
+NEXT_LINE = re.compile(r"[^\S\n]*\n[^\S\n]*")
+CONTEXT = 200
 IDENTIFIERS = (
     "access account address admin api app application args array authorization base64 bearer begin boolean branch bucket buffer build cache "
     "callback certificate class client code column commit config connection const container content context cookie count create credential "
@@ -52,13 +60,38 @@ class NoveltyMeter:
         primer = zstandard.ZstdCompressionDict(identifiers.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._compressor = zstandard.ZstdCompressor(level=9, dict_data=primer, write_content_size=False)
 
-    def share(self, text: str, start: int, end: int) -> float:
-        """Added bytes per character of ``text[start:end]``."""
-        around = text[max(0, start - CONTEXT) : start] + text[end : end + CONTEXT]
+    def share(self, text: str, start: int, end: int, around: str) -> float:
+        """Bytes that ``text[start:end]`` adds to ``around``, per character."""
         size = lambda s: len(self._compressor.compress(s.encode("utf-8", "replace")))
         return (size(around + text[start:end]) - size(around)) / (end - start)
 
 
+def _blocks(text: str) -> Iterator[tuple[str, bool, list[tuple[int, int]]]]:
+    """Candidates on directly following lines, with the text around them and whether they are named by a sensitive word."""
+    block, named = [], False
+
+    def finished() -> tuple[str, bool, list[tuple[int, int]]]:
+        before, after = text[max(0, block[0][0] - CONTEXT) : block[0][0]], text[block[-1][1] : block[-1][1] + CONTEXT]
+        return before + after, named or bool(SENSITIVE.search(before) or SENSITIVE.search(after)), block
+
+    for string in STRING.finditer(text):
+        start, parts = string.start(), []
+        names = list(NAME.finditer(text, start, string.end()))
+        for end, following in [*(m.span() for m in names), (string.end(), string.end())]:
+            if CANDIDATE.fullmatch(text, start, end):
+                parts.append((start, end))
+            start = following
+        if not parts:
+            continue
+        if block and not NEXT_LINE.fullmatch(text, block[-1][1], parts[0][0]):
+            yield finished()
+            block, named = [], False
+        block += parts
+        named |= bool(SENSITIVE.search(text, *string.span()))
+    if block:
+        yield finished()
+
+
 def secret_spans(text: str, meter: NoveltyMeter, novelty: float = 0.8) -> list[tuple[int, int, int]]:
     """``start, kind, end`` of all secrets in order; positions are code points, ``kind`` an index of KINDS."""
     low = text.lower()
@@ -67,13 +100,16 @@ def secret_spans(text: str, meter: NoveltyMeter, novelty: float = 0.8) -> list[t
     if any(word in low for word in ASSIGN_WORDS):
         spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     known = sorted((start, end) for start, _, end in spans)
-    last = 0
-    for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(last, word.end()), word.end() + REACH):
-            whole = re.compile("[A-Za-z0-9+/_=-]+").match(text, m.start())
-            last = whole.end()
-            if not any(a < last and m.start() < b for a, b in known) and meter.share(text, m.start(), last) >= novelty:
-                spans.append((m.start(), 3, last))
+    starts, reach = [start for start, _ in known], [0, *accumulate((end for _, end in known), max)]
+    for around, named, block in _blocks(text):
+        for start, end in block if named else ():
+            if reach[bisect_left(starts, end)] > start:
+                continue
+            # A word may also be joined to its secret without a sign between them.
+            for at in (start, *(word.end() for word in SENSITIVE.finditer(text, start, end))):
+                if CANDIDATE.fullmatch(text, at, end) and meter.share(text, at, end, around) >= novelty:
+                    spans.append((at, 3, end))
+                    break
     return sorted(spans)
 
 
