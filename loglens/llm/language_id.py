@@ -3,28 +3,33 @@
 Texts are read as lower-case letters with one mark for each run of other characters.  Spark counts
 all four-character sequences of every language.  Each language's model holds, for one to four
 characters, sorted arrays of sequences with their probabilities, and the weights that pass what is
-left on to the next shorter sequence.  A text gets the language of the lowest cross-entropy per
+left on to the next shorter sequence.  Spark computes these arrays and writes them to the shared
+folder, where tasks map them into memory, so a model may be of any size.  A text gets the language of the lowest cross-entropy per
 character.  A text that even this language explains much worse than its own training text is not
 accepted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import text_arrays as ta
 from loglens.llm.folds import held_out
+from loglens.llm.running_totals import kept
+from loglens.session import fresh_path
 
 ORDER, DISCOUNT = 4, 0.75
-# Rarer sequences of a language are left out, so a model has a million sequences at most.
-LEAST_SHARE = 1e-6
+# Sequences that one task sorts and writes.
+PIECE_ROWS = 1 << 19
 UNKNOWN = "und"
 
 
@@ -61,47 +66,89 @@ def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return packed, bounds
 
 
+@cache
+def _mapped(path: str) -> pa.Buffer:
+    store, path = fs.FileSystem.from_uri(path)
+    if isinstance(store, fs.LocalFileSystem):
+        return pa.memory_map(path).read_buffer()
+    with store.open_input_file(path) as file:
+        return file.read_buffer()
+
+
+def _suffix(size: int) -> int:
+    """The bits of a sequence's last ``size`` characters."""
+    return (1 << 16 * size) - 1
+
+
 class LanguageModel:
-    """Log probabilities of a character after up to three others, from counted sequences."""
-
-    def __init__(self, sequences: np.ndarray, counts: np.ndarray):
-        self.tables, self.left = {}, {}
-        order = np.argsort(sequences)
-        grams, counts = sequences[order], counts[order].astype(float)
-        own = grams, counts
-        levels = []
-        for size in range(ORDER, 0, -1):
-            levels.append((size, grams, counts))
-            # A shorter sequence counts in how many different longer ones it ends.
-            grams, counts = np.unique(grams & np.uint64((1 << 16 * (size - 1)) - 1), return_counts=True)
-            counts = counts.astype(float)
-        for size, grams, counts in reversed(levels):
-            contexts, place = np.unique(grams >> np.uint64(16), return_inverse=True)
-            total, kinds = np.bincount(place, counts), np.bincount(place)
-            self.left[size] = contexts, np.log(DISCOUNT * kinds / total)
-            shorter = np.exp(self._log(size - 1, grams & np.uint64((1 << 16 * (size - 1)) - 1)))
-            share = (counts - DISCOUNT) / total[place] + DISCOUNT * kinds[place] / total[place] * shorter
-            self.tables[size] = grams, np.log(share)
-        self.entropy = -np.average(self._log(ORDER, own[0]), weights=own[1])
+    """Log probabilities of a character after up to three others, from sorted arrays in the shared folder.
+
+    Array ``size`` has the sequences of so many characters, array ``-size`` the weights of what stands
+    before their last one.  ``pieces`` tell where the parts of the arrays are.
+    """
+
+    def __init__(self, pieces: list[Row], entropy: float):
+        self.entropy, self.arrays = entropy, {}
+        for piece in sorted(pieces, key=lambda p: p["least"]):
+            self.arrays.setdefault(piece["part"], []).append((piece["least"], piece["path"], piece["start"], piece["n"]))
+
+    def _found(self, part: int, keys: np.ndarray) -> np.ndarray:
+        """The values of ``keys``, NaN for those that the array lacks."""
+        keys, out, pieces = keys.view(np.int64), np.full(len(keys), np.nan), self.arrays[part]
+        place = np.searchsorted([p[0] for p in pieces], keys, "right") - 1
+        for k in np.flatnonzero(np.bincount(place[place >= 0], minlength=len(pieces))):
+            _, path, start, n = pieces[k]
+            known, values = (np.frombuffer(_mapped(f"{path}-{name}"), kind, n, start * 8) for name, kind in (("keys", np.int64), ("values", np.float64)))
+            own = np.flatnonzero(place == k)
+            at = np.minimum(np.searchsorted(known, keys[own]), n - 1)
+            out[own] = np.where(known[at] == keys[own], values[at], np.nan)
+        return out
 
     def _log(self, size: int, grams: np.ndarray) -> np.ndarray:
         if not size:
             return np.full(len(grams), -np.log(1 << 16))
-        known, values = self.tables[size]
-        at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-        out, new = values[at], known[at] != grams
+        out = self._found(size, grams)
+        new = np.isnan(out)
         if new.any():
             rest = grams[new]
-            contexts, left = self.left[size]
-            before = rest >> np.uint64(16)
-            at = np.minimum(np.searchsorted(contexts, before), len(contexts) - 1)
-            out[new] = np.where(contexts[at] == before, left[at], 0.0) + self._log(size - 1, rest & np.uint64((1 << 16 * (size - 1)) - 1))
+            left = np.nan_to_num(self._found(-size, rest >> np.uint64(16)))
+            out[new] = left + self._log(size - 1, rest & np.uint64(_suffix(size - 1)))
         return out
 
     def log_probability(self, sequences: np.ndarray) -> np.ndarray:
         return self._log(ORDER, sequences)
 
 
+def _written(arrays: DataFrame) -> list[Row]:
+    """Writes ``lang, part, key, value`` in order and returns where each array's pieces are."""
+    folder = fresh_path(arrays.sparkSession, "languages")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, pieces, done = f"{folder}/{uuid.uuid4().hex}", [], 0
+        store, local = fs.FileSystem.from_uri(path)
+        store.create_dir(local.rsplit("/", 1)[0])
+        with store.open_output_stream(f"{local}-keys") as keys, store.open_output_stream(f"{local}-values") as values:
+            for rows in batches:
+                keys.write(rows.column(2).to_numpy().tobytes())
+                values.write(rows.column(3).to_numpy().tobytes())
+                lang, part = rows.column(0).dictionary_encode(), rows.column(1).to_numpy()
+                codes = lang.indices.to_numpy()
+                changes = np.flatnonzero((np.diff(codes) != 0) | (np.diff(part) != 0)) + 1
+                for start, end in zip([0, *changes], [*changes, rows.num_rows]):
+                    if start == end:
+                        continue
+                    name = lang.dictionary[int(codes[start])].as_py(), int(part[start])
+                    if not pieces or (pieces[-1]["lang"], pieces[-1]["part"]) != name:
+                        pieces.append({"lang": name[0], "part": name[1], "least": rows.column(2)[int(start)].as_py(), "path": path, "start": done + int(start), "n": 0})
+                    pieces[-1]["n"] += int(end - start)
+                done += rows.num_rows
+        yield pa.RecordBatch.from_pylist(pieces, pa.schema([("lang", pa.string()), ("part", pa.int32()), ("least", pa.int64()), ("path", pa.string()), ("start", pa.int64()), ("n", pa.int64())]))
+
+    arrays = kept(arrays)
+    ranges = arrays.repartitionByRange(1 + arrays.count() // PIECE_ROWS, "lang", "part", "key").sortWithinPartitions("lang", "part", "key")
+    return ranges.mapInArrow(write, "lang string, part int, least long, path string, start long, n long").collect()
+
+
 def learn_languages(labelled: DataFrame) -> dict[str, LanguageModel]:
     """A model for each value of ``lang`` from all rows of ``labelled`` (``lang, text``); null ones are left out."""
 
@@ -113,14 +160,23 @@ def learn_languages(labelled: DataFrame) -> dict[str, LanguageModel]:
                 yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(distinct), pa.string()), pa.array(distinct.view(np.int64)), pa.array(counts)], ["lang", "sequence", "n"])
 
     rows = labelled.filter("lang IS NOT NULL").select("lang", "text").mapInArrow(count, "lang string, sequence long, n long")
-    counts = rows.groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
-    least = counts.groupBy("lang").agg((F.sum("n") * LEAST_SHARE).alias("least"))
-    found = counts.join(least, "lang").filter("n >= least").select("lang", "sequence", "n").toArrow()
-    models = {}
-    for lang in sorted(pc.unique(found["lang"]).to_pylist()):
-        own = found.filter(pc.equal(found["lang"], lang))
-        models[lang] = LanguageModel(own["sequence"].to_numpy().view(np.uint64), own["n"].to_numpy())
-    return models
+    levels = [kept(rows.groupBy("lang", F.col("sequence").alias("key")).agg(F.sum("n").alias("n")))]
+    for size in range(ORDER - 1, 0, -1):
+        # A shorter sequence counts in how many different longer ones it ends.
+        levels.append(levels[-1].groupBy("lang", F.col("key").bitwiseAND(F.lit(_suffix(size))).alias("key")).agg(F.count("*").alias("n")))
+    arrays, shorter = [], None
+    for size, level in enumerate(reversed(levels), 1):
+        level = level.withColumn("before", F.shiftrightunsigned("key", 16))
+        contexts = level.groupBy("lang", "before").agg(F.sum("n").alias("total"), (DISCOUNT * F.count("*") / F.sum("n")).alias("left"))
+        level = level.join(contexts, ["lang", "before"]).withColumn("end", F.col("key").bitwiseAND(F.lit(_suffix(size - 1))))
+        level = level.join(shorter, ["lang", "end"]) if shorter is not None else level.withColumn("passed", F.lit(1 / (1 << 16)))
+        level = kept(level.select("lang", "key", "n", ((F.col("n") - DISCOUNT) / F.col("total") + F.col("left") * F.col("passed")).alias("share")))
+        arrays.append(level.select("lang", F.lit(size).alias("part"), "key", F.log("share").alias("value")))
+        arrays.append(contexts.select("lang", F.lit(-size).alias("part"), F.col("before").alias("key"), F.log("left").alias("value")))
+        shorter = level.select("lang", F.col("key").alias("end"), F.col("share").alias("passed"))
+    entropy = level.groupBy("lang").agg((-F.sum(F.col("n") * F.log("share")) / F.sum("n")).alias("entropy")).collect()
+    pieces = _written(reduce(DataFrame.unionByName, arrays)) if entropy else []
+    return {r["lang"]: LanguageModel([p for p in pieces if p["lang"] == r["lang"]], r["entropy"]) for r in entropy}
 
 
 def identify_languages(documents: DataFrame, models: dict[str, LanguageModel], tolerance: float = 1.5) -> DataFrame:
