@@ -1,10 +1,12 @@
 """Finding benchmark items in documents by fingerprints of item-sized windows.
 
-Texts are compared as words (runs of letters and digits, in lower case) and their five-word shingles.
+Texts are compared as words (runs of letters and digits, in lower case) and their five-word shingles.  In
+scripts that set no blanks between words, such as Chinese, each character is a word.  An item of two to
+four words is one shingle as a whole.
 
 1. A shingle that a document shares with an item says where the item would start.  The window of the
    item's length at that place is looked at.  Any window as similar as asked for shares shingles.
-2. Each window and each item gets a 64-bit SimHash, a majority vote of its shingles on every bit.
+2. Each item and each different window gets a 64-bit SimHash, a majority vote of its shingles on every bit.
 3. Fingerprints are cut into 22 blocks.  Two that differ in at most 21 bits agree in a block, so a join
    on length, block number and block value finds all items within this radius of a window.
 4. The similarity of the shingles, weighted by how often each occurs, decides.
@@ -14,6 +16,8 @@ Everything runs on built-in functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,18 +26,29 @@ from loglens.llm.running_totals import broadcast_small, kept
 SHINGLE_WORDS = 5
 RADIUS = 21
 BLOCKS = RADIUS + 1
+# Scripts without blanks between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+
+
+def _worded(texts: DataFrame) -> DataFrame:
+    """``texts`` with column ``words`` in place of ``text``: a hash of each word.
+
+    The array comes out of a generator, so it is made once and not again wherever it is used."""
+    text = F.lower("text")
+    apart = F.when(text.rlike(f"[{UNSPACED}]"), F.regexp_replace(text, f"[{UNSPACED}]", " $0 ")).otherwise(text)
+    words = F.filter(F.split(apart, r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return texts.select("*", F.explode(F.array(F.transform(words, lambda w: F.xxhash64(w)))).alias("words")).drop("text")
 
 
-def _shingled(texts: DataFrame) -> DataFrame:
-    """``texts`` with column ``shingles`` in place of ``text``: a hash for every five consecutive words.
+def _shingles(words: str, size: int) -> Column:
+    """A hash for every ``size`` consecutive words, null if there are fewer."""
+    at = lambda i: F.xxhash64(*[F.col(words)[i + k] for k in range(size)])
+    return F.when(F.size(words) >= size, F.transform(F.sequence(F.lit(0), F.size(words) - size), at))
 
-    Each array comes out of a generator, so it is made once and not again wherever it is used."""
-    words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    hashed = texts.select("*", F.explode(F.array(F.transform(words, lambda w: F.xxhash64(w)))).alias("words"))
-    last = F.size("words") - SHINGLE_WORDS
-    at = lambda i: F.xxhash64(*[F.col("words")[i + k] for k in range(SHINGLE_WORDS)])
-    shingles = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), at))
-    return hashed.select("*", F.explode(F.array(shingles)).alias("shingles")).drop("words", "text")
+
+def _own_shingles(words: str) -> Column:
+    """Shingles of five words, or one of all words if there are two to four."""
+    return F.coalesce(*[_shingles(words, size) for size in range(SHINGLE_WORDS, 1, -1)])
 
 
 def _fingerprint(shingles: str) -> Column:
@@ -60,30 +75,38 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: floa
     """``doc_id, item_id, first_word, n_words, similarity``: where ``documents`` hold items of
     ``benchmark`` (``item_id, text``), one row for each document and item, the most similar window.
 
-    Items under five words are too short to tell a leak and find nothing, as do null texts.  Each of
+    A single word is no passage, so an item of one word finds nothing, as do null texts.  Each of
     repeated rows of a document gets a row.
     """
-    items = kept(_shingled(benchmark.select("item_id", "text")).filter("shingles IS NOT NULL").withColumn("fingerprint", _fingerprint("shingles")))
-    places = items.select(F.size("shingles").alias("length"), F.posexplode("shingles").alias("offset", "shingle")).distinct()
+    items = _worded(benchmark.select("item_id", "text")).select("item_id", F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("span"), _own_shingles("words").alias("shingles"))
+    items = kept(items.filter("shingles IS NOT NULL").withColumn("fingerprint", _fingerprint("shingles")))
+    places = broadcast_small(items.select("span", F.size("shingles").alias("length"), F.posexplode("shingles").alias("offset", "shingle")).distinct())
     texts = documents.select(F.xxhash64("text").alias("version"), "text")
-    # The size is taken first: used after the explode, it would drag the whole array into every row.
-    every = _shingled(texts).select("version", F.size("shingles").alias("total"), "shingles")
-    every = every.select("version", "total", F.posexplode("shingles").alias("at", "shingle"))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("total") - F.col("length")))
-    windows = kept(every.join(broadcast_small(places), "shingle").select("version", "length", start.alias("start")).distinct())
+    start, windows = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("total") - F.col("length"))), []
+    # Four sizes at most; as a rule all items have five words.
+    for span in sorted(r["span"] for r in items.select("span").distinct().collect()) or [SHINGLE_WORDS]:
+        shingled = _worded(texts).select("version", F.explode(F.array(_shingles("words", span))).alias("shingles"))
+        # The size is taken first: used after the explode, it would drag the whole array into every row.
+        every = shingled.select("version", F.size("shingles").alias("total"), "shingles").select("version", "total", F.posexplode("shingles").alias("at", "shingle"))
+        windows.append(every.join(places.filter(F.col("span") == span), "shingle").select("version", "span", "length", start.alias("start")))
+    windows = kept(reduce(DataFrame.unionByName, windows).distinct())
 
     held = texts.join(broadcast_small(windows.select("version").distinct()), "version", "left_semi").dropDuplicates(["version"])
-    windows = windows.join(_shingled(held), "version").withColumn("shingles", F.slice("shingles", F.col("start") + 1, F.col("length")))
-    windows = kept(windows.withColumn("fingerprint", _fingerprint("shingles")))
-    blocks = windows.select("version", "start", "length", "fingerprint", F.explode(_blocks("fingerprint")).alias("block"))
+    windows = windows.join(_worded(held), "version").withColumn("words", F.slice("words", F.col("start") + 1, F.col("length") + F.col("span") - 1))
+    windows = kept(windows.withColumn("content", F.xxhash64("words")))
+    # Many documents may hold the same passage; it is compared once.
+    contents = windows.dropDuplicates(["content"]).select("content", "length", F.explode(F.array(_own_shingles("words"))).alias("shingles"))
+    contents = kept(contents.withColumn("fingerprint", _fingerprint("shingles")))
+    blocks = contents.select("content", "length", "fingerprint", F.explode(_blocks("fingerprint")).alias("block"))
     others = items.select("item_id", F.size("shingles").alias("length"), F.col("fingerprint").alias("other"), F.explode(_blocks("fingerprint")).alias("block"))
     near = blocks.join(others, ["length", "block"]).filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= RADIUS)
-    near = near.select("version", "start", "length", "item_id").distinct()
-
-    pairs = near.join(windows.select("version", "start", "length", "shingles"), ["version", "start", "length"])
+    pairs = near.select("content", "item_id").distinct().join(contents.select("content", "shingles"), "content")
     pairs = pairs.join(items.select("item_id", F.col("shingles").alias("item")), "item_id").withColumn("similarity", _similarity("shingles", "item"))
-    best = F.max_by(F.struct(F.col("start").alias("first_word"), (F.col("length") + SHINGLE_WORDS - 1).alias("n_words"), "similarity"), F.struct("similarity", -F.col("start")))
-    leaks = kept(pairs.filter(F.col("similarity") >= similarity).groupBy("version", "item_id").agg(best.alias("best")))
+    alike = kept(pairs.filter(F.col("similarity") >= similarity).select("content", "item_id", "similarity"))
+
+    found = windows.select("version", "start", "content", F.size("words").alias("n_words")).join(broadcast_small(alike), "content")
+    best = F.max_by(F.struct(F.col("start").alias("first_word"), "n_words", "similarity"), F.struct("similarity", -F.col("start")))
+    leaks = kept(found.groupBy("version", "item_id").agg(best.alias("best")))
     named = documents.select("doc_id", F.xxhash64("text").alias("version"))
     return named.join(broadcast_small(leaks), "version").select("doc_id", "item_id", "best.*")
 

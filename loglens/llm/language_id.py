@@ -36,34 +36,46 @@ UNKNOWN = "und"
 @cache
 def _letters() -> np.ndarray:
     """The 16-bit code of each code point: of its lower-case form, or 0 for anything but a letter."""
-    codes = np.zeros(0x110000, np.uint64)
+    codes = np.zeros(0x110000, np.uint16)
     for point in range(0x110000):
         if (sign := chr(point)).isalpha():
             codes[point] = ord(sign.lower()[0]) % 0xFFFF or 1
     return codes
 
 
-def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every character of each text packed with the three before it, and the texts' bounds."""
-    data, _ = ta.utf8(texts)
-    points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-    bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False))]).astype(np.int64)
-    codes = _letters()[points]
-    keep = codes > 0
-    keep[1:] |= codes[:-1] > 0
-    # What ends one text is no mark before the next.
-    first = bounds[:-1][bounds[:-1] < len(codes)]
-    keep[first] = codes[first] > 0
-    codes, bounds = codes[keep], np.concatenate([[0], np.cumsum(keep)])[bounds]
-    packed = codes.copy()
-    for back in range(1, ORDER):
-        before = np.zeros_like(codes)
-        before[back:] = codes[:-back] if len(codes) > back else 0
-        for k in range(back):
-            at = bounds[:-1] + k
-            before[at[at < len(codes)]] = 0
-        packed |= before << np.uint64(16 * back)
-    return packed, bounds
+def _letter_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 16-bit codes of each text's letters, with 0 for each run of other characters after a letter, and the texts' bounds."""
+    parts, bounds = [], [0]
+    for text in texts:
+        raw, after_letter, size = (text.as_py() or "").encode("utf-32-le", "replace"), False, 0
+        for start in range(0, len(raw), 4 * ta.SLICE_BYTES):
+            codes = _letters()[np.frombuffer(raw, np.uint32, min(ta.SLICE_BYTES, (len(raw) - start) // 4), start)]
+            keep = codes > 0
+            keep[1:] |= codes[:-1] > 0
+            keep[0] |= after_letter
+            after_letter = bool(codes[-1])
+            parts.append(codes[keep])
+            size += len(parts[-1])
+        bounds.append(bounds[-1] + size)
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint16), np.array(bounds, np.int64)
+
+
+def _sequences(codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Every character packed with the three before it in its text, in pieces, each with its place."""
+    for start in range(0, len(codes), ta.SLICE_BYTES):
+        end = min(start + ta.SLICE_BYTES, len(codes))
+        packed = codes[start:end].astype(np.uint64)
+        opens = bounds[(bounds >= start - ORDER) & (bounds < end)]
+        for back in range(1, ORDER):
+            before = np.zeros(end - start, np.uint64)
+            known = codes[max(0, start - back) : max(0, end - back)]
+            before[len(before) - len(known) :] = known
+            for k in range(back):
+                # What ends one text is not before the next.
+                at = opens + k - start
+                before[at[(at >= 0) & (at < len(before))]] = 0
+            packed |= before << np.uint64(16 * back)
+        yield start, packed
 
 
 @cache
@@ -155,9 +167,9 @@ def learn_languages(labelled: DataFrame) -> dict[str, LanguageModel]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in ta.text_slices(batches):
             for lang in pc.unique(rows.column(0)):
-                packed, _ = _sequences(rows.column(1).filter(pc.equal(rows.column(0), lang)))
-                distinct, counts = np.unique(packed, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(distinct), pa.string()), pa.array(distinct.view(np.int64)), pa.array(counts)], ["lang", "sequence", "n"])
+                for _, packed in _sequences(*_letter_codes(rows.column(1).filter(pc.equal(rows.column(0), lang)))):
+                    distinct, counts = np.unique(packed, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(distinct), pa.string()), pa.array(distinct.view(np.int64)), pa.array(counts)], ["lang", "sequence", "n"])
 
     rows = labelled.filter("lang IS NOT NULL").select("lang", "text").mapInArrow(count, "lang string, sequence long, n long")
     levels = [kept(rows.groupBy("lang", F.col("sequence").alias("key")).agg(F.sum("n").alias("n")))]
@@ -192,13 +204,15 @@ def identify_languages(documents: DataFrame, models: dict[str, LanguageModel], t
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.array([m.entropy for m in shared.value])
         for rows in ta.text_slices(batches):
-            packed, bounds = _sequences(rows.column(1))
-            distinct, place = _indexed(packed)
+            codes, bounds = _letter_codes(rows.column(1))
             filled = np.flatnonzero(np.diff(bounds) > 0)
             entropy = np.zeros((len(names), rows.num_rows))
-            for k, model in enumerate(shared.value if len(filled) else []):
-                values = model.log_probability(distinct)[place]
-                entropy[k, filled] = -np.add.reduceat(values, bounds[:-1][filled]) / np.diff(bounds)[filled]
+            for start, packed in _sequences(codes, bounds):
+                distinct, place = _indexed(packed)
+                here = np.flatnonzero((bounds[1:] > start) & (bounds[:-1] < start + len(packed)) & (np.diff(bounds) > 0))
+                for k, model in enumerate(shared.value):
+                    entropy[k, here] -= np.add.reduceat(model.log_probability(distinct)[place], np.maximum(bounds[here] - start, 0))
+            entropy[:, filled] /= np.diff(bounds)[filled]
             has = np.zeros(rows.num_rows, bool)
             has[filled] = len(names) > 0
             best = entropy.argmin(axis=0) if names else np.zeros(rows.num_rows, int)

@@ -45,17 +45,29 @@ class QualityModel(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -30, 30)))
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each text and their bounds."""
-    data, bounds = ta.utf8(texts)
-    lengths, wide = np.diff(bounds), data.astype(np.uint32)
-    room = np.repeat(bounds[1:], lengths) - np.arange(len(data))
-    gram, parts = wide.copy(), []
+def _grams(data: np.ndarray, bounds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each size of n-grams the feature at every byte, and whether the n-gram ends inside the text."""
+    wide, parts = data.astype(np.uint32), []
+    room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
+    gram = wide.copy()
     for size in range(2, max(SIZES) + 1):
         gram[: len(data) - size + 1] |= wide[size - 1 :] << np.uint32(8 * (size - 1)) if len(data) >= size else 0
         if size in SIZES:
             hashed = (gram * np.uint32(0x9E3779B1) + np.uint32(size)) * np.uint32(0x85EBCA6B) >> np.uint32(32 - FEATURE_BITS)
             parts.append((hashed, room >= size))
+    return parts
+
+
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of each text and their bounds."""
+    data, bounds = ta.utf8(texts)
+    if len(data) > ta.SLICE_BYTES and len(texts) == 1:
+        # Pieces of a long text overlap, so that no n-gram is cut.
+        pieces = (data[at : at + ta.SLICE_BYTES + max(SIZES) - 1] for at in range(0, len(data), ta.SLICE_BYTES))
+        whole = np.unique(np.concatenate([np.unique(hashed[fits]) for piece in pieces for hashed, fits in _grams(piece, np.array([0, len(piece)]))]))
+        parts, gram_bounds = [(whole, np.ones(len(whole), bool))], np.array([0, len(whole)])
+    else:
+        parts, gram_bounds = _grams(data, bounds), bounds
     starts, ends, words = ta.word_spans(data, bounds)
     hashes, runs = ta.span_hashes(data, starts, ends), []
     again = np.concatenate([hashes[1:] == hashes[:-1], [False]]) if len(hashes) else np.zeros(0, bool)
@@ -66,7 +78,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         runs.append(total[np.maximum(words[:-1], words[1:] - length)] > total[words[:-1]])
     numbers = np.arange(LONGEST_RUN - 1, dtype=np.uint32)
     out, counts = [], []
-    for start, end, *repeats in zip(bounds[:-1], bounds[1:], *runs):
+    for start, end, *repeats in zip(gram_bounds[:-1], gram_bounds[1:], *runs):
         own = np.concatenate([*(hashed[start:end][fits[start:end]] for hashed, fits in parts), numbers[repeats]])
         own.sort()
         own = own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own
@@ -79,7 +91,7 @@ def learn_quality(labelled: DataFrame, sample: int = 8_000, epochs: int = 10, co
     """A model from ``labelled`` (``text, good``, 1 or 0; null ones are left out).
 
     Log-count ratios come from all rows.  The linear model is fitted on about ``sample`` rows drawn by
-    a hash of the text.  With one class or none, every text gets that class's smoothed share.
+    a hash of all columns.  With one class or none, every text gets that class's smoothed share.
     """
     size = 1 << FEATURE_BITS
 
@@ -97,7 +109,9 @@ def learn_quality(labelled: DataFrame, sample: int = 8_000, epochs: int = 10, co
         columns = [np.append(used, -1), *(np.append(total[k][used], texts[k]) for k in (0, 1))]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["feature", "bad", "good"])
 
-    rows = labelled.filter("good IS NOT NULL").select("text", F.col("good").cast("int").alias("good"))
+    # Copies of a text differ in their other columns, such as an id, and are drawn one by one.
+    draw = F.xxhash64(*labelled.columns)
+    rows = labelled.filter("good IS NOT NULL").select("text", F.col("good").cast("int").alias("good"), draw.alias("version"))
     found = rows.mapInArrow(count, "feature long, bad long, good long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow()
     counts, texts = np.zeros((2, size)), np.zeros(2)
     feature = found["feature"].to_numpy()
@@ -112,8 +126,7 @@ def learn_quality(labelled: DataFrame, sample: int = 8_000, epochs: int = 10, co
 
     # The sample takes as many of the rarer class as of the other, as far as there are.
     share = [min(1.0, sample / 2 / n) for n in texts]
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    chosen = rows.filter(draw < F.when(F.col("good") == 1, share[1]).otherwise(share[0]))
+    chosen = rows.filter(F.pmod("version", F.lit(1 << 20)) / float(1 << 20) < F.when(F.col("good") == 1, share[1]).otherwise(share[0]))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in ta.text_slices(batches):
@@ -137,7 +150,7 @@ def learn_quality(labelled: DataFrame, sample: int = 8_000, epochs: int = 10, co
         yield pa.RecordBatch.from_arrays([pa.array([weight.tobytes()], pa.binary()), pa.array([slope]), pa.array([offset])], ["weight", "slope", "offset"])
 
     # The sample is bounded, so one task can fit it; the driver gets the weights only.
-    drawn = chosen.withColumn("version", F.xxhash64("text")).mapInArrow(gather, "version long, good int, features array<int>")
+    drawn = chosen.mapInArrow(gather, "version long, good int, features array<int>")
     model = drawn.repartition(1).sortWithinPartitions("version", "good").mapInArrow(fit, "weight binary, slope double, offset double").first()
     # The curve is fitted on the balanced sample, so the classes' true shares are put back.
     offset = model["offset"] + float(np.log(texts[1] * share[0] / (texts[0] * share[1])))
@@ -188,9 +201,9 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, good`` of the labelled documents that models may be fitted on."""
+    """``doc_id, text, good`` of the labelled documents that models may be fitted on."""
     marks = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("good"))
-    return documents.filter(~held_out()).select("doc_id", "text").join(broadcast_small(marks), "doc_id").select("text", "good")
+    return documents.filter(~held_out()).select("doc_id", "text").join(broadcast_small(marks), "doc_id").select("doc_id", "text", "good")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

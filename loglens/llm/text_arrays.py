@@ -7,13 +7,14 @@ text ``t`` owns the entries ``bounds[t]`` to ``bounds[t + 1]`` of the array they
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Texts handled at a time; a longer text is handled alone.  Temporary arrays take about 60 times this.
-SLICE_BYTES = 4 << 20
+# Texts handled at a time; a longer text is handled alone, and what takes many times its size piece by piece.
+SLICE_BYTES = 1 << 20
 
 ASCII_BLANK = np.zeros(256, bool)
 ASCII_BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -23,8 +24,6 @@ ASCII_LOWER[ord("A") : ord("Z") + 1] += 32
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_powers = np.ones(1, np.uint64)
-_inverses = np.ones(1, np.uint64)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -70,23 +69,56 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+@cache
+def _powers(factor: np.uint64) -> np.ndarray:
+    steps = np.full(SLICE_BYTES + 1, factor)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+def _span_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial of each span of at most ``SLICE_BYTES`` entries: a running sum over all gives each as one difference."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    codes = data if data.dtype == np.uint64 else _BYTE_CODES[data]
+    np.cumsum(codes * _powers(_FACTOR)[: len(data)], out=total[1:])
+    return (total[ends] - total[starts]) * _powers(_INVERSE)[starts]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of ``data[start:end]``, equal for equal content wherever it stands.
 
-    ``data`` holds bytes, or unsigned 64-bit hashes of parts to be joined.
-    A running polynomial sum over all bytes gives each span's hash as one difference.
+    ``data`` holds bytes, or unsigned 64-bit hashes of parts to be joined.  It may be of any length.
     """
-    global _powers, _inverses
-    if len(_powers) <= len(data):
-        steps = np.full(len(data) + 1, _FACTOR)
-        steps[0] = 1
-        _powers = np.cumprod(steps, dtype=np.uint64)
-        steps[1:] = _INVERSE
-        _inverses = np.cumprod(steps, dtype=np.uint64)
-    total = np.zeros(len(data) + 1, np.uint64)
-    codes = data if data.dtype == np.uint64 else _BYTE_CODES[data]
-    np.cumsum(codes * _powers[: len(data)], out=total[1:])
-    return mixed((total[ends] - total[starts]) * _inverses[starts])
+    if len(data) <= SLICE_BYTES:
+        return mixed(_span_sums(data, starts, ends))
+    out, order = np.zeros(len(starts), np.uint64), np.argsort(starts, kind="stable")
+    ordered, at = starts[order], 0
+    while at < len(order):
+        base = ordered[at]
+        stop = int(np.searchsorted(ordered, base + SLICE_BYTES // 2))
+        own = order[at:stop]
+        short = own[ends[own] <= base + SLICE_BYTES]
+        out[short] = _span_sums(data[base : base + SLICE_BYTES], starts[short] - base, ends[short] - base)
+        for k in own[ends[own] > base + SLICE_BYTES]:
+            for part in range(starts[k], ends[k], SLICE_BYTES):
+                piece = data[part : min(part + SLICE_BYTES, ends[k])]
+                power = pow(int(_FACTOR), int(part - starts[k]), 1 << 64)
+                out[k : k + 1] += _span_sums(piece, np.array([0]), np.array([len(piece)])) * np.uint64(power)
+        at = stop
+    return mixed(out)
+
+
+def pieces_at_blanks(data: np.ndarray) -> Iterator[np.ndarray]:
+    """``data`` in pieces of about ``SLICE_BYTES`` bytes that begin with an ASCII blank; one without blanks may be longer."""
+    start, end = 0, SLICE_BYTES
+    while end < len(data):
+        blanks = np.flatnonzero(ASCII_BLANK[data[end : end + SLICE_BYTES]])
+        if len(blanks):
+            yield data[start : end + blanks[0]]
+            start = end + blanks[0]
+            end = start
+        end += SLICE_BYTES
+    yield data[start:]
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

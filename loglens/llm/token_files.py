@@ -62,6 +62,12 @@ class PieceTokenizer:
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids back to back and each text's bounds among them."""
+        if len(data) > 2 * ta.SLICE_BYTES and len(bounds) == 2:
+            ids = np.concatenate([self.encode(piece, np.array([0, len(piece)]))[0] if len(piece) < len(data) else self._encode(piece, bounds)[0] for piece in ta.pieces_at_blanks(data)])
+            return ids, np.array([0, len(ids)])
+        return self._encode(data, bounds)
+
+    def _encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, ends, words = ta.word_spans(data, bounds)
         if not len(starts):
             return np.zeros(0, np.uint16), np.zeros(len(bounds), np.int64)
