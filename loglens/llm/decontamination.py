@@ -30,13 +30,13 @@ BLOCKS = RADIUS + 1
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
 
-def _worded(texts: DataFrame) -> DataFrame:
-    """``texts`` with column ``words`` in place of ``text``: a hash of each word.
+def _worded(texts: DataFrame, apart: bool) -> DataFrame:
+    """``texts`` with column ``words`` in place of ``text``: a hash of each word.  ``apart`` makes each
+    character of scripts without blanks a word.
 
     The array comes out of a generator, so it is made once and not again wherever it is used."""
-    text = F.lower("text")
-    apart = F.when(text.rlike(f"[{UNSPACED}]"), F.regexp_replace(text, f"[{UNSPACED}]", " $0 ")).otherwise(text)
-    words = F.filter(F.split(apart, r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    text = F.regexp_replace(F.lower("text"), f"[{UNSPACED}]", " $0 ") if apart else F.lower("text")
+    words = F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: w != "")
     return texts.select("*", F.explode(F.array(F.transform(words, lambda w: F.xxhash64(w)))).alias("words")).drop("text")
 
 
@@ -78,21 +78,23 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, similarity: floa
     A single word is no passage, so an item of one word finds nothing, as do null texts.  Each of
     repeated rows of a document gets a row.
     """
-    items = _worded(benchmark.select("item_id", "text")).select("item_id", F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("span"), _own_shingles("words").alias("shingles"))
+    # Characters of scripts without blanks can only matter if items hold some.
+    apart = benchmark.filter(F.col("text").rlike(f"[{UNSPACED}]")).limit(1).count() > 0
+    items = _worded(benchmark.select("item_id", "text"), apart).select("item_id", F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("span"), _own_shingles("words").alias("shingles"))
     items = kept(items.filter("shingles IS NOT NULL").withColumn("fingerprint", _fingerprint("shingles")))
     places = broadcast_small(items.select("span", F.size("shingles").alias("length"), F.posexplode("shingles").alias("offset", "shingle")).distinct())
     texts = documents.select(F.xxhash64("text").alias("version"), "text")
     start, windows = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("total") - F.col("length"))), []
     # Four sizes at most; as a rule all items have five words.
     for span in sorted(r["span"] for r in items.select("span").distinct().collect()) or [SHINGLE_WORDS]:
-        shingled = _worded(texts).select("version", F.explode(F.array(_shingles("words", span))).alias("shingles"))
+        shingled = _worded(texts, apart).select("version", F.explode(F.array(_shingles("words", span))).alias("shingles"))
         # The size is taken first: used after the explode, it would drag the whole array into every row.
         every = shingled.select("version", F.size("shingles").alias("total"), "shingles").select("version", "total", F.posexplode("shingles").alias("at", "shingle"))
         windows.append(every.join(places.filter(F.col("span") == span), "shingle").select("version", "span", "length", start.alias("start")))
     windows = kept(reduce(DataFrame.unionByName, windows).distinct())
 
     held = texts.join(broadcast_small(windows.select("version").distinct()), "version", "left_semi").dropDuplicates(["version"])
-    windows = windows.join(_worded(held), "version").withColumn("words", F.slice("words", F.col("start") + 1, F.col("length") + F.col("span") - 1))
+    windows = windows.join(_worded(held, apart), "version").withColumn("words", F.slice("words", F.col("start") + 1, F.col("length") + F.col("span") - 1))
     windows = kept(windows.withColumn("content", F.xxhash64("words")))
     # Many documents may hold the same passage; it is compared once.
     contents = windows.dropDuplicates(["content"]).select("content", "length", F.explode(F.array(_own_shingles("words"))).alias("shingles"))

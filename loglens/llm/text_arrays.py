@@ -37,6 +37,9 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
             end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
+        # A worker lives on after its task; what Arrow holds in reserve would add up over the stages of a job.
+        del batch, bounds
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
