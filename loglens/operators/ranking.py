@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from loglens.session import reliable_checkpoint
 
 
-def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[Column], name: str = "position") -> DataFrame:
+def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[Column], name: str = "position", kind: str = "int") -> DataFrame:
     sorted_rows = reliable_checkpoint(
         df.orderBy(*[F.col(c).asc() for c in group_cols], *order_cols)
         .withColumn("_pid", F.spark_partition_id())
@@ -35,5 +35,5 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[Column],
     w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     joined = sorted_rows.join(stats, [*group_cols, "_pid"])
-    pos = (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int")
+    pos = (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast(kind)
     return joined.withColumn(name, pos).drop("_pid", "_mid", "_first", "_n", "_off")

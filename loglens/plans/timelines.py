@@ -25,12 +25,12 @@ LAST = 9_223_372_036_854_775_807
 GIB = 1024**3
 
 
-def _file_order(df: DataFrame) -> DataFrame:
+def in_file_order(df: DataFrame) -> DataFrame:
     """Add ``_seq``: the line number, unknown numbers last; order is (_seq, line_id)."""
     return df.withColumn("_seq", F.coalesce(F.col("line_no"), F.lit(LAST)))
 
 
-def _line_bucket() -> Column:
+def line_bucket() -> Column:
     """Bucket of a line in that order; lines without a number are cut by their id."""
     unnumbered = F.when(F.col("line_no").isNull(), F.floor(F.col("line_id") / LINE_BUCKET)).otherwise(0)
     return F.struct(F.floor(F.col("_seq") / LINE_BUCKET).alias("part"), unnumbered.alias("unnumbered"))
@@ -49,7 +49,7 @@ def out_of_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = parse.once(
         recs.where(F.col("well_formed") & F.col("file_name").isNotNull()).select("line_id", "file_name", "line_no", "time_ns")
     )
-    scanned = scans.running_max_before(_file_order(recs), ["file_name"], _line_bucket(), ["_seq", "line_id"], "time_ns", "_prev_max")
+    scanned = scans.running_max_before(in_file_order(recs), ["file_name"], line_bucket(), ["_seq", "line_id"], "time_ns", "_prev_max")
     return scanned.where(F.col("_prev_max") > F.col("time_ns")).select(
         "line_id", "file_name", "line_no", (F.col("_prev_max") - F.col("time_ns")).alias("behind_ns")
     )
@@ -74,7 +74,7 @@ def continuations(lines: DataFrame, *cols: Column) -> DataFrame:
     is_cont = (strip_trailing_ws(value) != "") & (value.rlike(r"^\s") | value.startswith("Caused by:"))
     narrow = parse.once(lines.select("line_id", "file_name", "line_no", F.coalesce(is_cont, F.lit(False)).alias("_cont"), *cols))
     head = F.when(~F.col("_cont"), F.col("line_id"))
-    anchored = scans.last_value_through(_file_order(narrow), ["file_name"], _line_bucket(), ["_seq", "line_id"], head, "head_line_id")
+    anchored = scans.last_value_through(in_file_order(narrow), ["file_name"], line_bucket(), ["_seq", "line_id"], head, "head_line_id")
     return anchored.where(F.col("_cont") & F.col("head_line_id").isNotNull()).drop("_cont", "file_name", "line_no")
 
 

@@ -7,7 +7,8 @@ changing types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG_LINES = T.StructType(
@@ -134,6 +135,33 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.schema(TEXT_LINES).option("lineSep", "\n").text(paths)
 
 
+def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``line_id, host, file_name, line_no, value`` of every line in the raw log files below ``folder``.
+
+    Only a line feed ends a line.  ``file_name`` is the path below ``folder``, ``host`` its part after
+    ``logs/``.  Spark may read a file in several pieces: a line's number is its place in the piece plus the
+    lines of the pieces before it.  ``line_id`` counts the lines of all files in order of their names, so
+    it is the same on every run over the same files.
+    """
+    text = spark.read.schema(TEXT_LINES).option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    lines = text.select("value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_row"))
+    # One row for each piece.  A piece's rows lie one after the other in one partition.
+    pieces = lines.groupBy("_path", "_start").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    before = lambda w: F.coalesce(F.sum("_n").over(w.orderBy("_path", "_start").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    pieces = pieces.select("_path", "_start", "_first", before(Window.partitionBy("_path")).alias("_in_file"), before(Window.partitionBy()).alias("_in_all"))
+    place = F.col("_row") - F.col("_first") + 1
+    # Paths are encoded as in a URL, but for the plus sign.
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath()
+    path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
+    name = F.substring_index(path, root.rstrip("/") + "/", -1)
+    numbered = lines.join(pieces, ["_path", "_start"]).withColumn("file_name", name)
+    host = F.regexp_extract("file_name", "logs/([^/]*)/", 1)
+    return numbered.select(
+        (F.col("_in_all") + place).alias("line_id"), F.when(F.col("file_name").rlike("logs/[^/]*/"), host).alias("host"), "file_name", (F.col("_in_file") + place).alias("line_no"), "value"
+    )
+
+
 def scan_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered source line once, byte for byte.
 
