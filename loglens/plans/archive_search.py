@@ -1,6 +1,6 @@
 """Searching an archive of log lines for texts, with an index that tells which files can't hold them.
 
-The index is a Bloom filter for each file over the sequences of three characters in its lines.  A file
+The index is a Bloom filter for each file over the sequences of three and of five characters in its lines.  A file
 that lacks one of a text's sequences holds no line with the text and is left unread.  Lines are archived
 in order of their message templates, so that lines which are alike lie in few files.
 """
@@ -21,13 +21,14 @@ SEARCHES = ("no space left", "segment 777", "key k1f", "Zoë")
 LINES_SCHEMA, INDEX_SCHEMA = "line_id long, value string", "file string, bucket long, bits binary"
 # Bits for each file; the built-in bitmaps have 32,768 each.
 FILTER_BITS = 32 * 32_768
-GRAM = 3
+GRAMS = (3, 5)
 
 
 def _places(value: Column) -> Column:
-    """The filter's bits for every three characters of ``value``."""
-    starts = F.when(F.length(value) >= GRAM, F.sequence(F.lit(1), F.length(value) - GRAM + 1))
-    return F.array_distinct(F.transform(starts, lambda at: F.pmod(F.xxhash64(F.substring(value, at, F.lit(GRAM))), F.lit(FILTER_BITS)) + 1))
+    """The filter's bits for every three and every five characters of ``value``."""
+    starts = lambda size: F.when(F.length(value) >= size, F.sequence(F.lit(1), F.length(value) - size + 1)).otherwise(F.array().cast("array<int>"))
+    grams = F.flatten(F.array(*[F.transform(starts(size), lambda at: F.substring(value, at, F.lit(size))) for size in GRAMS]))
+    return F.array_distinct(F.transform(grams, lambda gram: F.pmod(F.xxhash64(gram), F.lit(FILTER_BITS)) + 1))
 
 
 def write_searchable(lines: DataFrame, path: str, lines_per_file: int = 1_000_000) -> None:
