@@ -42,7 +42,8 @@ def line_stream(spark: SparkSession, tables_dir: str, name: str = "log_lines", m
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str):
+def run_available(writer, checkpoint: str):
+    """Runs a stream to the end of the available input."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
@@ -86,7 +87,7 @@ def land(
     def store(batch: DataFrame, number: int) -> None:
         rows(batch).withColumn("batch", F.lit(number).cast("long")).write.mode("append").parquet(f"{root}/landed")
 
-    _run(line_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger).writeStream.foreachBatch(store), f"{root}/checkpoint")
+    run_available(line_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger).writeStream.foreachBatch(store), f"{root}/checkpoint")
     schema = rows(spark.createDataFrame([], tables.LOG_LINES)).withColumn("batch", F.lit(0).cast("long")).schema
     return spark.read.schema(schema).parquet(f"{root}/landed") if tables.path_exists(spark, f"{root}/landed") else spark.createDataFrame([], schema)
 
@@ -130,7 +131,7 @@ def ingest_batch(batch: DataFrame, parsed_path: str, quarantine_path: str) -> No
 def ingest_lines(spark: SparkSession, source: DataFrame, parsed_path: str, quarantine_path: str, checkpoint: str) -> DataFrame:
     """Run the ingestion stream to the end of the available input; return the parsed table."""
     writer = source.writeStream.foreachBatch(lambda df, _id: ingest_batch(df, parsed_path, quarantine_path))
-    _run(writer, checkpoint)
+    run_available(writer, checkpoint)
     if not tables.path_exists(spark, parsed_path):
         return spark.createDataFrame([], parse_schema(spark))
     return spark.read.schema(parse_schema(spark)).parquet(parsed_path).select(*parse.PARSED_COLUMNS)
@@ -156,13 +157,9 @@ def stream_ingest_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- results over landed rows ------------------------------------------------------------
 
 
-def _levels(lines: DataFrame) -> DataFrame:
-    return parse.log_records(lines).where(F.col("n_tokens") >= 3).select("line_id", "level")
-
-
-def stream_level_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None) -> DataFrame:
-    landed = land(spark, tables_dir, "stream-level-counts", _levels, max_files_per_trigger, work_dir)
-    return landed.dropDuplicates(["line_id"]).groupBy("level").agg(F.count("*").alias("n_lines"))
+def leveled_lines(lines: DataFrame) -> DataFrame:
+    """``line_id, ingest_ts, level`` of all deliveries with three tokens or more."""
+    return parse.log_records(lines).where(F.col("n_tokens") >= 3).select("line_id", "ingest_ts", "level")
 
 
 def _landed_times(spark: SparkSession, tables_dir: str, label: str, max_files_per_trigger: int | None, work_dir: str | None) -> DataFrame:
@@ -214,17 +211,3 @@ def stream_sliding_error_rate(spark: SparkSession, tables_dir: str, max_files_pe
 
 def stream_thread_sessions(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None) -> DataFrame:
     return sessions_of(_landed_times(spark, tables_dir, "stream-thread-sessions", max_files_per_trigger, work_dir).where(~F.col("late")))
-
-
-def stream_late_lines(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None) -> DataFrame:
-    return late_lines(_landed_times(spark, tables_dir, "stream-late-lines", max_files_per_trigger, work_dir))
-
-
-def _deliveries(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("line_id").agg(F.min("ingest_ts").alias("ingest_ts"), F.first("value").alias("value"), F.count("*").alias("n"))
-
-
-def stream_dedup_lines(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None) -> DataFrame:
-    """Each line once with its first arrival and its number of deliveries."""
-    landed = land(spark, tables_dir, "stream-dedup-lines", _deliveries, max_files_per_trigger, work_dir).dropDuplicates(["line_id", "batch"])
-    return landed.groupBy("line_id").agg(F.min("ingest_ts").alias("first_ingest_ts"), F.first("value").alias("value"), F.sum("n").alias("n_deliveries"))

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from loglens.plans import error_analyses, line_analyses, oracle_sql, report_sorting, reports, requests, storage, synthetic, timelines
-from loglens.streaming import jobs as streams
+from loglens.streaming import jobs as streams, result_tables
 
 TABLES = ["log_lines", "log_files", "report_lines", "incident_marks", "interval_requests", "synth_runs", "level_ranges"]
 
@@ -54,12 +54,13 @@ CASES = [
     ("multi_interval_level_distribution", requests.multi_interval_level_distribution, oracle_sql.MULTI_INTERVAL_LEVEL_DISTRIBUTION_SQL),
     ("multi_interval_error_seconds", requests.multi_interval_error_seconds, oracle_sql.MULTI_INTERVAL_ERROR_SECONDS_SQL),
     ("multi_pattern_longest_message", requests.multi_pattern_longest_message, oracle_sql.MULTI_PATTERN_LONGEST_MESSAGE_SQL),
-    ("stream_late_lines", streams.stream_late_lines, oracle_sql.LATE_LINES_SQL),
+    ("stream_late_lines", result_tables.stream_late_lines, oracle_sql.LATE_LINES_SQL),
     ("stream_errors_per_second_window", streams.stream_errors_per_second_window, oracle_sql.ON_TIME_ERRORS_PER_SECOND_SQL),
+    ("final_errors_per_second", result_tables.final_errors_per_second, oracle_sql.ON_TIME_ERRORS_PER_SECOND_SQL),
     ("stream_sliding_error_rate", streams.stream_sliding_error_rate, oracle_sql.ON_TIME_SLIDING_ERROR_RATE_SQL),
     ("stream_thread_sessions", streams.stream_thread_sessions, oracle_sql.ON_TIME_THREAD_SESSIONS_SQL),
-    ("stream_dedup_lines", streams.stream_dedup_lines, oracle_sql.DEDUP_LINES_SQL),
-    ("stream_level_counts", streams.stream_level_counts, oracle_sql.LEVEL_COUNTS_SQL),
+    ("stream_dedup_lines", result_tables.stream_dedup_lines, oracle_sql.DEDUP_LINES_SQL),
+    ("stream_level_counts", result_tables.stream_level_counts, oracle_sql.LEVEL_COUNTS_SQL),
     ("ingest_log_lines", streams.ingest_log_lines, oracle_sql.PARSED_LOG_TABLE_SQL),
     ("stream_ingest_log_lines", streams.stream_ingest_log_lines, oracle_sql.PARSED_LOG_TABLE_SQL),
     ("upsert_parsed_logs", storage.upsert_parsed_logs, oracle_sql.UPSERTED_LOGS_SQL),

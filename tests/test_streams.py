@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.plans import reports
-from loglens.streaming import jobs
+from loglens.streaming import jobs, result_tables
 
 
 def _split_copy(spark, sf_dir, parts=4):
@@ -25,7 +25,7 @@ def _same(a, b):
 
 def test_stream_level_counts_match_batch(spark, sf_tiny):
     src = _split_copy(spark, sf_tiny)
-    got = jobs.stream_level_counts(spark, src)
+    got = result_tables.stream_level_counts(spark, src)
     assert _same(got, reports.level_counts(reports.parse.log_records(spark.read.parquet(f"{sf_tiny}/log_lines.parquet"))))
 
 
@@ -46,7 +46,7 @@ def test_stream_windows_match_batch(spark, sf_tiny):
 
 def test_dedup_counts_deliveries(spark, sf_tiny):
     src = _split_copy(spark, sf_tiny)
-    got = jobs.stream_dedup_lines(spark, src)
+    got = result_tables.stream_dedup_lines(spark, src)
     lines = spark.read.parquet(f"{sf_tiny}/log_lines.parquet")
     assert got.count() == lines.select("line_id").distinct().count()
     assert got.agg(F.sum("n_deliveries")).first()[0] == lines.count()
@@ -94,15 +94,15 @@ def test_results_do_not_depend_on_micro_batches(spark, scattered):
     timed = jobs.timed_lines(lines).cache()
     on_time = timed.where(~F.col("late"))
     expected = {
-        jobs.stream_level_counts: reports.level_counts(reports.parse.log_records(lines)),
+        result_tables.stream_level_counts: reports.level_counts(reports.parse.log_records(lines)),
         jobs.stream_errors_per_second_window: jobs.errors_per_second(timed),
         jobs.stream_sliding_error_rate: jobs.sliding_error_rate(timed),
         jobs.stream_thread_sessions: jobs.sessions_of(on_time),
-        jobs.stream_late_lines: jobs.late_lines(timed),
+        result_tables.stream_late_lines: jobs.late_lines(timed),
     }
     for job, want in expected.items():
         assert _same(job(spark, src, max_files_per_trigger=1), want), job.__name__
-    once = jobs.stream_dedup_lines(spark, src, max_files_per_trigger=1)
+    once = result_tables.stream_dedup_lines(spark, src, max_files_per_trigger=1)
     assert once.count() == lines.select("line_id").distinct().count()
     assert once.agg(F.sum("n_deliveries")).first()[0] == lines.count()
 
@@ -112,9 +112,9 @@ def test_stream_goes_on_where_it_stopped(spark, sf_tiny):
     root, work = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="work-")
     half = F.col("line_id") % 2 == 0
     lines.where(half).write.parquet(f"{root}/log_lines.parquet/part=1")
-    jobs.stream_level_counts(spark, root, work_dir=work)
+    result_tables.stream_level_counts(spark, root, work_dir=work)
     lines.where(~half).unionByName(lines.where(half).limit(50)).write.parquet(f"{root}/log_lines.parquet/part=2")
-    assert _same(jobs.stream_level_counts(spark, root, work_dir=work), reports.level_counts(reports.parse.log_records(lines)))
+    assert _same(result_tables.stream_level_counts(spark, root, work_dir=work), reports.level_counts(reports.parse.log_records(lines)))
 
 
 def test_ingestion_survives_a_first_batch_of_malformed_lines(spark, sf_tiny):
