@@ -6,6 +6,9 @@ strings on directly following lines, such as those of a private key, are one blo
 primed with a dictionary of common identifiers, compresses the text around the block with and without
 the candidate: the bytes it adds are its novelty.  Names and words cost little, random keys cost nearly
 their length.
+
+A string under 16 characters costs nearly its length, too, if it is an ordinary word.  So a short one is a
+candidate only if it mixes letters and digits and follows a sensitive word closely on the same line.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import hashlib
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -33,6 +37,9 @@ SENSITIVE = re.compile("(?:auth|bearer|cookie|credential|key|passphrase|private|
 NAME = re.compile(f"{SENSITIVE.pattern}(?=[+/_=-])", re.ASCII | re.IGNORECASE)
 STRING = re.compile("[A-Za-z0-9+/_=-]{16,}")
 CANDIDATE = re.compile("(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]).{16,}")
+SHORT = re.compile("(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{6,15}(?![A-Za-z0-9+/_=-])")
+# Characters after a sensitive word in which a short string may begin.
+CLOSE = 24
 NEXT_LINE = re.compile(r"[^\S\n]*\n[^\S\n]*")
 CONTEXT = 200
 IDENTIFIERS = (
@@ -59,11 +66,15 @@ class NoveltyMeter:
 
         primer = zstandard.ZstdCompressionDict(identifiers.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._compressor = zstandard.ZstdCompressor(level=9, dict_data=primer, write_content_size=False)
+        # The parts of a string share their context.
+        self._size_of_context = lru_cache(maxsize=1)(self._size)
 
     def share(self, text: str, start: int, end: int, around: str) -> float:
         """Bytes that ``text[start:end]`` adds to ``around``, per character."""
-        size = lambda s: len(self._compressor.compress(s.encode("utf-8", "replace")))
-        return (size(around + text[start:end]) - size(around)) / (end - start)
+        return (self._size(around + text[start:end]) - self._size_of_context(around)) / (end - start)
+
+    def _size(self, text: str) -> int:
+        return len(self._compressor.compress(text.encode("utf-8", "replace")))
 
 
 def _blocks(text: str) -> Iterator[tuple[str, bool, list[tuple[int, int]]]]:
@@ -92,6 +103,19 @@ def _blocks(text: str) -> Iterator[tuple[str, bool, list[tuple[int, int]]]]:
         yield finished()
 
 
+def _novel_from(text: str, start: int, end: int, around: str, meter: NoveltyMeter, novelty: float) -> int | None:
+    """Where the secret in a string begins: at its start if the whole is novel, else after a sensitive word
+    that is joined to it without a sign between them.  Each stretch between such words is measured once."""
+    if CANDIDATE.fullmatch(text, start, end) and meter.share(text, start, end, around) >= novelty:
+        return start
+    at = start
+    for low, high in [*(word.span() for word in SENSITIVE.finditer(text, start, end)), (end, end)]:
+        if at > start and CANDIDATE.fullmatch(text, at, low) and meter.share(text, at, low, around) >= novelty:
+            return at
+        at = high
+    return None
+
+
 def secret_spans(text: str, meter: NoveltyMeter, novelty: float = 0.8) -> list[tuple[int, int, int]]:
     """``start, kind, end`` of all secrets in order; positions are code points, ``kind`` an index of KINDS."""
     low = text.lower()
@@ -101,15 +125,21 @@ def secret_spans(text: str, meter: NoveltyMeter, novelty: float = 0.8) -> list[t
         spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     known = sorted((start, end) for start, _, end in spans)
     starts, reach = [start for start, _ in known], [0, *accumulate((end for _, end in known), max)]
+    free = lambda start, end: reach[bisect_left(starts, end)] <= start
     for around, named, block in _blocks(text):
         for start, end in block if named else ():
-            if reach[bisect_left(starts, end)] > start:
-                continue
-            # A word may also be joined to its secret without a sign between them.
-            for at in (start, *(word.end() for word in SENSITIVE.finditer(text, start, end))):
-                if CANDIDATE.fullmatch(text, at, end) and meter.share(text, at, end, around) >= novelty:
-                    spans.append((at, 3, end))
-                    break
+            if free(start, end) and (at := _novel_from(text, start, end, around, meter, novelty)) is not None:
+                spans.append((at, 3, end))
+    short = set()
+    for word in SENSITIVE.finditer(text):
+        limit = min(len(text), word.end() + CLOSE + 16)
+        found = SHORT.search(text, word.end(), limit)
+        if found and found.start() <= word.end() + CLOSE and (found.end() < limit or limit == len(text)) and "\n" not in text[word.end() : found.start()]:
+            short.add(found.span())
+    for start, end in short:
+        around = text[max(0, start - CONTEXT) : start] + text[end : end + CONTEXT]
+        if free(start, end) and meter.share(text, start, end, around) >= novelty:
+            spans.append((start, 3, end))
     return sorted(spans)
 
 
