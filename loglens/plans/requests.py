@@ -1,10 +1,11 @@
 """Many interval analyses in one pass: each stored request has its own interval,
 pattern and optional level, host and day filters.
 
-Lines are read and de-duplicated once.  Requests are expanded over the minutes of
-day their interval covers and equi-joined to the lines on the line's minute, so each
-line meets only the requests whose interval can hold it (a range join by buckets, not
-a cross product).  What qualifies is counted where it is found.
+Lines are read once and tried against each distinct pattern where they are read.
+Requests are expanded over the minutes of day their interval covers and equi-joined to
+the lines on pattern and minute, so each line meets only the requests whose interval can
+hold it (a range join by buckets, not a cross product).  Only what qualifies is shuffled,
+to count repeated deliveries once.
 """
 
 from __future__ import annotations
@@ -16,18 +17,28 @@ from pyspark.sql import functions as F
 from loglens.functions.logline import time_ns_of
 from loglens.operators import aggregates as agg
 from loglens.operators import parse
+from loglens.session import reliable_checkpoint
 from loglens.sources import tables
 
 NANOS_PER_MINUTE = 60 * 1_000_000_000
+# Minutes of requests, at about 100 bytes each, that every task may hold.
+MOST_BROADCAST = 500_000
 
 
-def with_usable_pattern(spark: SparkSession, requests: DataFrame) -> DataFrame:
-    """Requests whose pattern is a valid regular expression.
-
-    The distinct texts, short ones that someone wrote as settings, are tried on the driver."""
+def usable_patterns(spark: SparkSession, requests: DataFrame) -> list[str]:
+    """The distinct patterns of ``requests`` that are valid regular expressions: short texts that someone wrote as settings."""
     texts = [r[0] for r in requests.select("pattern").where(F.col("pattern").isNotNull()).distinct().collect()]
-    usable = spark.createDataFrame([(t,) for t in texts if _compiles(spark, t)], "pattern string")
-    return requests.join(usable, "pattern", "left_semi")
+    return sorted(t for t in texts if _compiles(spark, t))
+
+
+def numbered(spark: SparkSession, requests: DataFrame, patterns: list[str]) -> DataFrame:
+    """``requests`` that have one of ``patterns``, with its number as ``pattern_no``."""
+    return requests.join(F.broadcast(spark.createDataFrame(list(enumerate(patterns)), "pattern_no int, pattern string")), "pattern")
+
+
+def found_patterns(text: Column, patterns: list[str]) -> Column:
+    """The numbers of the ``patterns`` that occur in ``text``; each is a literal, so it is compiled once."""
+    return F.array_compact(F.array(*[F.when(text.rlike(p), F.lit(k)) for k, p in enumerate(patterns)]).cast("array<int>"))
 
 
 def _compiles(spark: SparkSession, pattern: str) -> bool:
@@ -47,34 +58,26 @@ def valid_requests(requests: DataFrame) -> DataFrame:
 
 
 def qualifying_lines(spark: SparkSession, lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """``request_id, level, time_text`` for every line that qualifies for a request.
+    """``request_id, line_id, level, time_text`` for every line that qualifies for a request.
 
     Rows that share a request_id are alternatives of one request, so a line counts once for it.
     """
-    settings = ["start_ns", "end_ns", "pattern", "level_text", "host", "log_date"]
+    patterns = usable_patterns(spark, requests)
     covered = F.sequence(F.floor(F.col("start_ns") / NANOS_PER_MINUTE), F.floor(F.col("end_ns") / NANOS_PER_MINUTE))
-    reqs = valid_requests(with_usable_pattern(spark, requests)).select("request_id", F.struct(*settings).alias("r"), F.explode(covered).alias("minute"))
-    reqs = reqs.groupBy("request_id", "minute").agg(F.collect_set("r").alias("alternatives"))
+    settings = [F.col(c).alias(f"_{c}") for c in ("start_ns", "end_ns", "level_text", "host", "log_date")]
+    reqs = reliable_checkpoint(numbered(spark, valid_requests(requests), patterns).select("request_id", "pattern_no", *settings, F.explode(covered).alias("minute")))
+    # With few requests, lines stay where they are until they qualify.
+    reqs = F.broadcast(reqs) if reqs.count() <= MOST_BROADCAST else reqs
 
     recs = parse.log_records(lines).where((F.col("n_tokens") >= 6) & F.col("time_ns").isNotNull())
     recs = recs.select(
-        "line_id", "host", "event_date", "time_ns", "time_text", "level", "message_token",
-        F.floor(F.col("time_ns") / NANOS_PER_MINUTE).alias("minute"),
+        "line_id", "host", "event_date", "time_ns", "time_text", "level", F.floor(F.col("time_ns") / NANOS_PER_MINUTE).alias("minute"),
+        F.explode(found_patterns(F.col("message_token"), patterns)).alias("pattern_no"),
     )
-    recs = parse.once(recs.join(reqs.select("minute").distinct(), "minute", "left_semi"))
-
-    def holds(r: Column) -> Column:
-        same = lambda asked, own: asked.isNull() | F.coalesce(own == asked, F.lit(False))
-        return (
-            (F.col("time_ns") > r["start_ns"])
-            & (F.col("time_ns") < r["end_ns"])
-            & (r["level_text"].isNull() | F.coalesce(F.contains(F.col("level"), r["level_text"]), F.lit(False)))
-            & same(r["host"], F.col("host"))
-            & same(r["log_date"], F.col("event_date"))
-            & F.regexp_like(F.col("message_token"), r["pattern"])
-        )
-
-    return recs.join(reqs, "minute").where(F.exists("alternatives", holds)).select("request_id", "level", "time_text")
+    same = lambda asked, own: F.col(asked).isNull() | F.coalesce(F.col(own) == F.col(asked), F.lit(False))
+    level = F.col("_level_text").isNull() | F.coalesce(F.contains("level", "_level_text"), F.lit(False))
+    holds = (F.col("time_ns") > F.col("_start_ns")) & (F.col("time_ns") < F.col("_end_ns")) & level & same("_host", "host") & same("_log_date", "event_date")
+    return parse.once(recs.join(reqs, ["minute", "pattern_no"]).where(holds).select("request_id", "line_id", "level", "time_text"))
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,11 +105,11 @@ def multi_pattern_longest_message(spark: SparkSession, tables_dir: str) -> DataF
     Lines are counted per level and word first, so each distinct word is tried once against each
     distinct pattern, whatever the number of its lines.
     """
-    reqs = with_usable_pattern(spark, _requests(spark, tables_dir)).select("request_id", "pattern")
-    patterns = F.array(*[F.lit(r[0]) for r in reqs.select("pattern").distinct().collect()]).cast("array<string>")
+    requests = _requests(spark, tables_dir)
+    patterns = usable_patterns(spark, requests)
     recs = parse.log_records(tables.read_log_lines(spark, tables_dir)).where(F.col("n_tokens") >= 6)
     words = parse.once(recs.select("line_id", "level", "message_token")).groupBy("level", "message_token").agg(F.count("*").alias("n"))
-    found = F.filter(patterns, lambda p: F.regexp_like(F.col("message_token"), p))
-    hits = words.select("level", "n", agg.code_points(F.col("message_token")).alias("len"), F.explode(found).alias("pattern"))
-    per_pattern = hits.groupBy("pattern", "level").agg(F.sum("n").alias("n_lines"), F.max("len").alias("max_length"))
-    return reqs.join(per_pattern, "pattern").select("request_id", "level", "n_lines", "max_length")
+    found = F.explode(found_patterns(F.col("message_token"), patterns)).alias("pattern_no")
+    hits = words.select("level", "n", agg.code_points(F.col("message_token")).alias("len"), found)
+    per_pattern = hits.groupBy("pattern_no", "level").agg(F.sum("n").alias("n_lines"), F.max("len").alias("max_length"))
+    return numbered(spark, requests, patterns).join(per_pattern, "pattern_no").select("request_id", "level", "n_lines", "max_length")
