@@ -6,6 +6,7 @@ text ``t`` owns the entries ``bounds[t]`` to ``bounds[t + 1]`` of the array they
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import cache
 
@@ -37,9 +38,17 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
             end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
-        # A worker lives on after its task; what Arrow holds in reserve would add up over the stages of a job.
         del batch, bounds
-        pa.default_memory_pool().release_unused()
+        _give_back_memory()
+
+
+def _give_back_memory() -> None:
+    """Returns freed memory to the system.
+
+    A worker lives on after its task; what Arrow and the C library hold in reserve would add up over the stages of a job."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
