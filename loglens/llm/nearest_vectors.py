@@ -8,7 +8,8 @@ probability only, the search ends.
 
 The projections are cut into cells by a kd-tree whose upper levels are fitted on a bounded sample.
 Every vector is indexed in its cell.  A query searches its own cell first and then the other cells
-that the test leaves, and within a cell the kd-tree's leaves by increasing projected distance.
+that the test leaves, and within a cell the kd-tree's leaves by increasing projected distance.  The
+same test is put to each vector of a leaf; exact products are computed only for those that pass.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ from pyspark.sql import functions as F
 
 from loglens.llm.running_totals import kept
 
-DIRECTIONS = 8
+DIRECTIONS = 16
 CELL_VECTORS, LEAF_VECTORS = 8_192, 256
 # Vectors that the upper tree levels are fitted on.
 SAMPLE = 50_000
 QUERIES_AT_A_TIME = 1_024
-# The 0.97 quantile of the normal distribution: a true neighbour is missed with a probability of 3 %.
-CONFIDENCE = 1.88
+# The 0.93 quantile of the normal distribution: a true neighbour is missed with a probability of 7 % at most.
+CONFIDENCE = 1.48
+# Exact products of pairs computed at once.
+PAIRS_AT_A_TIME = 65_536
 
 
 def _chi_square_limit() -> float:
@@ -94,14 +97,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     same = Window.partitionBy("embedding").orderBy("vec_id")
     stored = rows.withColumn("place", F.row_number().over(same)).filter(F.col("place") <= k + 1)
 
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toArrow()
-    points = sample["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, common["size"])
     directions = np.random.default_rng(5).standard_normal((common["size"] + 1, DIRECTIONS))
     plain = Projection(directions, norm, np.zeros(0, np.int64), np.zeros(0))
     levels = int(np.ceil(np.log2(max(1, common["count"] / CELL_VECTORS))))
-    index = Projection(directions, norm, *_split(plain.of(points, True), levels))
+    placement = "cell long, vec_id long, embedding array<double>, projected array<double>"
+    # Only projections of the sample come to the driver.
+    sample = rows.select("vec_id", "embedding").mapInArrow(_placer(plain), placement).select("vec_id", "projected")
+    sample = sample.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
+    index = Projection(directions, norm, *_split(_matrix(sample["projected"].combine_chunks()), levels))
 
-    placed = kept(stored.select("vec_id", "embedding").mapInArrow(_placer(index), "cell long, vec_id long, embedding array<double>, projected array<double>"))
+    placed = kept(stored.select("vec_id", "embedding").mapInArrow(_placer(index), placement))
     sides = [f(F.col("projected")[d]) for f in (F.min, F.max) for d in range(DIRECTIONS)]
     boxes = np.array([list(r) for r in placed.groupBy("cell").agg(*sides).collect()])
     asking = rows.filter("asks").select("vec_id", "embedding", F.lit(float("inf")).alias("reach"))
@@ -193,11 +198,24 @@ class _Leaves:
         leaf = Projection(index.directions, index.norm, *_split(projected, levels)).cells(projected)
         self.members = [m for k in range(2**levels) if len(m := np.flatnonzero(leaf == k))]
         self.low, self.high = (np.array([f(projected[m], axis=0) for m in self.members]) for f in (np.min, np.max))
-        self.ids, self.vectors, self.index = ids, vectors, index
+        self.ids, self.vectors, self.projected, self.index = ids, vectors, projected, index
+
+    def _products(self, asks: np.ndarray, members: np.ndarray, passed: np.ndarray) -> np.ndarray:
+        """Inner products of the pairs that passed, minus infinity for all others."""
+        if passed.mean() > 0.1:
+            # One matrix product is faster than that many single ones.
+            return np.where(passed, asks @ self.vectors[members].T, -np.inf)
+        scores = np.full(passed.shape, -np.inf)
+        who, which = np.nonzero(passed)
+        for start in range(0, len(who), PAIRS_AT_A_TIME):
+            a, b = who[start : start + PAIRS_AT_A_TIME], which[start : start + PAIRS_AT_A_TIME]
+            scores[a, b] = np.einsum("ij,ij->i", asks[a], self.vectors[members[b]])
+        return scores
 
     def nearest(self, queries: pa.RecordBatch, k: int, limit: float) -> pa.RecordBatch:
         asks, own, reach = _matrix(queries.column(2)), queries.column(1).to_numpy(), queries.column(3).to_numpy().copy()
-        far = _box_distances(self.index.of(asks, False), self.low, self.high)
+        flat = self.index.of(asks, False)
+        far = _box_distances(flat, self.low, self.high)
         order = np.argsort(far, axis=1)
         length = self.index.norm + (asks**2).sum(axis=1)
         best, place = np.full((len(own), k), -np.inf), np.full((len(own), k), -1)
@@ -208,12 +226,19 @@ class _Leaves:
                 break
             for leaf in np.unique(now[going]):
                 who, members = np.flatnonzero(going & (now == leaf)), self.members[leaf]
-                scores = asks[who] @ self.vectors[members].T
-                scores[self.ids[members] == own[who, None]] = -np.inf
-                scores = np.concatenate([best[who], scores], axis=1)
-                places = np.concatenate([place[who], np.broadcast_to(members, (len(who), len(members)))], axis=1)
+                points = self.projected[members]
+                apart = (flat[who] ** 2).sum(axis=1)[:, None] + (points**2).sum(axis=1) - 2 * flat[who] @ points.T
+                passed = (apart <= limit * reach[who, None]) & (self.ids[members] != own[who, None])
+                some = passed.any(axis=1)
+                if not some.any():
+                    continue
+                who, scores = who[some], self._products(asks[who[some]], members, passed[some])
                 # Equal vectors may differ in the last bits here; they count as equal.
-                top = np.lexsort((self.ids[places], -np.round(scores, 12)), axis=1)[:, :k]
+                scores = np.round(scores, 12)
+                some = ((scores >= best[who, -1:]) & (scores > -np.inf)).any(axis=1)
+                who, scores = who[some], np.concatenate([best[who[some]], scores[some]], axis=1)
+                places = np.concatenate([place[who], np.broadcast_to(members, (len(who), len(members)))], axis=1)
+                top = np.lexsort((self.ids[places], -scores), axis=1)[:, :k]
                 best[who], place[who] = np.take_along_axis(scores, top, 1), np.take_along_axis(places, top, 1)
                 reach[who] = np.minimum(reach[who], length[who] - 2 * best[who, -1])
         query, rank = np.nonzero(best > -np.inf)
