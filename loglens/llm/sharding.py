@@ -3,10 +3,10 @@
 Balanced label propagation: a document's label is its shard, and its neighbours are the documents
 of equal text.  In each round linked documents propose to move to the shard where most of their
 neighbours' bytes are; each shard accepts the share of them that its free capacity allows.  At last
-small documents, unlinked ones first, level the remaining differences.  Groups of copies that are
-large against a shard are placed before all others, the largest first, each as a whole in the emptiest
-shard; only one that fits into none is cut, and fills the emptiest shards.  Who moves is drawn by hashes, so a round needs no
-order among documents and reruns agree.
+small documents, unlinked ones first, level the remaining differences.  Documents and groups of copies
+that are large against a shard are placed before all others, the largest first, each as a whole in the
+emptiest shard; only a group that fits into none is cut, and fills the emptiest shards.  Who moves is drawn
+by hashes, so a round needs no order among documents and reruns agree.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from loglens.llm.running_totals import kept, uniform, with_running_total
 
 ROW_BYTES = 16
-# A group of copies is large from this part of a shard on.
-LARGE_PARTS = 20
+# A document or a group of copies is large from this part of a shard on.
+LARGE_PARTS = 200
 
 
 def balanced_shards(documents: DataFrame, shards: int = 40, rounds: int = 3, slack: float = 0.1) -> DataFrame:
@@ -44,16 +44,19 @@ def balanced_shards(documents: DataFrame, shards: int = 40, rounds: int = 3, sla
         return _numbered(rows.withColumn("shard", F.lit(0)))
     fair = total / shards
 
-    groups = rows.groupBy("same").agg(F.count("*").alias("members"), F.sum("size").alias("bytes")).filter("members > 1 AND same IS NOT NULL")
+    groups = rows.filter("same IS NOT NULL").groupBy("same").agg(F.count("*").alias("members"), F.sum("size").alias("bytes"))
     large = F.col("bytes") > fair / LARGE_PARTS
     # At most LARGE_PARTS groups for each shard are large.
-    places, room = _placed([(r["same"], r["bytes"]) for r in groups.filter(large).collect()], [fair] * shards)
+    places, room = _placed([(r["same"], r["bytes"], r["members"]) for r in groups.filter(large).collect()], [fair] * shards, fair / LARGE_PARTS)
     columns = ["_same", "shard", "from", "until", "cut"]
     types = [pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.bool_()]
     table = pa.table([pa.array([p[k] for p in places], t) for k, t in enumerate(types)], columns)
     own = (F.col("same") == F.col("_same")) & (F.col("order") >= F.col("from")) & (F.col("order") < F.col("until"))
-    rows = rows.join(F.broadcast(documents.sparkSession.createDataFrame(table)), own, "left")
-    rows = rows.join(groups.filter(~large).select("same", F.col("same").alias("unit")), "same", "left").drop("same", "_same", "from", "until")
+    rows = rows.join(F.broadcast(documents.sparkSession.createDataFrame(table)), own, "left").drop("_same", "from", "until")
+    # Null texts and large groups could be many rows of one key; they need no join.
+    settled = F.col("same").isNull() | F.col("cut").isNotNull()
+    small = groups.filter(~large & (F.col("members") > 1)).select("same", F.col("same").alias("unit"))
+    rows = rows.filter(settled).withColumn("unit", F.lit(None).cast("long")).unionByName(rows.filter(~settled).join(small, "same", "left")).drop("same")
     # All other documents start in shards drawn by the room that is left.
     rows = kept(rows.withColumn("shard", F.coalesce("shard", _filling({s: -max(1.0, r) for s, r in enumerate(room)}, shards, fair, -100)).cast("int")))
     linked, single = rows.filter("unit IS NOT NULL"), rows.filter("unit IS NULL")
@@ -67,7 +70,7 @@ def balanced_shards(documents: DataFrame, shards: int = 40, rounds: int = 3, sla
     for turn, movable in enumerate([alone & (F.col("size") <= fair / 8), *[alone & (F.col("size") <= typical)] * 5, *[cut] * 2, *[small] * 3]):
         load = rows.groupBy("shard").agg(F.sum("size").alias("bytes"), F.sum(F.when(movable, F.col("size"))).alias("movable")).collect()
         surplus = {r["shard"]: r["bytes"] - fair for r in load}
-        if max(abs(surplus.get(s, -fair)) for s in range(shards)) <= typical:
+        if max(abs(surplus.get(s, -fair)) for s in range(shards)) <= min(typical, fair / LARGE_PARTS):
             break
         leaves = [min(1.0, max(0.0, surplus.get(s, 0.0)) / max(1, {r["shard"]: r["movable"] or 0 for r in load}.get(s, 0))) for s in range(shards)]
         rows = kept(rows.withColumn("shard", F.when(movable & (uniform("order", F.lit(turn)) < _by_shard(leaves, "shard")), _filling(surplus, shards, fair, turn)).otherwise(F.col("shard"))))
@@ -79,15 +82,18 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balanced_shards(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
-def _placed(groups: list[tuple[int, int]], room: list[float]) -> tuple[list[tuple[int, int, float, float, bool]], list[float]]:
-    """Group, shard, the part of the group's members that goes there (from, until) and whether the group is cut; and the room left."""
+def _placed(groups: list[tuple[int, int, int]], room: list[float], excess: float) -> tuple[list[tuple[int, int, float, float, bool]], list[float]]:
+    """Group, shard, the part of the group's members that goes there (from, until) and whether the group is cut; and the room left.
+
+    A group of several members is cut if it exceeds the room of every shard by more than ``excess``.
+    """
     places, room = [], list(room)
-    for same, size in sorted(groups, key=lambda g: (-g[1], g[0])):
-        cut, done = size > max(room), 0.0
+    for same, size, members in sorted(groups, key=lambda g: (-g[1], g[0])):
+        cut, done = members > 1 and size > max(room) + excess, 0.0
         while done < size:
             shard = max(range(len(room)), key=room.__getitem__)
             # What rounding leaves over goes with the rest.
-            part = size - done if size - done <= room[shard] + 1 or room[shard] < 1 else room[shard]
+            part = size - done if not cut or size - done <= room[shard] + 1 or room[shard] < 1 else room[shard]
             places.append((same, shard, done / size, 1.0 if done + part >= size else (done + part) / size, cut))
             room[shard] -= part
             done += part
