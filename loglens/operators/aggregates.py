@@ -25,17 +25,6 @@ def code_points(text: Column) -> Column:
     return F.length(text).cast("long")
 
 
-def utf16_units(text: Column) -> Column:
-    """Length in UTF-16 code units, as a JVM string reports it."""
-    return (F.octet_length(F.encode(text, "UTF-16BE")) / 2).cast("long")
-
-
-def max_length_by(records: DataFrame, column: str, *keys: str, name: str = "max_length", unit: str = "char") -> DataFrame:
-    """Greatest length of ``column`` per group: in code points (``unit="char"``) or UTF-16 units."""
-    length = code_points if unit == "char" else utf16_units
-    return records.groupBy(*keys).agg(F.max(length(F.col(column))).alias(name))
-
-
 _UNIT_MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000}
 
 
