@@ -23,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions.logline import event_date_from_file
 from loglens.operators import filters as flt
 from loglens.operators import parse, scans
 from loglens.session import fresh_path
@@ -95,35 +96,33 @@ def land(
 # --- ingestion ----------------------------------------------------------------------
 
 
-def _append_new(batch: DataFrame, target: str, key: str, partition: str | None) -> None:
+def _append_new(batch: DataFrame, target: str, key: str, partition: str) -> None:
     """Append rows whose key is not stored yet; only the partitions the batch touches are read."""
     spark = batch.sparkSession
     rows = batch
     if os.path.exists(target) or tables.path_exists(spark, target):
         # A batch without rows leaves no file to take a schema from.
         stored = spark.read.schema(rows.schema).parquet(target)
-        if partition:
-            # The dates of one batch: a handful of values.
-            values = [r[0] for r in batch.select(partition).distinct().collect()]
-            cond = F.col(partition).isin([v for v in values if v is not None])
-            if any(v is None for v in values):
-                cond = cond | F.col(partition).isNull()
-            stored = stored.where(cond)
-        rows = rows.join(stored.select(key), key, "left_anti")
-    writer = rows.write.mode("append")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(target)
+        # The dates of one batch: a handful of values.
+        values = [r[0] for r in batch.select(partition).distinct().collect()]
+        cond = F.col(partition).isin([v for v in values if v is not None])
+        if any(v is None for v in values):
+            cond = cond | F.col(partition).isNull()
+        rows = rows.join(stored.where(cond).select(key), key, "left_anti")
+    rows.write.mode("append").partitionBy(partition).parquet(target)
 
 
 def ingest_batch(batch: DataFrame, parsed_path: str, quarantine_path: str) -> None:
-    """Store one batch: parsed rows by event_date, malformed lines with their reason."""
+    """Store one batch: parsed rows and malformed lines with their reason, both by their file's date.
+
+    A line that is delivered again, on whatever day, has the same file and so meets its first copy.
+    """
     batch = batch.persist()
     try:
         good = parse.parsed_log_table(batch)
         _append_new(good, parsed_path, "line_id", "event_date")
-        bad = parse.quarantine_malformed_lines(batch)
-        _append_new(bad, quarantine_path, "line_id", None)
+        bad = parse.quarantine_malformed_lines(batch).withColumn("event_date", event_date_from_file(F.col("file_name")))
+        _append_new(bad, quarantine_path, "line_id", "event_date")
     finally:
         batch.unpersist()
 

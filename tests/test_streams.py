@@ -63,14 +63,15 @@ def test_ingest_resumes_after_stop(spark, sf_tiny):
     late = lines.where(F.expr("unix_micros(cast(ingest_ts as timestamp))") > cut)
     early.write.parquet(f"{src}/part=1")
     jobs.ingest_lines(spark, jobs.line_stream(spark, os.path.dirname(src)), parsed, quarantine, checkpoint)
-    # Redeliver some early lines together with the later ones.
-    late.unionByName(early.limit(50)).write.parquet(f"{src}/part=2")
+    # Redeliver some early lines, and all malformed ones, together with the later ones.
+    malformed = early.join(jobs.parse.quarantine_malformed_lines(early).select("line_id"), "line_id", "left_semi")
+    late.unionByName(early.limit(50)).unionByName(malformed).write.parquet(f"{src}/part=2")
     result = jobs.ingest_lines(spark, jobs.line_stream(spark, os.path.dirname(src)), parsed, quarantine, checkpoint)
     batch = jobs.parse.parsed_log_table(lines)
     assert result.count() == result.select("line_id").distinct().count()
     assert _same(result, batch.select(*result.columns))
     bad = spark.read.parquet(quarantine)
-    assert bad.count() == bad.select("line_id").distinct().count()
+    assert bad.count() == bad.select("line_id").distinct().count() == jobs.parse.quarantine_malformed_lines(lines).count()
     assert bad.join(result, "line_id").count() == 0
 
 
