@@ -22,13 +22,17 @@ from loglens.llm import text_arrays as ta
 from loglens.llm.running_totals import broadcast_small, kept
 
 WINDOW_LINES, PASSAGE_WORDS = 3, 50
-SENTENCE_END = re.compile(r"""[.!?]["'\u201d\u2019)\]]*\s+|[\u3002\uff01\uff1f]+\s*""")
+BLANKS = " \t\n\v\f\r"
+SENTENCE_END = re.compile(r"""[.!?]["'\u201d\u2019)\]]*\s+|[\u3002\uff01\uff1f]+\s*""", re.ASCII)
+# The same signs as bytes: those that end a sentence before a blank, those that may stand between, and those that need no blank.
+MARKS, CLOSERS = (np.isin(np.arange(256), list(signs)) for signs in (b".!?", b"\"')]"))
+WIDE_CLOSERS, WIDE_MARKS = "\u201d\u2019", "\u3002\uff01\uff1f"
 
 
 def _sentences(text: str | None) -> Iterator[tuple[int, str]]:
     """Line number and text of each sentence; a line end ends a sentence, too, and blank lines have none."""
     for number, line in enumerate((text or "").split("\n")):
-        if line.strip():
+        if line.strip(BLANKS):
             start = 0
             for mark in SENTENCE_END.finditer(line):
                 yield number, line[start : mark.end()]
@@ -37,16 +41,50 @@ def _sentences(text: str | None) -> Iterator[tuple[int, str]]:
                 yield number, line[start:]
 
 
+def _places(data: np.ndarray, signs: str) -> np.ndarray:
+    """Where any of ``signs``, each of three bytes in UTF-8, begins."""
+    found = [np.zeros(0, np.int64)]
+    for first, second, third in (sign.encode() for sign in signs):
+        at = np.flatnonzero(data[:-2] == first)
+        found.append(at[(data[at + 1] == second) & (data[at + 2] == third)])
+    return np.sort(np.concatenate(found))
+
+
+def _sentence_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sentences of ``_sentences`` for all texts at once: text, line, start and end without blanks, number of words."""
+    starts, ends, _ = ta.word_spans(data, bounds)
+    wide = _places(data, WIDE_MARKS) + 3
+    inner = wide[(ends[np.searchsorted(ends, wide)] != wide) & ~np.isin(wide, wide - 3)]
+    closing = CLOSERS[data]
+    closing[(_places(data, WIDE_CLOSERS)[:, None] + np.arange(3)).ravel()] = True
+    closing = np.flatnonzero(closing)
+    # The first of the closing signs that stand together.
+    run = closing - np.arange(len(closing))
+    opening = closing[np.searchsorted(run, run)]
+
+    if len(inner):
+        starts, ends = np.sort(np.concatenate([starts, inner])), np.sort(np.concatenate([ends, inner]))
+    last = ends - 1
+    if len(closing):
+        at = np.minimum(np.searchsorted(closing, last), len(closing) - 1)
+        last = np.where(closing[at] == last, opening[at] - 1, last)
+    closed = (last >= starts) & MARKS[data[last]] | np.isin(ends, wide)
+    source, line = np.searchsorted(bounds, starts, "right") - 1, np.searchsorted(np.flatnonzero(data == ord("\n")), starts)
+    fresh = np.ones(len(starts), bool)
+    fresh[1:] = closed[:-1] | (np.diff(source) != 0) | (np.diff(line) != 0)
+    first = np.flatnonzero(fresh)
+    after = np.append(first[1:], len(starts)) if len(first) else first
+    return source[first], line[first], starts[first], ends[after - 1], after - first
+
+
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each window, its text, and its first sentence and the one after its last, counted in the text."""
-    found = [(k, n, s.strip(), len(s.split())) for k, text in enumerate(texts.to_pylist()) for n, s in _sentences(text)]
-    source, line, sentences, words = zip(*found) if found else ([],) * 4
-    source, line = np.array(source, np.int64), np.array(line, np.int64)
-    data, bounds = ta.utf8(pa.array(sentences, pa.string()))
-    hashes = ta.span_hashes(data, bounds[:-1], bounds[1:])
+    data, bounds = ta.utf8(texts)
+    source, line, starts, ends, words = _sentence_spans(data, bounds)
+    hashes = ta.span_hashes(data, starts, ends)
     opens, closes = np.searchsorted(source, source), np.searchsorted(source, source, "right")
 
-    total = np.concatenate([[0], np.cumsum(np.array(words, np.int64))])
+    total = np.concatenate([[0], np.cumsum(words)])
     at = np.arange(len(source))
     end = np.searchsorted(total, total[:-1] + PASSAGE_WORDS)
     start = np.searchsorted(total, total[1:] - PASSAGE_WORDS, "right") - 1
@@ -102,9 +140,12 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     windows = texts.mapInArrow(cut, "window long, doc_id long, version long, first int, last int")
     repeated = kept(windows.groupBy("window").count().filter("count > 1").select("window"))
     windows = kept(windows.join(broadcast_small(repeated), "window"))
-    place = F.struct("doc_id", "version", "first")
+    place = F.struct("doc_id", "version", "first", "last")
     origins = windows.groupBy("window").agg(F.min(place).alias("origin"), F.max(place).alias("latest")).filter("origin != latest")
-    later = windows.join(broadcast_small(origins), "window").filter(~place.eqNullSafe(F.col("origin")))
+    later = windows.join(broadcast_small(origins.select("window", "origin")), "window").filter(~place.eqNullSafe(F.col("origin")))
+    # A window that overlaps its own first occurrence covers only what lies behind that.
+    same = F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & F.col("version").eqNullSafe(F.col("origin.version"))
+    later = later.withColumn("first", F.when(same, F.greatest("first", "origin.last")).otherwise(F.col("first"))).filter("first < last")
     # A document has at most two covered spans for each sentence and one for each line.
     covered = later.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from loglens.session import reliable_checkpoint
 
@@ -41,6 +42,16 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))
 
 
-def broadcast_small(df: DataFrame, rows: int = 4_000_000) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``rows`` rows, else as it is, to be joined by shuffle."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+def broadcast_small(df: DataFrame, limit: int = 128 << 20) -> DataFrame:
+    """``df`` marked for broadcast if its rows take at most ``limit`` bytes, else as it is, to be joined by shuffle.
+
+    Columns are numbers, texts or structs of numbers.
+    """
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, StringType)]
+    size = df.agg(F.sum(sum(texts, F.lit(_row_bytes(df.schema))))).first()[0]
+    return F.broadcast(df) if (size or 0) <= limit else df
+
+
+def _row_bytes(schema: StructType) -> int:
+    """Bytes of a row without its texts, as Spark holds it: eight for each value, and each struct's place and marks of nulls."""
+    return 16 + sum(_row_bytes(f.dataType) if isinstance(f.dataType, StructType) else 8 for f in schema)
