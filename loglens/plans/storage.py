@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,19 +107,25 @@ def merge_batch(
     fresh.write.mode("append").partitionBy(partition, "_bucket").parquet(table)
 
 
+# Lines without a dated file name share one partition, so that a redelivery on another day finds them.
+UNDATED = dt.date(1970, 1, 1)
+
+
 def upsert_batches(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
     """Merge the well-formed lines day by day (by arrival day) into ``table``."""
     recs = parse.log_records(lines).where(F.col("well_formed"))
-    recs = reliable_checkpoint(
-        recs.select(
-            *UPSERT_COLUMNS,
-            F.coalesce(F.col("event_date"), F.to_date("ingest_ts")).alias("part_date"),
-            F.to_date("ingest_ts").alias("_day"),
-        )
+    recs = recs.select(
+        *UPSERT_COLUMNS,
+        F.coalesce(F.col("event_date"), F.lit(UNDATED)).alias("part_date"),
+        F.to_date("ingest_ts").alias("_day"),
     )
+    # Parsed once and stored by arrival day, so that each merge reads its own day only.
+    arrivals = fresh_path(spark, "arrivals")
+    recs.write.partitionBy("_day").parquet(arrivals)
+    recs = spark.read.schema(recs.schema).parquet(arrivals)
     days = [r[0] for r in recs.select("_day").distinct().orderBy("_day").collect()]  # arrival days: one per batch
     for day in days:
-        batch = parse.once(recs.where(F.col("_day") == F.lit(day)).drop("_day"))
+        batch = parse.once(recs.where(F.col("_day").eqNullSafe(F.lit(day))).drop("_day"))
         merge_batch(spark, table, batch, "line_id", "part_date", "ingest_ts")
     return spark.read.parquet(table).select(*UPSERT_COLUMNS)
 
