@@ -30,14 +30,18 @@ from loglens.session import fresh_path
 from loglens.sources import tables
 
 LATENESS_MICROS = 10 * 60 * 1_000_000
+# Stored bytes that a micro-batch of the ingestion takes: each one has fixed costs, so many small files share one.
+INGEST_BYTES = 256 * 1024 * 1024
 
 
-def line_stream(spark: SparkSession, tables_dir: str, name: str = "log_lines", max_files_per_trigger: int | None = None) -> DataFrame:
+def line_stream(spark: SparkSession, tables_dir: str, name: str = "log_lines", max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """``name`` under ``tables_dir`` as a stream: a folder of files, or one stored file."""
     path = tables.table_path(tables_dir, name)
     reader = spark.readStream.schema(tables.SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
@@ -96,15 +100,13 @@ def land(
 # --- ingestion ----------------------------------------------------------------------
 
 
-def _append_new(batch: DataFrame, target: str, key: str, partition: str) -> None:
-    """Append rows whose key is not stored yet; only the partitions the batch touches are read."""
+def _append_new(batch: DataFrame, target: str, key: str, partition: str, values: list) -> None:
+    """Append rows whose key is not stored yet; only the partitions the batch touches, ``values``, are read."""
     spark = batch.sparkSession
     rows = batch
     if os.path.exists(target) or tables.path_exists(spark, target):
         # A batch without rows leaves no file to take a schema from.
         stored = spark.read.schema(rows.schema).parquet(target)
-        # The dates of one batch: a handful of values.
-        values = [r[0] for r in batch.select(partition).distinct().collect()]
         cond = F.col(partition).isin([v for v in values if v is not None])
         if any(v is None for v in values):
             cond = cond | F.col(partition).isNull()
@@ -119,10 +121,12 @@ def ingest_batch(batch: DataFrame, parsed_path: str, quarantine_path: str) -> No
     """
     batch = batch.persist()
     try:
+        # The dates of one batch: a handful of values, found without parsing its lines.
+        dates = [r[0] for r in batch.select(event_date_from_file(F.col("file_name"))).distinct().collect()]
         good = parse.parsed_log_table(batch)
-        _append_new(good, parsed_path, "line_id", "event_date")
+        _append_new(good, parsed_path, "line_id", "event_date", dates)
         bad = parse.quarantine_malformed_lines(batch).withColumn("event_date", event_date_from_file(F.col("file_name")))
-        _append_new(bad, quarantine_path, "line_id", "event_date")
+        _append_new(bad, quarantine_path, "line_id", "event_date", dates)
     finally:
         batch.unpersist()
 
@@ -149,7 +153,7 @@ def ingest_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_ingest_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_path(spark, "stream-ingest")
-    source = line_stream(spark, tables_dir, max_files_per_trigger=1)
+    source = line_stream(spark, tables_dir, max_bytes_per_trigger=INGEST_BYTES)
     return ingest_lines(spark, source, f"{root}/parsed", f"{root}/quarantine", f"{root}/checkpoint")
 
 

@@ -1,6 +1,8 @@
 """Streaming jobs over a line table split into several arriving files."""
 
+import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
@@ -126,3 +128,14 @@ def test_ingestion_survives_a_first_batch_of_malformed_lines(spark, sf_tiny):
     assert jobs.ingest_lines(spark, jobs.line_stream(spark, root), *paths).count() == 0
     lines.write.parquet(f"{root}/log_lines.parquet/part=2")
     assert jobs.ingest_lines(spark, jobs.line_stream(spark, root), *paths).count() == jobs.parse.parsed_log_table(lines).count()
+
+
+@pytest.mark.parametrize(("size", "n_batches"), [(jobs.INGEST_BYTES, 1), (1, 4)])
+def test_small_files_are_ingested_together(spark, sf_tiny, monkeypatch, size, n_batches):
+    """Four small files make one micro-batch, or four if each file is a batch's worth; the table is the same."""
+    batches, ingest = [], jobs.ingest_batch
+    monkeypatch.setattr(jobs, "INGEST_BYTES", size)
+    monkeypatch.setattr(jobs, "ingest_batch", lambda *args: batches.append(args) or ingest(*args))
+    got = jobs.stream_ingest_log_lines(spark, _split_copy(spark, sf_tiny))
+    want = jobs.parse.parsed_log_table(spark.read.parquet(f"{sf_tiny}/log_lines.parquet"))
+    assert len(batches) == n_batches and _same(got, want.select(*got.columns))
