@@ -5,6 +5,8 @@ import glob
 import os
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from loglens.operators import parse
@@ -111,3 +113,23 @@ def test_a_new_day_leaves_the_others_alone(spark, odd_dir, tmp_path):
     weekly_stats.store_days(lines.where("file_name LIKE '%app.2026-11-20%'"), path)
     after = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/event_date=*/*.parquet")}
     assert before.items() < after.items() and len({os.path.dirname(f) for f in after}) == len({os.path.dirname(f) for f in before}) + 1
+
+
+def test_index_holds_sequences_within_lines():
+    places = lambda *values: set(np.flatnonzero(_held(*values)).tolist())
+    assert len(places("abc", "de", "", "fg")) == 1 and len(places("abcde")) == 4
+    assert places("Zoë was here", "x") == places("Zoë was here") and not places("ab", "cd")
+
+
+def _held(*values):
+    held = np.zeros(archive_search.FILTER_BITS, bool)
+    archive_search.mark_places(pa.array(["cut off", *values])[1:], held)
+    return held
+
+
+def test_search_finds_the_end_of_a_long_line(spark, tmp_path):
+    """A made-up line of two million characters."""
+    stored = spark.createDataFrame([(1, "x" * 2_000_000 + " the end"), (2, "short")], archive_search.LINES_SCHEMA)
+    archive_search.write_searchable(stored, str(tmp_path / "archive"), lines_per_file=1)
+    found, _ = archive_search.search_archive(spark, str(tmp_path / "archive"), ("the end",))
+    assert [r.line_id for r in found.collect()] == [1]
