@@ -100,9 +100,10 @@ def precursor_sequences(events: DataFrame, marks: DataFrame, least_share: float
     """``sequence, n_incident, n_normal``: sequences of up to three loggers that more incident marks have than normal ones.
 
     ``events`` are distinct ``host, us, logger``, ``marks`` are ``mark_id, host, us, is_incident``.  A mark has
-    a sequence if its host's lines of the half hour before it hold the loggers at increasing times.  The
-    earliest end of each sequence tells whether another logger can follow, so no lines are paired with
-    lines.  A sequence that too few incident marks have is not continued.
+    a sequence if its host's lines of the half hour before it hold the loggers at increasing times.  Another
+    logger can follow a sequence if its last line comes after the sequence's earliest end, so no lines are
+    paired with lines, and no task holds the sequences of many marks.  A sequence that too few incident
+    marks have is not continued.
     """
     wanted = marks.where("is_incident IN (0, 1)")
     incidents = marks.where("is_incident = 1").select(F.col("host").alias("_host"), F.col("us").alias("_us"))
@@ -115,22 +116,26 @@ def precursor_sequences(events: DataFrame, marks: DataFrame, least_share: float
     sides = wanted.select("mark_id", "is_incident", F.col("host").alias("_host"), F.col("us").alias("_end"), F.explode(F.array(half_hour, half_hour - 1)).alias("_part"))
     inside = (F.col("us") < F.col("_end")) & (F.col("us") >= F.col("_end") - LEAD_UP_US)
     before = events.withColumn("_at", half_hour).join(sides, (F.col("host") == F.col("_host")) & (F.col("_at") == F.col("_part"))).where(inside)
-    before = reliable_checkpoint(before.select("mark_id", "is_incident", "logger", "us"))
+    # One row for each mark and logger.
+    times = [F.min("us").alias("first"), F.max("us").alias("last"), F.collect_list("us").alias("times")]
+    heard = before.groupBy("mark_id", "is_incident", "logger").agg(*times)
 
-    def counted(ends: DataFrame) -> DataFrame:
-        """Sequences that enough incident marks have."""
+    def counted(having: DataFrame) -> DataFrame:
+        """Sequences that enough incident marks have, from one row for each mark and sequence."""
         of = lambda kind: F.sum((F.col("is_incident") == kind).cast("long"))
-        return ends.groupBy("sequence").agg(of(1).alias("n_incident"), of(0).alias("n_normal")).where(F.col("n_incident") >= least_share * n.get(1, 0))
-
-    ends = before.groupBy("mark_id", "is_incident", F.array("logger").alias("sequence")).agg(F.min("us").alias("end"))
-    found = []
-    for length in (1, 2, 3):
-        if length > 1:
-            onward = ends.join(before.select("mark_id", "logger", "us"), "mark_id").where(F.col("us") > F.col("end"))
-            ends = onward.groupBy("mark_id", "is_incident", F.concat("sequence", F.array("logger")).alias("sequence")).agg(F.min("us").alias("end"))
-        ends = reliable_checkpoint(ends)
-        found.append(reliable_checkpoint(counted(ends)))
-        ends = ends.join(found[-1].select("sequence"), "sequence", "left_semi")
+        found = having.groupBy("sequence").agg(of(1).alias("n_incident"), of(0).alias("n_normal"))
+        return reliable_checkpoint(found.where(F.col("n_incident") >= least_share * n.get(1, 0)))
+
+    heard = reliable_checkpoint(heard.withColumn("sequence", F.array("logger")))
+    found = [counted(heard)]
+    heard = heard.join(found[0].select("sequence"), "sequence", "left_semi")
+    after = heard.select("mark_id", F.col("logger").alias("next"), F.col("last").alias("_last"), F.col("times").alias("_times"))
+    follows = F.concat("sequence", F.array("next")).alias("sequence")
+    end = F.array_min(F.filter("_times", lambda us: us > F.col("first"))).alias("end")
+    pairs = heard.select("mark_id", "is_incident", "sequence", "first").join(after, "mark_id").where("first < _last").select("mark_id", "is_incident", follows, end)
+    found.append(counted(pairs))
+    pairs = pairs.join(found[1].select("sequence"), "sequence", "left_semi")
+    found.append(counted(pairs.join(after.drop("_times"), "mark_id").where("end < _last").select("is_incident", follows)))
     more = F.col("n_incident") * n.get(0, 0) > F.col("n_normal") * n.get(1, 0) if n.get(0) else F.lit(True)
     every = found[0].unionByName(found[1]).unionByName(found[2]).where(more & (F.col("n_incident") > 0))
     return every.select(F.array_join("sequence", " ").alias("sequence"), "n_incident", "n_normal")

@@ -79,3 +79,14 @@ def test_precursors_match_a_look_at_every_mark(spark):
     want = {s: (n, counts[0].get(s, 0)) for s, n in counts[1].items() if n >= 0.05 * totals[1] and n / totals[1] > counts[0].get(s, 0) / totals[0]}
     frames = spark.createDataFrame(sorted(events), "host string, us long, logger string"), spark.createDataFrame(marks, "mark_id long, host string, us long, is_incident int")
     assert {r.sequence: (r.n_incident, r.n_normal) for r in error_history.precursor_sequences(*frames).collect()} == want and want
+
+
+def test_precursors_keep_no_row_for_each_mark_and_sequence(spark, monkeypatch):
+    """Twenty hosts with the same twelve loggers, one after the other: 298 sequences, which all marks have."""
+    kept, keep = [], error_history.reliable_checkpoint
+    monkeypatch.setattr(error_history, "reliable_checkpoint", lambda df: kept.append(keep(df)) or kept[-1])
+    events = [(f"h{k}", at, f"l{at}") for k in range(20) for at in range(12)]
+    marks = [(k, f"h{k}", 100, 1) for k in range(20)]
+    frames = spark.createDataFrame(events, "host string, us long, logger string"), spark.createDataFrame(marks, "mark_id long, host string, us long, is_incident int")
+    assert {(r.n_incident, r.n_normal) for r in error_history.precursor_sequences(*frames).collect()} == {(20, 0)}
+    assert max(df.count() for df in kept) == 20 * 12
