@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.logline import event_date_from_file
@@ -159,6 +159,9 @@ def stream_ingest_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- results over landed rows ------------------------------------------------------------
 
+# Sliding minutes start every ten seconds.
+STEP_MICROS, STEPS, STEPS_PER_DAY = 10_000_000, 6, 8_640
+
 
 def leveled_lines(lines: DataFrame) -> DataFrame:
     """``line_id, ingest_ts, level`` of all deliveries with three tokens or more."""
@@ -177,13 +180,26 @@ def errors_per_second(timed: DataFrame) -> DataFrame:
 
 
 def sliding_error_rate(timed: DataFrame) -> DataFrame:
-    """Lines and errors per host and sliding minute over one row per line; late ones are left out."""
-    recs = timed.where(~F.col("late")).withColumn("_err", flt.is_error(F.col("level")).cast("long"))
-    out = recs.groupBy("host", F.window(_zoned("event_ts"), "1 minute", "10 seconds")).agg(
-        F.count("*").alias("n_lines"), F.sum("_err").alias("n_errors")
-    )
+    """Lines and errors per host and sliding minute over the deliveries of lines; late ones are left out.
+
+    Lines are counted once for each step of ten seconds.  A minute is put out with its first step that has lines,
+    from sums over the steps that follow, so no line is copied into its six minutes.
+    """
+    step = F.floor(scans.ntz_micros(F.col("event_ts")) / STEP_MICROS)
+    lines = timed.where(~F.col("late")).select("line_id", "host", step.alias("step"), flt.is_error(F.col("level")).alias("_err")).distinct()
+    # A day's last minutes reach into the next day, whose first steps both days get.
+    day = lambda at: F.floor(at / STEPS_PER_DAY)
+    days = F.array_distinct(F.array(day(F.col("step")), day(F.col("step") - STEPS + 1)))
+    steps = lines.groupBy("host", "step").agg(F.count("*").alias("n"), F.sum(F.col("_err").cast("long")).alias("err")).select("*", F.explode(days).alias("day"))
+    own = Window.partitionBy("host", "day").orderBy("step")
+    minutes = []
+    for back in range(STEPS):
+        ahead = own.rangeBetween(0, STEPS - 1 - back)
+        minutes.append(F.struct((F.col("step") - back).alias("start"), F.sum("n").over(ahead).alias("n_lines"), F.sum("err").over(ahead).alias("n_errors")))
+    found = steps.select("host", "day", F.lag("step").over(own).alias("_before"), F.array(*minutes).alias("minutes"))
+    found = found.select("host", "day", "_before", F.inline("minutes")).where((day(F.col("start")) == F.col("day")) & (F.col("_before").isNull() | (F.col("start") > F.col("_before"))))
     rate = F.col("n_errors") / F.col("n_lines")
-    return out.select("host", _zoneless(F.col("window.start")).alias("window_start"), "n_lines", "n_errors", rate.alias("error_rate"))
+    return found.select("host", scans.micros_to_ntz(F.col("start") * STEP_MICROS).alias("window_start"), "n_lines", "n_errors", rate.alias("error_rate"))
 
 
 def late_lines(timed: DataFrame) -> DataFrame:
@@ -209,7 +225,7 @@ def stream_errors_per_second_window(spark: SparkSession, tables_dir: str, max_fi
 
 
 def stream_sliding_error_rate(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None) -> DataFrame:
-    return sliding_error_rate(_landed_times(spark, tables_dir, "stream-sliding-error-rate", max_files_per_trigger, work_dir))
+    return sliding_error_rate(land(spark, tables_dir, "stream-sliding-error-rate", timed_rows, max_files_per_trigger, work_dir))
 
 
 def stream_thread_sessions(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None) -> DataFrame:

@@ -139,3 +139,19 @@ def test_small_files_are_ingested_together(spark, sf_tiny, monkeypatch, size, n_
     got = jobs.stream_ingest_log_lines(spark, _split_copy(spark, sf_tiny))
     want = jobs.parse.parsed_log_table(spark.read.parquet(f"{sf_tiny}/log_lines.parquet"))
     assert len(batches) == n_batches and _same(got, want.select(*got.columns))
+
+
+def test_sliding_minutes_reach_across_midnight(spark):
+    """Made-up lines around midnight, one of them delivered twice."""
+    midnight, draw = dt.datetime(2026, 11, 11), random.Random(3)
+    rows = [(k, draw.choice(["a", "b", None]), midnight + dt.timedelta(seconds=draw.randrange(-300, 300)), draw.random() < 0.1, draw.choice(["INFO", "ERROR"])) for k in range(60)]
+    want = {}
+    for _, host, ts, late, level in rows:
+        first = ts - dt.timedelta(seconds=ts.second % 10 + 50)
+        for k in range(0 if late else 6):
+            n = want.setdefault((host, first + dt.timedelta(seconds=10 * k)), [0, 0])
+            n[0], n[1] = n[0] + 1, n[1] + (level == "ERROR")
+    got = jobs.sliding_error_rate(spark.createDataFrame([*rows, rows[0]], "line_id long, host string, event_ts timestamp_ntz, late boolean, level string"))
+    found = got.collect()
+    assert {(r.host, r.window_start): [r.n_lines, r.n_errors] for r in found} == want and len(found) == len(want)
+    assert "Expand" not in got._jdf.queryExecution().toString()
