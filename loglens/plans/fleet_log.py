@@ -47,7 +47,12 @@ def write_merged(merged: DataFrame, path: str, max_file_bytes: int = 20 * sinks.
 def merge_fleet_log(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Every dated line once with its place in the merged log, which is written to ``path`` (default: a new shared folder)."""
     lines = tables.read_log_lines(spark, tables_dir)
-    texts = parse.once(lines.where("file_name IS NOT NULL").select("line_id", "value"))
+    # Dealt and sorted by line_id, texts lose their copies and meet their positions without another shuffle.
+    texts = lines.where("file_name IS NOT NULL").select("line_id", "value").repartition("line_id").dropDuplicates(["line_id"])
     merged = merged_positions(lines).join(texts, "line_id").select("line_id", "position", "event_ts", "value")
+    # Stored once: the text files and the result are both made from it.
+    stored = fresh_path(spark, "merged-lines")
+    merged.write.parquet(stored)
+    merged = spark.read.schema(merged.schema).parquet(stored)
     write_merged(merged, path or fresh_path(spark, "fleet-log"))
     return merged

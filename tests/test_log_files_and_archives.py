@@ -115,6 +115,11 @@ def test_a_new_day_leaves_the_others_alone(spark, odd_dir, tmp_path):
     assert before.items() < after.items() and len({os.path.dirname(f) for f in after}) == len({os.path.dirname(f) for f in before}) + 1
 
 
+def test_merged_log_is_stored_once(spark, odd_dir, tmp_path):
+    files = fleet_log.merge_fleet_log(spark, odd_dir, str(tmp_path / "merged")).inputFiles()
+    assert files and not any("log_lines" in f for f in files)
+
+
 def test_index_holds_sequences_within_lines():
     places = lambda *values: set(np.flatnonzero(_held(*values)).tolist())
     assert len(places("abc", "de", "", "fg")) == 1 and len(places("abcde")) == 4
