@@ -120,6 +120,16 @@ def test_merged_log_is_stored_once(spark, odd_dir, tmp_path):
     assert files and not any("log_lines" in f for f in files)
 
 
+def test_numbering_raw_lines_moves_no_text(spark, tmp_path):
+    (tmp_path / "app.log").write_text("a\nb\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = tables.read_log_files(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_index_holds_sequences_within_lines():
     places = lambda *values: set(np.flatnonzero(_held(*values)).tolist())
     assert len(places("abc", "de", "", "fg")) == 1 and len(places("abcde")) == 4
